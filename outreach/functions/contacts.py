@@ -5,40 +5,55 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from outreach.functions.text import col, is_blank, strip_ws
+from outreach.functions.sql import Expr, ref
+from outreach.functions.text import is_blank_sql, strip_ws_sql
 
 EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
 
 
-def phone_digits(c: str | Column) -> Column:
-    """The decimal digits of a phone, without a leading country code 1
-    when there are eleven of them."""
-    digits = F.regexp_replace(col(c), r"[^0-9]", "")
-    return F.when((F.length(digits) == 11) & digits.startswith("1"), F.substr(digits, F.lit(2))).otherwise(digits)
+def phone_digits_sql(c: str) -> Expr:
+    """The decimal digits of a phone, without a leading country code 1 when
+    there are eleven of them."""
+    d = f"regexp_replace({ref(c)}, '[^0-9]', '')"
+    return Expr(f"CASE WHEN length({d}) = 11 AND startswith({d}, '1') THEN substr({d}, 2) ELSE {d} END")
 
 
-def phone_e164(c: str | Column) -> Column:
+def phone_e164_sql(c: str) -> Expr:
     """``+1`` and ten digits, or null when the number is impossible."""
-    d = phone_digits(c)
-    return F.when(F.length(d) == 10, F.concat(F.lit("+1"), d))
+    d = phone_digits_sql(c)
+    return Expr(f"CASE WHEN length({d}) = 10 THEN concat('+1', {d}) END")
 
 
-def phone_status(c: str | Column) -> Column:
+def phone_status_sql(c: str) -> Expr:
     """'blank', 'ok' or 'impossible'."""
-    return (
-        F.when(is_blank(c), F.lit("blank"))
-        .when(phone_e164(c).isNotNull(), F.lit("ok"))
-        .otherwise(F.lit("impossible"))
+    return Expr(
+        f"CASE WHEN {is_blank_sql(c)} THEN 'blank' WHEN {phone_e164_sql(c)} IS NOT NULL THEN 'ok' "
+        f"ELSE 'impossible' END"
     )
 
 
-def clean_email(c: str | Column) -> Column:
+def clean_email_sql(c: str) -> Expr:
     """Trimmed, lower-cased email, null when blank (malformed values kept)."""
-    return F.when(~is_blank(c), F.lower(strip_ws(c)))
+    return Expr(f"CASE WHEN {is_blank_sql(c)} THEN NULL ELSE lower({strip_ws_sql(c)}) END")
 
 
-def email_ok(c: str | Column) -> Column:
+def email_ok_sql(c: str) -> Expr:
     """Well formed after trimming and lower-casing: one '@', no white space,
     a non-empty local part and a dot with text on both sides after '@'."""
-    e = F.lower(strip_ws(c))
-    return F.coalesce(~is_blank(c) & e.rlike(EMAIL_PATTERN), F.lit(False))
+    return Expr(f"coalesce(NOT {is_blank_sql(c)} AND lower({strip_ws_sql(c)}) RLIKE r'{EMAIL_PATTERN}', FALSE)")
+
+
+def phone_e164(c: str) -> Column:
+    return F.expr(phone_e164_sql(c))
+
+
+def phone_status(c: str) -> Column:
+    return F.expr(phone_status_sql(c))
+
+
+def clean_email(c: str) -> Column:
+    return F.expr(clean_email_sql(c))
+
+
+def email_ok(c: str) -> Column:
+    return F.expr(email_ok_sql(c))

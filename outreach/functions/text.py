@@ -1,4 +1,8 @@
-"""Text clean-up: blanks, white space, case and accent folding, name splitting."""
+"""Text clean-up: blanks, white space, case and accent folding, name splitting.
+
+Each rule has a ``*_sql`` form that returns SQL text for composing larger
+rules, and a column form built with one ``F.expr`` call.
+"""
 
 from __future__ import annotations
 
@@ -7,34 +11,32 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+from outreach.functions.sql import Expr, lit, ref
 
 
-def strip_ws(c: str | Column) -> Column:
+def strip_ws_sql(c: str) -> Expr:
     """Remove leading and trailing white space (tabs and newlines too)."""
-    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+    return Expr(rf"regexp_replace({ref(c)}, r'^\s+|\s+$', '')")
 
 
-def is_blank(c: str | Column) -> Column:
+def is_blank_sql(c: str) -> Expr:
     """True when the value is null or empty after trimming."""
-    return col(c).isNull() | (strip_ws(c) == "")
+    return Expr(f"({ref(c)} IS NULL OR {strip_ws_sql(c)} = '')")
 
 
-def clean(c: str | Column) -> Column:
+def clean_sql(c: str) -> Expr:
     """The trimmed value, or null when blank."""
-    return F.when(~is_blank(c), strip_ws(c))
+    return Expr(f"CASE WHEN {is_blank_sql(c)} THEN NULL ELSE {strip_ws_sql(c)} END")
 
 
-def collapse_ws(c: str | Column) -> Column:
+def collapse_ws_sql(c: str) -> Expr:
     """Trim and collapse runs of white space to one space."""
-    return F.regexp_replace(strip_ws(c), r"\s+", " ")
+    return Expr(rf"regexp_replace({strip_ws_sql(c)}, r'\s+', ' ')")
 
 
-def fold_case_space(c: str | Column) -> Column:
+def fold_case_space_sql(c: str) -> Expr:
     """Trim, collapse white space and lower-case: the match key for labels."""
-    return F.lower(collapse_ws(c))
+    return Expr(f"lower({collapse_ws_sql(c)})")
 
 
 def _accent_table() -> tuple[str, str]:
@@ -45,8 +47,7 @@ def _accent_table() -> tuple[str, str]:
     one base letter plus combining marks maps to that base letter.
     """
     src, dst = [], []
-    ranges = [(0x00C0, 0x0250), (0x1E00, 0x1F00)]
-    for lo, hi in ranges:
+    for lo, hi in [(0x00C0, 0x0250), (0x1E00, 0x1F00)]:
         for code in range(lo, hi):
             ch = chr(code)
             base = "".join(x for x in unicodedata.normalize("NFD", ch) if not unicodedata.combining(x))
@@ -59,18 +60,18 @@ def _accent_table() -> tuple[str, str]:
 _ACCENT_SRC, _ACCENT_DST = _accent_table()
 
 
-def strip_accents(c: str | Column) -> Column:
+def strip_accents_sql(c: str) -> Expr:
     """Drop accents: precomposed Latin letters map to their base letter and
-    any combining marks left in decomposed text are removed."""
-    return F.regexp_replace(F.translate(col(c), _ACCENT_SRC, _ACCENT_DST), r"\p{M}+", "")
+    combining marks left in decomposed text are removed."""
+    return Expr(rf"regexp_replace(translate({ref(c)}, {lit(_ACCENT_SRC)}, {lit(_ACCENT_DST)}), r'\p{{M}}+', '')")
 
 
-def fold_name(c: str | Column) -> Column:
+def fold_name_sql(c: str) -> Expr:
     """Case-, accent- and spacing-insensitive key for person names."""
-    return F.lower(collapse_ws(strip_accents(c)))
+    return Expr(f"lower({collapse_ws_sql(strip_accents_sql(c))})")
 
 
-def split_person_name(c: str | Column) -> dict[str, Column]:
+def person_name_sql(c: str) -> dict[str, Expr]:
     """Split ``LAST, FIRST [MIDDLE ...]``.
 
     last is the trimmed text before the first comma; the rest is split on
@@ -79,29 +80,60 @@ def split_person_name(c: str | Column) -> dict[str, Column]:
     null. ``valid`` requires a comma, non-empty last and first names and no
     part over 255 characters.
     """
-    raw = col(c)
-    pos = F.instr(raw, ",")
-    has_comma = raw.isNotNull() & (pos > 0)
-    last = F.when(has_comma, strip_ws(F.substring_index(raw, ",", 1)))
-    rest = strip_ws(F.substr(raw, pos + F.lit(1)))
-    tokens = F.split(rest, r"\s+")
-    first = F.when(has_comma, F.get(tokens, 0))
-    middle = F.when(
-        has_comma & (F.size(tokens) > 1),
-        F.array_join(F.slice(tokens, 2, F.size(tokens) - 1), " "),
+    raw = ref(c)
+    has_comma = f"({raw} IS NOT NULL AND instr({raw}, ',') > 0)"
+    rest = strip_ws_sql(Expr(f"substr({raw}, instr({raw}, ',') + 1)"))
+    tokens = rf"split({rest}, r'\s+')"
+    last = Expr(f"CASE WHEN {has_comma} THEN {strip_ws_sql(Expr(f'substring_index({raw}, {lit(',')}, 1)'))} END")
+    first = Expr(f"CASE WHEN {has_comma} THEN get({tokens}, 0) END")
+    middle = Expr(
+        f"CASE WHEN {has_comma} AND size({tokens}) > 1 "
+        f"THEN array_join(slice({tokens}, 2, size({tokens}) - 1), ' ') END"
     )
-    valid = (
-        has_comma
-        & (F.coalesce(F.length(last), F.lit(0)) > 0)
-        & (F.coalesce(F.length(first), F.lit(0)) > 0)
-        & (F.length(last) <= 255)
-        & (F.length(first) <= 255)
-        & (F.coalesce(F.length(middle), F.lit(0)) <= 255)
+    valid = Expr(
+        f"coalesce({has_comma} AND length({last}) > 0 AND length({first}) > 0 AND length({last}) <= 255 "
+        f"AND length({first}) <= 255 AND coalesce(length({middle}), 0) <= 255, FALSE)"
     )
-    return {"last": last, "first": first, "middle": middle, "valid": F.coalesce(valid, F.lit(False))}
+    return {"last": last, "first": first, "middle": middle, "valid": valid}
 
 
-def name_match_key(last: Column, first: Column) -> Column:
+def name_match_key_sql(last: str, first: str) -> Expr:
     """``fold(last)|fold(first)``, null when either part is empty."""
-    fl, ff = fold_name(last), fold_name(first)
-    return F.when((F.length(fl) > 0) & (F.length(ff) > 0), F.concat(fl, F.lit("|"), ff))
+    fl, ff = fold_name_sql(last), fold_name_sql(first)
+    return Expr(f"CASE WHEN length({fl}) > 0 AND length({ff}) > 0 THEN concat({fl}, '|', {ff}) END")
+
+
+def strip_ws(c: str) -> Column:
+    return F.expr(strip_ws_sql(c))
+
+
+def is_blank(c: str) -> Column:
+    return F.expr(is_blank_sql(c))
+
+
+def clean(c: str) -> Column:
+    return F.expr(clean_sql(c))
+
+
+def collapse_ws(c: str) -> Column:
+    return F.expr(collapse_ws_sql(c))
+
+
+def fold_case_space(c: str) -> Column:
+    return F.expr(fold_case_space_sql(c))
+
+
+def strip_accents(c: str) -> Column:
+    return F.expr(strip_accents_sql(c))
+
+
+def fold_name(c: str) -> Column:
+    return F.expr(fold_name_sql(c))
+
+
+def split_person_name(c: str) -> dict[str, Column]:
+    return {k: F.expr(v) for k, v in person_name_sql(c).items()}
+
+
+def name_match_key(last: str, first: str) -> Column:
+    return F.expr(name_match_key_sql(last, first))

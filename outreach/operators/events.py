@@ -12,7 +12,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from outreach.functions.dates import utc_instant, utc_wall_clock
+from outreach.functions.dates import utc_instant, utc_instant_sql, utc_wall_clock
+from outreach.functions.sql import Expr
 from outreach.plans.intake import MESSAGE_COLUMNS, PATIENT_COLUMNS, VISIT_COLUMNS
 
 # Delivery statuses that change a message's state: (status, ReasonID, rank).
@@ -76,7 +77,7 @@ def ledger_with_outcomes(messages: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def message_state_as_of(messages: DataFrame, delivery_events: DataFrame, t: datetime) -> DataFrame:
     """Each message's delivery state as known at instant ``t`` (UTC)."""
-    at = utc_instant(F.lit(t).cast("timestamp_ntz"))
+    at = F.expr(utc_instant_sql(Expr(f"TIMESTAMP_NTZ '{t.isoformat(sep=' ')}'")))
     known = delivery_events.where((F.col("event_time") <= at) & (F.col("received_at") <= at))
     states = fold_delivery_states(valid_delivery_events(known, messages))
     out = messages.select("MessageID").join(states, "MessageID", "left")

@@ -25,8 +25,12 @@ from outreach.plans.intake import (
     with_dedup_key,
     with_line_type,
 )
+from outreach.functions.sql import Expr, lit
+from outreach.plans.intake import REASON_SENTENCES
 from outreach.schemas import R_ARCHIVE
 
+SENTENCES = dict(REASON_SENTENCES)
+
 PLANNED_COLUMNS = ["VisitID", "TypeID", "ReasonID", "Sent", "Address", "SurveyLink"]
 
 
@@ -221,8 +225,8 @@ def advance_status(messages: DataFrame, delivery_events: DataFrame) -> DataFrame
         F.when(to_sent, F.lit(1)).otherwise(F.col("Sent")).alias("Sent"),
         F.when(to_sent, F.lit(2)).when(to_segment, F.lit(9)).otherwise(F.col("ReasonID")).alias("ReasonID"),
         "SurveyLink", "Address",
-        F.when(to_sent, reason_comment(F.lit(2), F.lit(None), campaign_at))
-        .when(to_segment, reason_comment(F.lit(9), F.lit(None), segment_at))
+        F.when(to_sent, F.lit(SENTENCES[2]))
+        .when(to_segment, F.lit(SENTENCES[9]))
         .otherwise(F.col("Comments")).alias("Comments"),
     )
 
@@ -296,7 +300,7 @@ def reason_comments(messages: DataFrame, practices: DataFrame, practice_code: st
     value = age_min.first()["_age_min"]
     return messages.select(
         "MessageID", "ReasonID",
-        reason_comment(F.col("ReasonID"), F.lit(value), F.col("Updated")).alias("Comments"),
+        reason_comment("ReasonID", Expr(lit(value)), "Updated").alias("Comments"),
     )
 
 

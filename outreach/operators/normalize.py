@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 from outreach.functions.contacts import phone_e164, phone_status
 from outreach.functions.dates import parse_intake_date
 from outreach.functions.joins import longest_prefix
-from outreach.functions.text import collapse_ws, fold_case_space, name_match_key, split_person_name, strip_ws
+from outreach.functions.sql import Expr, case
+from outreach.functions.text import (
+    collapse_ws_sql,
+    fold_case_space,
+    fold_case_space_sql,
+    name_match_key_sql,
+    person_name_sql,
+    split_person_name,
+    strip_ws_sql,
+)
 
 # Canonical answer labels and their scores, best first.
 ANSWER_LABELS = [("Excellent", 5), ("Very Good", 4), ("Good", 3), ("Fair", 2), ("Poor", 1)]
@@ -26,9 +35,9 @@ def normalize_patient_names(intake_rows: DataFrame) -> DataFrame:
 
 
 def provider_name_parts(c: str) -> dict[str, F.Column]:
-    parts = split_person_name(c)
-    parts["match_key"] = name_match_key(parts["last"], parts["first"])
-    return parts
+    parts = person_name_sql(c)
+    parts["match_key"] = name_match_key_sql(parts["last"], parts["first"])
+    return {k: F.expr(v) for k, v in parts.items()}
 
 
 def normalize_provider_names(intake_rows: DataFrame) -> DataFrame:
@@ -40,15 +49,18 @@ def normalize_provider_names(intake_rows: DataFrame) -> DataFrame:
                         parts["middle"].alias("middle"), parts["match_key"].alias("match_key"))
 
 
-def location_parts(c: str) -> dict[str, F.Column]:
+def location_parts_sql(c: str) -> dict[str, Expr]:
     """``(12) NAME`` gives id 12 and name NAME; a bare label keeps a null id."""
-    label = strip_ws(c)
-    m = r"(?s)^\(([0-9]+)\)(.*)$"
-    numbered = label.rlike(r"^\([0-9]+\)")
-    loc_id = F.when(numbered, F.regexp_extract(label, r"^\(([0-9]+)\)", 1).try_cast("bigint"))
-    rest = F.when(numbered, F.regexp_extract(label, m, 2)).otherwise(label)
-    name = collapse_ws(rest)
-    return {"location_id": loc_id, "location_name": F.when(F.length(name) > 0, name)}
+    label = strip_ws_sql(c)
+    numbered = rf"({label} RLIKE r'^\([0-9]+\)')"
+    loc_id = Expr(rf"CASE WHEN {numbered} THEN try_cast(regexp_extract({label}, r'^\(([0-9]+)\)', 1) AS BIGINT) END")
+    rest = Expr(rf"CASE WHEN {numbered} THEN regexp_extract({label}, r'(?s)^\([0-9]+\)(.*)$', 1) ELSE {label} END")
+    name = collapse_ws_sql(rest)
+    return {"location_id": loc_id, "location_name": Expr(f"CASE WHEN length({name}) > 0 THEN {name} END")}
+
+
+def location_parts(c: str) -> dict[str, F.Column]:
+    return {k: F.expr(v) for k, v in location_parts_sql(c).items()}
 
 
 def normalize_locations(intake_rows: DataFrame) -> DataFrame:
@@ -92,16 +104,12 @@ def classify_phone_lines(intake_rows: DataFrame, line_prefixes: DataFrame) -> Da
     return phone_line_types(e164, "e164", line_prefixes)
 
 
-def canonical_answer(c: str | F.Column) -> dict[str, F.Column]:
+def canonical_answer(c: str) -> dict[str, F.Column]:
     """The canonical label and score of a raw answer text, ignoring case and spacing."""
-    fold = fold_case_space(c)
-    label = None
-    score = None
-    for text, value in ANSWER_LABELS:
-        cond = fold == text.lower()
-        label = F.when(cond, F.lit(text)) if label is None else label.when(cond, F.lit(text))
-        score = F.when(cond, F.lit(value)) if score is None else score.when(cond, F.lit(value))
-    return {"canonical": label, "label_score": score}
+    fold = fold_case_space_sql(c)
+    label = case(Expr(fold), [(text.lower(), text) for text, _ in ANSWER_LABELS])
+    score = case(Expr(fold), [(text.lower(), value) for text, value in ANSWER_LABELS])
+    return {"canonical": F.expr(label), "label_score": F.expr(score)}
 
 
 def normalize_answers(survey_answers: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outreach.functions.dates import parse_intake_date
-from outreach.functions.text import is_blank, split_person_name, strip_ws
+from outreach.functions.dates import intake_date_sql
+from outreach.functions.sql import Expr, ref
+from outreach.functions.text import is_blank_sql, person_name_sql, strip_ws_sql
 from outreach.operators.normalize import provider_name_parts
 from outreach.sources.notices import practice_by_bucket
 
@@ -42,7 +43,7 @@ def provider_keys(providers: DataFrame) -> DataFrame:
     from outreach.functions.text import name_match_key
 
     keyed = providers.select(
-        name_match_key(F.col("ProviderLast"), F.col("ProviderFirst")).alias("match_key"), "ProviderID"
+        name_match_key("ProviderLast", "ProviderFirst").alias("match_key"), "ProviderID"
     ).where(F.col("match_key").isNotNull())
     return keyed.groupBy("match_key").agg(
         F.min("ProviderID").alias("ProviderID"),
@@ -61,36 +62,43 @@ def resolve_providers(names: DataFrame, providers: DataFrame, name_col: str = "S
     return out.select(name_col, "ProviderID", F.coalesce("candidates", F.lit(0)).cast("int").alias("candidates"))
 
 
-def with_quarantine_reasons(rows: DataFrame, providers: DataFrame) -> DataFrame:
-    """Add ``reasons``: every rule the raw row fails, sorted; empty when none.
+def quarantine_rules_sql(provider_id: str = "_provider_id") -> Expr:
+    """Array of the rules a raw intake row fails, sorted.
 
-    Rules: blank required fields (PatientID '0' counts as blank), a
+    Rules: blank required fields (a PatientID of zeros counts as blank), a
     non-numeric PatientID, an unsplittable PatientName, an Age that is not an
     integer from 0 to 127, unparseable dates and an unknown provider.
     """
-    resolved = resolve_providers(rows, providers).select(
-        "ServicingProvider", F.col("ProviderID").alias("_provider_id")
-    )
-    out = rows.join(resolved, "ServicingProvider", "left")
-    pid = strip_ws("PatientID")
-    pid_blank = is_blank("PatientID") | pid.rlike(r"^0+$")
-    age = strip_ws("Age")
-    age_n = F.when(age.rlike(r"^-?[0-9]+$"), age.try_cast("int"))
+    pid = strip_ws_sql("PatientID")
+    pid_blank = f"({is_blank_sql('PatientID')} OR {pid} RLIKE '^0+$')"
+    age = strip_ws_sql("Age")
+    age_n = f"(CASE WHEN {age} RLIKE '^-?[0-9]+$' THEN try_cast({age} AS INT) END)"
     rules = []
     for field in REQUIRED_FIELDS:
-        blank = pid_blank if field == "PatientID" else is_blank(field)
-        rules.append(F.when(blank, F.lit(f"blank_{field}")))
+        blank = pid_blank if field == "PatientID" else is_blank_sql(field)
+        rules.append(f"CASE WHEN {blank} THEN 'blank_{field}' END")
     rules += [
-        F.when(~pid_blank & (~pid.rlike(r"^[0-9]+$") | pid.try_cast("bigint").isNull()), F.lit("bad_PatientID")),
-        F.when(~is_blank("PatientName") & ~split_person_name("PatientName")["valid"], F.lit("bad_PatientName")),
-        F.when(F.coalesce((age_n < 0) | (age_n > 127), F.lit(True)), F.lit("bad_Age")),
+        f"CASE WHEN NOT {pid_blank} AND (NOT {pid} RLIKE '^[0-9]+$' OR try_cast({pid} AS BIGINT) IS NULL) "
+        f"THEN 'bad_PatientID' END",
+        f"CASE WHEN NOT {is_blank_sql('PatientName')} AND NOT {person_name_sql('PatientName')['valid']} "
+        f"THEN 'bad_PatientName' END",
+        f"CASE WHEN coalesce({age_n} < 0 OR {age_n} > 127, TRUE) THEN 'bad_Age' END",
     ]
     for field in ("DateOfService", "PostDate", "DateOfDeath"):
-        rules.append(F.when(~is_blank(field) & parse_intake_date(field).isNull(), F.lit(f"bad_{field}")))
-    rules.append(F.when(~is_blank("ServicingProvider") & F.col("_provider_id").isNull(), F.lit("unknown_provider")))
-    return out.withColumn("reasons", F.array_sort(F.array_compact(F.array(*rules)))).withColumnRenamed(
-        "_provider_id", "ProviderID"
+        rules.append(f"CASE WHEN NOT {is_blank_sql(field)} AND {intake_date_sql(field)} IS NULL THEN 'bad_{field}' END")
+    rules.append(f"CASE WHEN NOT {is_blank_sql('ServicingProvider')} AND {ref(provider_id)} IS NULL "
+                 f"THEN 'unknown_provider' END")
+    return Expr(f"array_sort(array_compact(array({', '.join(rules)})))")
+
+
+def with_quarantine_reasons(rows: DataFrame, providers: DataFrame) -> DataFrame:
+    """Add ``ProviderID`` (resolved by name) and ``reasons``: every rule the
+    raw row fails, sorted; empty when none."""
+    resolved = resolve_providers(rows, providers).select(
+        "ServicingProvider", F.col("ProviderID").alias("_provider_id")
     )
+    out = rows.join(resolved, "ServicingProvider", "left")
+    return out.withColumn("reasons", F.expr(quarantine_rules_sql())).withColumnRenamed("_provider_id", "ProviderID")
 
 
 def required_fields(intake_rows: DataFrame, providers: DataFrame) -> DataFrame:

@@ -24,21 +24,23 @@ Stages, in order:
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outreach.functions.contacts import clean_email, email_ok, phone_e164, phone_status
-from outreach.functions.dates import utc_midnight, utc_wall_clock
+from outreach.functions.dates import utc_midnight, utc_wall_clock, utc_wall_clock_sql
 from outreach.functions.ids import dense_ids, max_or_zero
-from outreach.functions.text import clean, fold_case_space, split_person_name
-from outreach.operators.normalize import location_parts, phone_line_types
+from outreach.functions.sql import Expr, case, ref
+from outreach.functions.text import clean, fold_case_space, fold_case_space_sql, split_person_name
+from outreach.operators.normalize import location_parts, location_parts_sql, phone_line_types
 from outreach.operators.validate import practice_gate, with_quarantine_reasons
 from outreach.schemas import R_ARCHIVE, R_DECEASED, R_OPTED_OUT, R_UNDER_AGE
 from outreach.sources.intake import notified_files, read_intake
 from outreach.sources.notices import extension_gate, practice_by_bucket
+from outreach.session import checkpoint_root
 from outreach.sources.tables import Tables
 
 TEXT_PLANS = (1, 3, 4, 5)
@@ -63,32 +65,40 @@ class IntakeOptions:
     fallback: bool = False
     stale_reason: int = R_ARCHIVE
     buckets: int = 64
-    extra: dict = field(default_factory=dict)
+    materialize: bool = True
+
+
+# Sentences for ledger reasons; {age} and {at} are filled in per row.
+REASON_SENTENCES = [
+    (1, "Queued for sending on {at}."),
+    (2, "Campaign created by the delivery service."),
+    (3, "No message: the patient is younger than the minimum age of {age}."),
+    (4, "No message: the patient is deceased."),
+    (5, "No text message: no phone number is known."),
+    (6, "No email: the address is blank or malformed."),
+    (7, "No text message: the phone number is impossible or a landline."),
+    (8, "No message: the patient opted out of messaging."),
+    (9, "Imported into a recipient segment."),
+    (10, "No message: the visit is archived (too old or before go-live)."),
+    (11, "No message: the service date is more than 30 days back."),
+    (12, "Recipient segment created."),
+    (13, "The delivery service reported a failure."),
+    (14, "Campaign creation failed."),
+    (15, "Campaign created."),
+]
 
 
-def reason_comment(reason: F.Column, age_min: F.Column, at: F.Column) -> F.Column:
+def reason_comment_sql(reason: str, age_min: str, at: str) -> Expr:
     """A sentence explaining a ledger reason. The under-age sentence names the
     practice's minimum age and the pending sentence the decision time."""
-    at_text = F.date_format(at, "yyyy-MM-dd HH:mm:ss")
-    return (
-        F.when(reason == 1, F.concat(F.lit("Queued for sending on "), at_text, F.lit(".")))
-        .when(reason == 2, F.lit("Campaign created by the delivery service."))
-        .when(reason == 3, F.concat(
-            F.lit("No message: the patient is younger than the minimum age of "),
-            age_min.cast("string"), F.lit(".")))
-        .when(reason == 4, F.lit("No message: the patient is deceased."))
-        .when(reason == 5, F.lit("No text message: no phone number is known."))
-        .when(reason == 6, F.lit("No email: the address is blank or malformed."))
-        .when(reason == 7, F.lit("No text message: the phone number is impossible or a landline."))
-        .when(reason == 8, F.lit("No message: the patient opted out of messaging."))
-        .when(reason == 9, F.lit("Imported into a recipient segment."))
-        .when(reason == 10, F.lit("No message: the visit is archived (too old or before go-live)."))
-        .when(reason == 11, F.lit("No message: the service date is more than 30 days back."))
-        .when(reason == 12, F.lit("Recipient segment created."))
-        .when(reason == 13, F.lit("The delivery service reported a failure."))
-        .when(reason == 14, F.lit("Campaign creation failed."))
-        .when(reason == 15, F.lit("Campaign created."))
-    )
+    template = case(reason, REASON_SENTENCES)
+    at_text = f"coalesce(date_format({ref(at)}, 'yyyy-MM-dd HH:mm:ss'), '')"
+    age_text = f"coalesce(CAST({ref(age_min)} AS STRING), '')"
+    return Expr(f"replace(replace({template}, '{{age}}', {age_text}), '{{at}}', {at_text})")
+
+
+def reason_comment(reason: str, age_min: str, at: str) -> F.Column:
+    return F.expr(reason_comment_sql(reason, age_min, at))
 
 
 def with_line_type(df: DataFrame, phone_col: str, out_col: str, line_prefixes: DataFrame) -> DataFrame:
@@ -111,6 +121,14 @@ class IntakeBatch:
         self.t = tables
         self.o = options or IntakeOptions()
 
+    def _materialize(self, df: DataFrame) -> DataFrame:
+        """Stages that several outputs reuse are checkpointed once to the
+        shared checkpoint folder, which also cuts their lineage."""
+        if not self.o.materialize:
+            return df
+        checkpoint_root(df.sparkSession)
+        return df.checkpoint(eager=True)
+
     # ---- files and rows -------------------------------------------------
     @cached_property
     def gate(self) -> DataFrame:
@@ -158,7 +176,7 @@ class IntakeBatch:
         best = valid.groupBy("SurveyRequestID").agg(
             F.min_by(F.struct("as_of", "source_file", *rest), F.struct("as_of", "source_file")).alias("k")
         )
-        return best.select("SurveyRequestID", "k.*")
+        return self._materialize(best.select("SurveyRequestID", "k.*"))
 
     # ---- patients and contacts -----------------------------------------
     @cached_property
@@ -270,13 +288,13 @@ class IntakeBatch:
             want_email = plan.isin(*EMAIL_PLANS) & email_open
         providers = self.t.providers.select("ProviderID", "SurveyURL")
         out = out.join(providers, "ProviderID", "left")
-        return out.select(
+        return self._materialize(out.select(
             "*",
             F.array_distinct(reasons).alias("suppression_reasons"),
             F.coalesce(want_sms, F.lit(False)).alias("send_sms"),
             F.coalesce(want_email, F.lit(False)).alias("send_email"),
             F.concat(F.col("SurveyURL"), F.lit("?id="), F.col("SurveyRequestID")).alias("survey_link"),
-        )
+        ))
 
     @cached_property
     def suppressions(self) -> DataFrame:
@@ -343,7 +361,7 @@ class IntakeBatch:
         return out.select(
             "MessageID", "VisitID", "TypeID", "ReasonID", "Sent",
             at.alias("Updated"), at.alias("DTGSent"), "Address", "SurveyLink",
-            reason_comment(F.col("ReasonID"), F.col("age_min"), at).alias("Comments"),
+            reason_comment("ReasonID", "age_min", Expr(utc_wall_clock_sql("as_of"))).alias("Comments"),
             "source_file",
         )
 
@@ -375,7 +393,7 @@ class IntakeBatch:
                 F.col("location_id").alias("LocationID"),
                 F.col("f.source_file").alias("source_file"),
                 F.col("f.as_of").alias("as_of"),
-                fold_case_space(F.col("f.location_name")).alias("fold"),
+                fold_case_space("f.location_name").alias("fold"),
             )
         )
         known_folds = stored.select(fold_case_space("LocationName").alias("fold")).unionByName(
@@ -421,8 +439,10 @@ class IntakeBatch:
         """Visits for kept request ids not stored yet."""
         stored = self.t.visits.select(F.col("VisitID").alias("SurveyRequestID"))
         rows = self.kept.join(stored, "SurveyRequestID", "left_anti")
-        parts = location_parts("LocationName")
-        rows = rows.withColumn("_lid", parts["location_id"]).withColumn("fold", fold_case_space(parts["location_name"]))
+        parts = location_parts_sql("LocationName")
+        rows = rows.withColumn("_lid", F.expr(parts["location_id"])).withColumn(
+            "fold", F.expr(fold_case_space_sql(parts["location_name"]))
+        )
         rows = rows.join(self.location_of_fold.withColumnRenamed("LocationID", "_bare_id"), "fold", "left")
         return rows.select(
             F.col("SurveyRequestID").alias("VisitID"),

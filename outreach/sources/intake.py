@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from outreach.functions.dates import parse_intake_date
-from outreach.functions.text import strip_ws
+from outreach.functions.text import strip_ws, strip_ws_sql
 from outreach.schemas import INTAKE_COLUMNS
 from outreach.sources.notices import practice_by_bucket, route_files
 
@@ -75,17 +75,17 @@ def notified_files(notices: DataFrame) -> DataFrame:
     )
 
 
-def parse_patient_id(c: str | F.Column) -> F.Column:
+def parse_patient_id(c: str) -> F.Column:
     """Trimmed id as bigint when it is only digits and above 0, else null."""
-    v = strip_ws(c)
-    n = F.when(v.rlike(r"^[0-9]+$"), v.try_cast("bigint"))
-    return F.when(n > 0, n)
+    v = strip_ws_sql(c)
+    n = f"(CASE WHEN {v} RLIKE '^[0-9]+$' THEN try_cast({v} AS BIGINT) END)"
+    return F.expr(f"CASE WHEN {n} > 0 THEN {n} END")
 
 
-def parse_age(c: str | F.Column) -> F.Column:
+def parse_age(c: str) -> F.Column:
     """Trimmed age as int when it is digits with an optional leading '-'."""
-    v = strip_ws(c)
-    return F.when(v.rlike(r"^-?[0-9]+$"), v.try_cast("int"))
+    v = strip_ws_sql(c)
+    return F.expr(f"CASE WHEN {v} RLIKE '^-?[0-9]+$' THEN try_cast({v} AS INT) END")
 
 
 def read_intake(intake_rows: DataFrame, notices: DataFrame, practices: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def notice_records(notices: DataFrame) -> DataFrame:
         "received_at",
         F.col("r.s3.bucket.name").alias("bucket"),
         F.col("r.s3.object.key").alias("object_key"),
-        parse_event_time(F.col("r.eventTime")).alias("event_time"),
+        parse_event_time("r.eventTime").alias("event_time"),
         F.col("r.eventName").alias("event_name"),
     )
 
