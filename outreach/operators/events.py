@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outreach.functions.dates import utc_instant, utc_instant_sql, utc_wall_clock
-from outreach.functions.sql import Expr
+from outreach.functions.sql import Expr, case
 from outreach.plans.intake import MESSAGE_COLUMNS, PATIENT_COLUMNS, VISIT_COLUMNS
 
 # Delivery statuses that change a message's state: (status, ReasonID, rank).
@@ -27,11 +27,7 @@ DELIVERY_STATES = [
 
 
 def _lookup(col: str, index: int) -> F.Column:
-    expr = None
-    for row in DELIVERY_STATES:
-        cond = F.col(col) == row[0]
-        expr = F.when(cond, F.lit(row[index])) if expr is None else expr.when(cond, F.lit(row[index]))
-    return expr
+    return F.expr(case(col, [(row[0], row[index]) for row in DELIVERY_STATES]))
 
 
 def valid_delivery_events(delivery_events: DataFrame, messages: DataFrame) -> DataFrame:

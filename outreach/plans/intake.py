@@ -66,6 +66,7 @@ class IntakeOptions:
     stale_reason: int = R_ARCHIVE
     buckets: int = 64
     materialize: bool = True
+    id_floor: int = 0
 
 
 # Sentences for ledger reasons; {age} and {at} are filled in per row.
@@ -117,9 +118,15 @@ def with_line_type(df: DataFrame, phone_col: str, out_col: str, line_prefixes: D
 class IntakeBatch:
     """Lazy stages of one intake run over the files named by the notices."""
 
-    def __init__(self, tables: Tables, options: IntakeOptions | None = None):
+    def __init__(self, tables: Tables, options: IntakeOptions | None = None,
+                 kept_before: DataFrame | None = None, files_before: DataFrame | None = None):
+        """``kept_before`` (SurveyRequestID) and ``files_before`` (source_file)
+        name request ids and files that earlier runs already took; they are
+        skipped, which is how a stream of runs equals one run over all files."""
         self.t = tables
         self.o = options or IntakeOptions()
+        self.kept_before = kept_before
+        self.files_before = files_before
 
     def _materialize(self, df: DataFrame) -> DataFrame:
         """Stages that several outputs reuse are checkpointed once to the
@@ -153,7 +160,10 @@ class IntakeBatch:
 
     @cached_property
     def accepted_files(self) -> DataFrame:
-        return self.files.where(F.col("route").isin(list(self.o.routes)) & F.col("cause").isNull())
+        files = self.files.where(F.col("route").isin(list(self.o.routes)) & F.col("cause").isNull())
+        if self.files_before is not None:
+            files = files.join(self.files_before.select("source_file"), "source_file", "left_anti")
+        return files
 
     @cached_property
     def typed(self) -> DataFrame:
@@ -172,6 +182,8 @@ class IntakeBatch:
     def kept(self) -> DataFrame:
         """One valid row per request id: earliest arrival, then smallest file."""
         valid = self.checked.where(F.size("reasons") == 0)
+        if self.kept_before is not None:
+            valid = valid.join(self.kept_before.select("SurveyRequestID"), "SurveyRequestID", "left_anti")
         rest = [c for c in valid.columns if c not in ("SurveyRequestID", "as_of", "source_file", "reasons")]
         best = valid.groupBy("SurveyRequestID").agg(
             F.min_by(F.struct("as_of", "source_file", *rest), F.struct("as_of", "source_file")).alias("k")
@@ -350,6 +362,8 @@ class IntakeBatch:
     def message_ids(self) -> DataFrame:
         keyed = self.fresh_ledger.select(natural_message_key().alias("natural_key"))
         base = max_or_zero(self.t.messages, "MessageID")
+        if self.o.id_floor:
+            base = max(base, self.o.id_floor)
         return dense_ids(keyed, "natural_key", base, "MessageID", self.o.buckets)
 
     @cached_property
