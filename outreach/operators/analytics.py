@@ -8,6 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from outreach.functions import oracle as o
 from outreach.functions.contacts import email_ok, phone_status
 from outreach.functions.text import is_blank, strip_ws
 from outreach.operators.events import latest_answers
@@ -159,11 +160,13 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seq
     A quantile sketch first brackets each target rank between two values;
     only values inside the bracket are counted per distinct value and ranked,
     and the values below it are counted. The bracket holds about
-    4 n / accuracy ranks, so the ranked part stays small as groups grow.
+    6 n / accuracy ranks, so the ranked part stays small as groups grow.
+    Groups of at most 4 x accuracy rows are bracketed whole.
     Returns keys, n and one column ``p<int(100p)>`` per probability.
     """
     keys = list(keys)
-    margin = 2.0 / accuracy
+    margin = 3.0 / accuracy
+    small = 4 * accuracy
     lows = [max(0.0, p - margin) for p in probs]
     highs = [min(1.0, p + margin) for p in probs]
     stats = df.groupBy(*keys).agg(
@@ -179,8 +182,10 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seq
         "_lo", "_hi",
     ).select(
         *keys, "_n", "_i", "_p",
-        F.coalesce(F.get("_lo", F.col("_i")), F.col("_min")).alias("_L"),
-        F.coalesce(F.get("_hi", F.col("_i")), F.col("_max")).alias("_U"),
+        F.when(F.col("_n") <= small, F.col("_min")).otherwise(F.coalesce(F.get("_lo", F.col("_i")), F.col("_min")))
+        .alias("_L"),
+        F.when(F.col("_n") <= small, F.col("_max")).otherwise(F.coalesce(F.get("_hi", F.col("_i")), F.col("_max")))
+        .alias("_U"),
     )
     pos = F.col("_p") * (F.col("_n") - 1)
     targets = targets.withColumn("_rlo", F.floor(pos)).withColumn("_rhi", F.ceil(pos)).withColumn(
@@ -399,3 +404,101 @@ def response_propensity(messages: DataFrame, visits: DataFrame, patients: DataFr
     scored = model.transform(score)
     return scored.select("MessageID", "VisitID", vector_to_array("probability")[1].alias("probability"))
 
+
+
+# Reference SQL (DuckDB) for the analytics over stored tables.
+DAILY_SEND_VOLUME_SQL = """SELECT CAST(DTGSent AS DATE) AS day,
+  CASE WHEN TypeID IN (3, 5, 7) THEN 'EMAIL' ELSE 'SMS' END AS channel, count(*) AS messages,
+  count(DISTINCT VisitID) AS visits
+FROM messages WHERE Sent = 1 AND TypeID BETWEEN 2 AND 7 AND DTGSent IS NOT NULL GROUP BY ALL"""
+
+OUTREACH_FUNNEL_SQL = """WITH pm AS (
+  SELECT VisitID, max(CASE WHEN Sent = 1 AND TypeID BETWEEN 2 AND 7 THEN 1 ELSE 0 END) AS sent,
+         max(CASE WHEN ReasonID = 1 AND TypeID BETWEEN 2 AND 7 THEN 1 ELSE 0 END) AS pending,
+         min(CASE WHEN TypeID = 0 THEN 1 ELSE 0 END) AS all_zero
+  FROM messages GROUP BY VisitID),
+ans AS (SELECT DISTINCT VisitID FROM survey_answers)
+SELECT v.LocationID, date_trunc('month', v.DateOfService)::DATE AS month, count(*) AS visits,
+  count(*) FILTER (WHERE pm.VisitID IS NULL) AS no_messages,
+  count(*) FILTER (WHERE pm.sent = 1) AS sent,
+  count(*) FILTER (WHERE coalesce(pm.sent, 0) = 0 AND pm.pending = 1) AS pending,
+  count(*) FILTER (WHERE pm.all_zero = 1) AS suppressed,
+  count(*) FILTER (WHERE ans.VisitID IS NOT NULL) AS responded
+FROM visits v LEFT JOIN pm ON v.VisitID = pm.VisitID LEFT JOIN ans ON v.VisitID = ans.VisitID GROUP BY ALL"""
+
+SUPPRESSION_BY_LOCATION_SQL = """WITH loc AS (SELECT LocationID, count(*) AS n FROM visits GROUP BY LocationID)
+SELECT v.LocationID, m.ReasonID, count(*) AS rows, count(DISTINCT m.VisitID) AS visits,
+  count(DISTINCT m.VisitID) / any_value(loc.n) AS share
+FROM messages m JOIN visits v ON m.VisitID = v.VisitID JOIN loc ON v.LocationID = loc.LocationID
+WHERE m.TypeID = 0 GROUP BY v.LocationID, m.ReasonID"""
+
+RESPONSE_RATE_BY_PROVIDER_SQL = """WITH sent AS (SELECT DISTINCT VisitID FROM messages WHERE Sent = 1 AND TypeID BETWEEN 2 AND 7),
+ans AS (SELECT DISTINCT VisitID FROM survey_answers)
+SELECT v.ProviderID, count(*) AS sent_visits, count(ans.VisitID) AS responded,
+  count(ans.VisitID) / count(*) AS rate
+FROM visits v JOIN sent ON v.VisitID = sent.VisitID LEFT JOIN ans ON v.VisitID = ans.VisitID GROUP BY v.ProviderID"""
+
+TOP_FREQUENT_PATIENTS_SQL = """SELECT PatientID, visits, CAST(row_number() OVER (ORDER BY visits DESC, PatientID) AS INT) AS rank
+FROM (SELECT PatientID, count(*) AS visits FROM visits GROUP BY PatientID) ORDER BY visits DESC, PatientID LIMIT 100"""
+
+TOP_LOCATIONS_SQL = """WITH c AS (SELECT LocationID, count(*) AS visits FROM visits GROUP BY LocationID
+                    ORDER BY visits DESC, LocationID LIMIT 10),
+r AS (SELECT *, CAST(row_number() OVER (ORDER BY visits DESC, LocationID) AS INT) AS rank FROM c)
+SELECT r.LocationID, n.LocationName, r.visits, r.rank
+FROM r LEFT JOIN (SELECT LocationID, min(LocationName) AS LocationName FROM locations GROUP BY LocationID) n
+  ON r.LocationID = n.LocationID"""
+
+UNMESSAGED_VISITS_SQL = """SELECT VisitID, DateOfService, LocationID,
+  CAST(DATE '2024-07-01' - DateOfService AS INT) AS days_waiting
+FROM visits v WHERE NOT EXISTS (SELECT 1 FROM messages m WHERE m.VisitID = v.VisitID)"""
+
+# The answer per (visit, question) that the answer feed settles on, over known visits.
+LATEST_ANSWERS_CTE = """latest AS (
+  SELECT * FROM (
+    SELECT a.*, row_number() OVER (PARTITION BY a.VisitID, a.QuestionID
+      ORDER BY a.DTG DESC NULLS LAST, a.AnswerID DESC NULLS LAST, a.Answer DESC NULLS LAST,
+               a.Score DESC NULLS LAST, a.SurveyID DESC NULLS LAST, a.Question DESC NULLS LAST) AS rn
+    FROM survey_answers a WHERE a.VisitID IN (SELECT VisitID FROM visits)) WHERE rn = 1)"""
+
+PROVIDER_SCORES_SQL = f"""WITH {LATEST_ANSWERS_CTE}
+SELECT v.ProviderID, date_trunc('month', v.DateOfService)::DATE AS month, count(*) AS answers,
+  count(DISTINCT l.VisitID) AS visits, avg(l.Score) AS mean_score
+FROM latest l JOIN visits v ON l.VisitID = v.VisitID WHERE l.Score IS NOT NULL GROUP BY ALL"""
+
+SCORE_ROLLUP_SQL = f"""WITH {LATEST_ANSWERS_CTE}, s AS (SELECT * FROM latest WHERE Score IS NOT NULL)
+SELECT 'question' AS level, SurveyID, QuestionID, count(*) AS answers, avg(Score) AS mean_score FROM s GROUP BY SurveyID, QuestionID
+UNION ALL SELECT 'survey', SurveyID, NULL, count(*), avg(Score) FROM s GROUP BY SurveyID
+UNION ALL SELECT 'all', NULL, NULL, count(*), avg(Score) FROM s"""
+
+ANSWER_DISTRIBUTION_SQL = f"""WITH {LATEST_ANSWERS_CTE},
+c AS (SELECT QuestionID, CASE {o.fold('Answer')} WHEN 'excellent' THEN 'Excellent' WHEN 'very good' THEN 'Very Good'
+        WHEN 'good' THEN 'Good' WHEN 'fair' THEN 'Fair' WHEN 'poor' THEN 'Poor' END AS canonical FROM latest)
+SELECT QuestionID, canonical, count(*) AS answers, count(*) / sum(count(*)) OVER (PARTITION BY QuestionID) AS share
+FROM c WHERE canonical IS NOT NULL GROUP BY QuestionID, canonical"""
+
+_LATENCY_CTE = """firsts AS (
+  SELECT VisitID, arg_min(TypeID, (DTGSent, TypeID)) AS TypeID, min(DTGSent) AS sent_at
+  FROM messages WHERE Sent = 1 AND TypeID IN (2, 3) AND DTGSent IS NOT NULL GROUP BY VisitID),
+lat AS (
+  SELECT f.VisitID, CASE WHEN f.TypeID = 2 THEN 'SMS' ELSE 'EMAIL' END AS channel,
+         (epoch_us(min(a.DTG)) - epoch_us(f.sent_at)) / 3.6e9 AS latency
+  FROM firsts f JOIN survey_answers a ON a.VisitID = f.VisitID AND a.DTG IS NOT NULL AND a.DTG >= f.sent_at
+  GROUP BY f.VisitID, f.TypeID, f.sent_at)"""
+
+RESPONSE_LATENCY_SQL = f"""WITH {_LATENCY_CTE}
+SELECT channel, count(*) AS visits, avg(latency) AS mean_hours, quantile_cont(latency, 0.5) AS median_hours,
+  quantile_cont(latency, 0.9) AS p90_hours FROM lat GROUP BY channel"""
+
+RESPONSE_SESSIONS_SQL = """WITH a AS (SELECT DISTINCT * FROM survey_answers WHERE DTG IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(DTG) OVER w IS NULL OR DTG > lag(DTG) OVER w + INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new
+      FROM a WINDOW w AS (PARTITION BY VisitID ORDER BY DTG)),
+s AS (SELECT *, sum(new) OVER (PARTITION BY VisitID ORDER BY DTG ROWS UNBOUNDED PRECEDING) AS session FROM g)
+SELECT VisitID, min(DTG) AS session_start, max(DTG) AS session_end, count(*) AS answers,
+  count(DISTINCT QuestionID) AS questions FROM s GROUP BY VisitID, session"""
+
+CONTACT_QUALITY_SQL = f"""SELECT source_file, count(*) AS rows,
+  count(*) FILTER (WHERE {o.blank('Phone')}) AS phone_blank,
+  count(*) FILTER (WHERE NOT {o.blank('Phone')} AND {o.e164('Phone')} IS NULL) AS phone_impossible,
+  count(*) FILTER (WHERE {o.blank('Email')}) AS email_blank,
+  count(*) FILTER (WHERE NOT {o.blank('Email')} AND NOT {o.email_ok('Email')}) AS email_malformed
+FROM intake_rows GROUP BY source_file"""

@@ -165,3 +165,69 @@ def sent_after_opt_out(messages: DataFrame, visits: DataFrame, optout_events: Da
     state = timeline.withColumn("_last", F.last("ev", ignorenulls=True).over(w))
     out = state.where((F.col("kind") == 1) & (F.col("_last.action") == "OPT_OUT"))
     return out.select("MessageID", "PatientID", "VisitID", "DTGSent", F.col("_last.event_time").alias("opted_out_at"))
+
+
+# Reference SQL (DuckDB) for the event folds.
+_VALID_DELIVERY = """valid AS (
+  SELECT DISTINCT event_id, MessageID, status, event_time, received_at,
+    CASE status WHEN 'SEGMENT_CREATED' THEN 12 WHEN 'CAMPAIGN_FAILED' THEN 14 WHEN 'SYSTEM_FAILURE' THEN 13
+                WHEN 'CAMPAIGN_CREATED' THEN 15 END AS ReasonID,
+    CASE status WHEN 'SEGMENT_CREATED' THEN 1 WHEN 'CAMPAIGN_FAILED' THEN 2 WHEN 'SYSTEM_FAILURE' THEN 3
+                WHEN 'CAMPAIGN_CREATED' THEN 4 END AS rank
+  FROM delivery_events
+  WHERE status IN ('SEGMENT_CREATED', 'CAMPAIGN_FAILED', 'SYSTEM_FAILURE', 'CAMPAIGN_CREATED')
+    AND MessageID IN (SELECT MessageID FROM messages) {extra})"""
+
+DELIVERY_OUTCOMES_SQL = "WITH " + _VALID_DELIVERY.format(extra="") + """
+SELECT MessageID, arg_max(ReasonID, (event_time, rank)) AS ReasonID, max(event_time) AS state_time,
+  count(DISTINCT event_id) AS events FROM valid GROUP BY MessageID"""
+
+MESSAGE_STATE_AS_OF_SQL = "WITH " + _VALID_DELIVERY.format(
+    extra="AND event_time <= TIMESTAMPTZ '2024-04-01 00:00:00+00' AND received_at <= TIMESTAMPTZ '2024-04-01 00:00:00+00'"
+) + """,
+s AS (SELECT MessageID, arg_max(ReasonID, (event_time, rank)) AS r, max(event_time) AS t FROM valid GROUP BY MessageID)
+SELECT m.MessageID, s.r AS ReasonID_as_of, s.t AS state_time FROM messages m LEFT JOIN s ON m.MessageID = s.MessageID"""
+
+APPLY_OPT_OUTS_SQL = """WITH d AS (
+  SELECT PatientID, arg_max(action, (event_time, received_at, event_id)) AS action,
+         arg_max(event_time, (event_time, received_at, event_id)) AS decided_at
+  FROM optout_events WHERE action IN ('OPT_OUT', 'OPT_IN') GROUP BY PatientID),
+j AS (SELECT p.*, CASE d.action WHEN 'OPT_OUT' THEN 1 WHEN 'OPT_IN' THEN 0 END AS flag, d.decided_at FROM patients p
+      LEFT JOIN d ON p.PatientID = d.PatientID)
+SELECT PatientID, Imported,
+  CASE WHEN flag IS NOT NULL AND flag <> coalesce(OptOut, 0) THEN timezone('UTC', decided_at) ELSE Updated END AS Updated,
+  PatientLast, PatientFirst, PatientMiddle, Age, Death, Phone, PhoneType, Email, coalesce(flag, OptOut) AS OptOut
+FROM j"""
+
+ADVANCE_STATUS_SQL = """WITH acks AS (
+  SELECT MessageID, min(event_time) FILTER (WHERE status = 'CAMPAIGN_CREATED') AS campaign,
+         min(event_time) FILTER (WHERE status = 'SEGMENT_CREATED') AS segment
+  FROM delivery_events WHERE status IN ('SEGMENT_CREATED', 'CAMPAIGN_CREATED') GROUP BY MessageID),
+j AS (SELECT m.*, (a.campaign AT TIME ZONE 'UTC') AS c, (a.segment AT TIME ZONE 'UTC') AS s,
+        m.TypeID BETWEEN 2 AND 7 AND m.ReasonID IN (1, 9) AS movable FROM messages m
+      LEFT JOIN acks a ON m.MessageID = a.MessageID),
+k AS (SELECT *, movable AND c IS NOT NULL AS to_sent,
+        movable AND c IS NULL AND ReasonID = 1 AND s IS NOT NULL AS to_segment FROM j)
+SELECT MessageID, TypeID, CASE WHEN to_sent THEN c WHEN to_segment THEN s ELSE Updated END AS Updated,
+  CASE WHEN to_sent THEN c ELSE DTGSent END AS DTGSent, VisitID, CASE WHEN to_sent THEN 1 ELSE Sent END AS Sent,
+  CASE WHEN to_sent THEN 2 WHEN to_segment THEN 9 ELSE ReasonID END AS ReasonID, SurveyLink, Address,
+  CASE WHEN to_sent THEN 'Campaign created by the delivery service.'
+       WHEN to_segment THEN 'Imported into a recipient segment.' ELSE Comments END AS Comments
+FROM k"""
+
+LOAD_RESPONSES_SQL = """SELECT VisitID, QuestionID, SurveyID, DTG, Question, AnswerID, Answer, Score FROM (
+  SELECT a.*, row_number() OVER (PARTITION BY a.VisitID, a.QuestionID
+    ORDER BY a.DTG DESC NULLS LAST, a.AnswerID DESC NULLS LAST, a.Answer DESC NULLS LAST,
+             a.Score DESC NULLS LAST, a.SurveyID DESC NULLS LAST, a.Question DESC NULLS LAST) AS rn
+  FROM survey_answers a WHERE a.VisitID IN (SELECT VisitID FROM visits)) WHERE rn = 1"""
+
+SENT_AFTER_OPT_OUT_SQL = """WITH ev AS (SELECT DISTINCT event_id, PatientID, action, event_time, received_at
+  FROM optout_events WHERE action IN ('OPT_OUT', 'OPT_IN')),
+s AS (SELECT m.MessageID, v.PatientID, m.VisitID, m.DTGSent, timezone('UTC', m.DTGSent) AS sent_at
+      FROM messages m JOIN visits v ON m.VisitID = v.VisitID
+      WHERE m.Sent = 1 AND m.TypeID BETWEEN 2 AND 7 AND m.DTGSent IS NOT NULL),
+d AS (SELECT s.MessageID, arg_max(ev.action, (ev.event_time, ev.received_at, ev.event_id)) AS action,
+        max(ev.event_time) AS opted_out_at
+      FROM s JOIN ev ON ev.PatientID = s.PatientID AND ev.event_time <= s.sent_at GROUP BY s.MessageID)
+SELECT s.MessageID, s.PatientID, s.VisitID, s.DTGSent, d.opted_out_at FROM s JOIN d ON s.MessageID = d.MessageID
+WHERE d.action = 'OPT_OUT'"""

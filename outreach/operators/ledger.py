@@ -307,3 +307,11 @@ def reason_comments(messages: DataFrame, practices: DataFrame, practice_code: st
 def ledger_rows(messages: DataFrame) -> DataFrame:
     return messages.select(*MESSAGE_COLUMNS)
 
+
+
+# Reference SQL (DuckDB).
+DELETE_ROWS_SQL = """WITH r AS (SELECT DISTINCT PatientID FROM optout_events WHERE action = 'ERASE'
+                 AND PatientID IN (SELECT PatientID FROM patients)),
+c AS (SELECT PatientID, count(*) AS n FROM visits GROUP BY PatientID)
+SELECT r.PatientID, CASE WHEN coalesce(c.n, 0) > 0 THEN 'blocked' ELSE 'deleted' END AS outcome,
+  coalesce(c.n, 0) AS visits FROM r LEFT JOIN c ON r.PatientID = c.PatientID"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from outreach.functions.contacts import phone_e164, phone_status
 from outreach.functions.dates import parse_intake_date
+from outreach.functions import oracle as o
 from outreach.functions.joins import longest_prefix
 from outreach.functions.sql import Expr, case
 from outreach.functions.text import (
@@ -118,3 +119,59 @@ def normalize_answers(survey_answers: DataFrame) -> DataFrame:
     parts = canonical_answer("Answer")
     return answers.select("Answer", parts["canonical"].alias("canonical"),
                           parts["label_score"].cast("int").alias("label_score"))
+
+
+# Reference SQL (DuckDB) for the normalisation jobs.
+NORMALIZE_PHONES_SQL = f"""SELECT Phone, {o.e164('Phone')} AS e164,
+  CASE WHEN {o.blank('Phone')} THEN 'blank' WHEN {o.e164('Phone')} IS NOT NULL THEN 'ok' ELSE 'impossible' END AS status
+FROM (SELECT DISTINCT Phone FROM intake_rows)"""
+
+NORMALIZE_DATES_SQL = f"""SELECT value, {o.intake_date('value')} AS parsed
+FROM (SELECT DISTINCT value FROM (SELECT unnest([DateOfService, PostDate, DateOfDeath]) AS value FROM intake_rows)
+      WHERE value IS NOT NULL)"""
+
+NORMALIZE_LOCATIONS_SQL = f"""WITH t AS (
+  SELECT LocationName, {o.trim('LocationName')} AS x FROM (SELECT DISTINCT LocationName FROM intake_rows
+  WHERE LocationName IS NOT NULL)),
+p AS (SELECT LocationName, x, regexp_matches(x, '^\\([0-9]+\\)') AS numbered FROM t),
+q AS (SELECT LocationName,
+        CASE WHEN numbered THEN TRY_CAST(regexp_extract(x, '^\\(([0-9]+)\\)', 1) AS BIGINT) END AS location_id,
+        regexp_replace({o.trim("CASE WHEN numbered THEN regexp_extract(x, '(?s)^\\([0-9]+\\)(.*)$', 1) ELSE x END")},
+                       '\\s+', ' ', 'g') AS nm FROM p)
+SELECT LocationName, location_id, CASE WHEN length(nm) > 0 THEN nm END AS location_name FROM q"""
+
+PERSON_NAME_CTE = f"""s AS (SELECT name, strpos(name, ',') AS pos FROM names),
+t AS (SELECT name, pos > 0 AS has_comma,
+        CASE WHEN pos > 0 THEN {o.trim('substr(name, 1, pos - 1)')} END AS l,
+        CASE WHEN pos > 0 THEN string_split_regex({o.trim('substr(name, pos + 1)')}, '\\s+') END AS toks FROM s),
+u AS (SELECT name, has_comma, l AS last, CASE WHEN has_comma THEN toks[1] END AS first,
+        CASE WHEN has_comma AND len(toks) > 1 THEN array_to_string(toks[2:], ' ') END AS middle FROM t),
+parts AS (SELECT name, last, first, middle,
+  coalesce(has_comma AND length(last) > 0 AND length(first) > 0 AND length(last) <= 255 AND length(first) <= 255
+           AND coalesce(length(middle), 0) <= 255, false) AS valid FROM u)"""
+
+NORMALIZE_PATIENT_NAMES_SQL = f"""WITH names AS (SELECT DISTINCT PatientName AS name FROM intake_rows
+  WHERE PatientName IS NOT NULL), {PERSON_NAME_CTE}
+SELECT name AS PatientName, last, first, middle, valid FROM parts"""
+
+NORMALIZE_PROVIDER_NAMES_SQL = f"""WITH names AS (SELECT DISTINCT ServicingProvider AS name FROM intake_rows
+  WHERE ServicingProvider IS NOT NULL), {PERSON_NAME_CTE}
+SELECT name AS ServicingProvider, last, first, middle,
+  CASE WHEN length({o.fold_name('last')}) > 0 AND length({o.fold_name('first')}) > 0
+       THEN {o.fold_name('last')} || '|' || {o.fold_name('first')} END AS match_key FROM parts"""
+
+NORMALIZE_ANSWERS_SQL = f"""WITH f AS (SELECT Answer, {o.fold('Answer')} AS fold
+  FROM (SELECT DISTINCT Answer FROM survey_answers WHERE Answer IS NOT NULL))
+SELECT Answer,
+  CASE fold WHEN 'excellent' THEN 'Excellent' WHEN 'very good' THEN 'Very Good' WHEN 'good' THEN 'Good'
+            WHEN 'fair' THEN 'Fair' WHEN 'poor' THEN 'Poor' END AS canonical,
+  CASE fold WHEN 'excellent' THEN 5 WHEN 'very good' THEN 4 WHEN 'good' THEN 3 WHEN 'fair' THEN 2
+            WHEN 'poor' THEN 1 END AS label_score
+FROM f"""
+
+CLASSIFY_PHONE_LINES_SQL = f"""WITH p AS (SELECT DISTINCT {o.e164('Phone')} AS e164 FROM intake_rows),
+m AS (SELECT p.e164, lp.prefix, lp.line_type,
+             row_number() OVER (PARTITION BY p.e164 ORDER BY length(lp.prefix) DESC) AS rn
+      FROM p JOIN line_prefixes lp ON starts_with(p.e164, lp.prefix))
+SELECT p.e164, m.prefix AS matched_prefix, coalesce(m.line_type, 1) AS line_type
+FROM p LEFT JOIN m ON p.e164 = m.e164 AND m.rn = 1 WHERE p.e164 IS NOT NULL"""

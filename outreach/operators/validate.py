@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outreach.functions import oracle as o
 from outreach.functions.dates import intake_date_sql
 from outreach.functions.sql import Expr, ref
 from outreach.functions.text import is_blank_sql, person_name_sql, strip_ws_sql
@@ -186,3 +187,47 @@ def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB).
+PRACTICE_GATE_SQL = """WITH p AS (SELECT bucket, min(practice_code) AS practice_code FROM practices GROUP BY bucket),
+r AS (SELECT i.source_file, p.practice_code,
+        coalesce(contains(i.PracticeName, p.practice_code), false) AS ok
+      FROM intake_rows i LEFT JOIN p ON split_part(i.source_file, '/', 1) = p.bucket)
+SELECT source_file, any_value(practice_code) AS practice_code, count(*) FILTER (WHERE NOT ok) AS bad_rows,
+  count(*) FILTER (WHERE NOT ok) > 0 OR any_value(practice_code) IS NULL AS rejected
+FROM r GROUP BY source_file"""
+
+_PROVIDER_KEYS = f"""keys AS (
+  SELECT {o.fold_name('ProviderLast')} || '|' || {o.fold_name('ProviderFirst')} AS match_key, ProviderID
+  FROM providers WHERE length({o.fold_name('ProviderLast')}) > 0 AND length({o.fold_name('ProviderFirst')}) > 0)"""
+
+AMBIGUOUS_PROVIDER_NAMES_SQL = f"""WITH {_PROVIDER_KEYS}
+SELECT match_key, list_sort(list(ProviderID)) AS provider_ids, CAST(count(*) AS INT) AS n
+FROM keys GROUP BY match_key HAVING count(*) > 1"""
+
+CONSTRAINT_AUDIT_SQL = """
+SELECT 'patients', 'pk', 'PatientID', CAST(PatientID AS VARCHAR) FROM patients WHERE PatientID IS NOT NULL
+  GROUP BY PatientID HAVING count(*) > 1
+UNION ALL SELECT 'visits', 'pk', 'VisitID', VisitID FROM visits WHERE VisitID IS NOT NULL GROUP BY VisitID HAVING count(*) > 1
+UNION ALL SELECT 'messages', 'pk', 'MessageID', CAST(MessageID AS VARCHAR) FROM messages WHERE MessageID IS NOT NULL
+  GROUP BY MessageID HAVING count(*) > 1
+UNION ALL SELECT 'providers', 'pk', 'ProviderID', CAST(ProviderID AS VARCHAR) FROM providers WHERE ProviderID IS NOT NULL
+  GROUP BY ProviderID HAVING count(*) > 1
+UNION ALL SELECT 'locations', 'pk', 'LocationID', CAST(LocationID AS VARCHAR) FROM locations WHERE LocationID IS NOT NULL
+  GROUP BY LocationID HAVING count(*) > 1
+""" + "".join(
+    f"UNION ALL SELECT '{t}', 'not_null', '{c}', CAST({spec['pk']} AS VARCHAR) FROM {t} WHERE {c} IS NULL\n"
+    for t, spec in CONSTRAINTS.items() for c in spec["not_null"]
+) + "".join(
+    f"UNION ALL SELECT '{t}', 'length', '{c}', CAST({spec['pk']} AS VARCHAR) FROM {t} WHERE length({c}) > {n}\n"
+    for t, spec in CONSTRAINTS.items() for c, n in spec["length"].items()
+) + "".join(
+    f"UNION ALL SELECT '{t}', 'range', '{c}', CAST({spec['pk']} AS VARCHAR) FROM {t} "
+    f"WHERE {c} IS NOT NULL AND ({c} < {lo} OR {c} > {hi})\n"
+    for t, spec in CONSTRAINTS.items() for c, (lo, hi) in spec["range"].items()
+) + "".join(
+    f"UNION ALL SELECT '{child}', 'fk', '{cc}', CAST(x.{CONSTRAINTS[child]['pk']} AS VARCHAR) FROM {child} x "
+    f"WHERE x.{cc} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} y WHERE y.{pc} = x.{cc})\n"
+    for child, cc, parent, pc in FOREIGN_KEYS
+)

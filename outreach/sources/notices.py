@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outreach.functions.dates import parse_event_time, utc_wall_clock
+from outreach.functions.oracle import ROUTED_FILES_CTE
 
 DEFAULT_EXTENSIONS: tuple[str, ...] = (".csv",)
 
@@ -106,3 +107,24 @@ def practice_by_bucket(practices: DataFrame) -> DataFrame:
         F.min(F.struct(*[F.col(c) for c in practices.columns])).alias("p")
     )
     return best.select("p.*")
+
+
+# Reference SQL (DuckDB) for the notice jobs, over the tables as views.
+ROUTE_FILES_SQL = f"""WITH {ROUTED_FILES_CTE}
+SELECT bucket, object_key, route, notices, first_event_time FROM files"""
+
+EXTENSION_GATE_SQL = f"""WITH {ROUTED_FILES_CTE},
+named AS (SELECT bucket, object_key, regexp_extract(object_key, '[^/]*$') AS name FROM files)
+SELECT bucket, object_key, coalesce(regexp_extract(name, '(\\.[^.]*)$', 1), '') AS ext,
+       coalesce(regexp_extract(name, '(\\.[^.]*)$', 1), '') = '.csv' AS allowed
+FROM named"""
+
+FILE_MANIFEST_SQL = f"""WITH {ROUTED_FILES_CTE},
+named AS (SELECT *, regexp_extract(object_key, '[^/]*$') AS name FROM files),
+stems AS (SELECT *, regexp_replace(name, '\\.[^.]*$', '') AS stem FROM named),
+practice AS (SELECT bucket, min(practice_code) AS practice_code FROM practices GROUP BY bucket)
+SELECT s.bucket, s.object_key, stem, stem || '-errors.csv' AS errors_name, stem || '-error.csv' AS error_name,
+       stem || '-segment.csv' AS segment_file, stem || '-processed.csv' AS processed_name,
+       stem || '-report.csv' AS report_name, p.practice_code,
+       p.practice_code || '-' || strftime(s.first_event_time, '%Y-%m-%d_%H%M') AS segment_name
+FROM stems s LEFT JOIN practice p ON s.bucket = p.bucket"""
