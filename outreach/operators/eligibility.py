@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from outreach.functions.contacts import clean_email, email_ok, phone_e164, phone_status
 from outreach.functions.dates import utc_midnight
 from outreach.functions.text import clean
+from outreach.sources.intake import TYPED_INTAKE_CTE
 from outreach.plans.intake import STALE_AFTER, TEXT_PLANS, IntakeBatch, with_line_type
 
 KEY = ["source_file", "SurveyRequestID"]
@@ -133,3 +134,34 @@ def survey_links(batch: IntakeBatch) -> DataFrame:
         *KEY, "ProviderID",
         F.concat(F.col("SurveyURL"), F.lit("?id="), F.col("SurveyRequestID")).alias("SurveyLink"),
     )
+
+
+# Reference SQL (DuckDB) for the flags over typed intake rows.
+UNDER_AGE_SQL = f"""WITH {TYPED_INTAKE_CTE}
+SELECT source_file, SurveyRequestID, Age_n AS age, age_min FROM typed
+WHERE practice_code IS NOT NULL AND Age_n IS NOT NULL AND Age_n < age_min"""
+
+STALE_VISIT_SQL = f"""WITH {TYPED_INTAKE_CTE}
+SELECT source_file, SurveyRequestID, DateOfService_d AS DateOfService, as_of,
+  CAST(floor(epoch(as_of - CAST(DateOfService_d AS TIMESTAMP)) / 86400) AS INT) AS days_old FROM typed
+WHERE DateOfService_d IS NOT NULL AND as_of > CAST(DateOfService_d AS TIMESTAMP) + INTERVAL 30 DAY"""
+
+BEFORE_GO_LIVE_SQL = f"""WITH {TYPED_INTAKE_CTE}
+SELECT source_file, SurveyRequestID, DateOfService_d AS DateOfService, go_live FROM typed
+WHERE practice_code IS NOT NULL AND DateOfService_d IS NOT NULL AND DateOfService_d < go_live"""
+
+DECEASED_SQL = f"""WITH {TYPED_INTAKE_CTE}
+SELECT t.source_file, t.SurveyRequestID, coalesce(t.DateOfDeath_d, p.Death) AS death_date,
+  t.DateOfDeath_d IS NOT NULL AS from_row
+FROM typed t LEFT JOIN patients p ON t.PatientID_n = p.PatientID
+WHERE t.DateOfDeath_d IS NOT NULL OR p.Death IS NOT NULL"""
+
+OPTED_OUT_SQL = f"""WITH {TYPED_INTAKE_CTE}
+SELECT t.source_file, t.SurveyRequestID, t.PatientID_n AS PatientID
+FROM typed t JOIN patients p ON t.PatientID_n = p.PatientID WHERE p.OptOut = 1"""
+
+POSTING_LAG_BY_PRACTICE_SQL = f"""WITH {TYPED_INTAKE_CTE}
+SELECT practice_code, count(*) AS rows, count(*) FILTER (WHERE PostDate_d - DateOfService_d < 0) AS negative_lag,
+  avg(PostDate_d - DateOfService_d) AS mean_lag, CAST(max(PostDate_d - DateOfService_d) AS INT) AS max_lag
+FROM typed WHERE practice_code IS NOT NULL AND DateOfService_d IS NOT NULL AND PostDate_d IS NOT NULL
+GROUP BY practice_code"""

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outreach.functions import oracle as o
 from outreach.functions.text import fold_case_space
 from outreach.operators.normalize import location_parts
 from outreach.operators.validate import provider_keys
 from outreach.plans.intake import PATIENT_COLUMNS, VISIT_COLUMNS, IntakeBatch
+from outreach.schemas import INTAKE_COLUMNS
+from outreach.sources.intake import TYPED_INTAKE_CTE
 
 
 def new_patients(batch: IntakeBatch) -> DataFrame:
@@ -120,3 +123,29 @@ def load_counts(batch: IntakeBatch) -> DataFrame:
     ]
     rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return rows.groupBy("source_file", "entity").agg(F.count(F.lit(1)).alias("loaded"))
+
+
+# Reference SQL (DuckDB).
+KEYS_EXIST_SQL = f"""WITH {TYPED_INTAKE_CTE}
+SELECT 'visit' AS kind, k AS key_value, k IN (SELECT VisitID FROM visits) AS "exists"
+FROM (SELECT DISTINCT SurveyRequestID AS k FROM typed)
+UNION ALL
+SELECT 'patient', CAST(k AS VARCHAR), k IN (SELECT PatientID FROM patients)
+FROM (SELECT DISTINCT PatientID_n AS k FROM typed WHERE PatientID_n IS NOT NULL)"""
+
+LOOKUP_BY_KEY_SQL = f"""WITH {TYPED_INTAKE_CTE}
+SELECT k.PatientID, p.PatientID IS NOT NULL AS found, p.PatientLast, p.Phone, p.Email, p.OptOut
+FROM (SELECT DISTINCT PatientID_n AS PatientID FROM typed WHERE PatientID_n IS NOT NULL) k
+LEFT JOIN patients p ON k.PatientID = p.PatientID"""
+
+BARE_LOCATION_MATCHES_SQL = f"""WITH t AS (SELECT {o.trim('LocationName')} AS x FROM intake_rows WHERE LocationName IS NOT NULL),
+bare AS (SELECT {o.fold('x')} AS folded_name FROM t WHERE NOT regexp_matches(x, '^\\([0-9]+\\)') AND length(x) > 0),
+c AS (SELECT folded_name, count(*) AS rows FROM bare GROUP BY folded_name),
+s AS (SELECT {o.fold('LocationName')} AS folded_name, min(LocationID) AS LocationID FROM locations GROUP BY 1)
+SELECT c.folded_name, s.LocationID, c.rows FROM c LEFT JOIN s ON c.folded_name = s.folded_name"""
+
+INTAKE_CONFLICTS_SQL = f"""WITH r AS (SELECT *, {o.trim('SurveyRequestID')} AS id FROM intake_rows
+  WHERE NOT {o.blank('SurveyRequestID')})
+SELECT id AS SurveyRequestID,
+  count(DISTINCT ({', '.join(INTAKE_COLUMNS)})) AS versions, count(DISTINCT source_file) AS files, count(*) AS rows
+FROM r GROUP BY id HAVING count(DISTINCT ({', '.join(INTAKE_COLUMNS)})) > 1"""

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from outreach.functions import oracle as o
 from outreach.functions.dates import parse_intake_date
+from outreach.functions.oracle import ROUTED_FILES_CTE
 from outreach.functions.text import strip_ws, strip_ws_sql
 from outreach.schemas import INTAKE_COLUMNS
 from outreach.sources.notices import practice_by_bucket, route_files
@@ -128,3 +130,29 @@ READ_INTAKE_COLUMNS = [
     "source_file", "SurveyRequestID", "PatientID_n", "Age_n", "DateOfService_d", "PostDate_d",
     "DateOfDeath_d", "practice_code", "as_of",
 ]
+
+
+# Reference SQL (DuckDB): typed intake rows, as a reusable CTE and as the query.
+TYPED_INTAKE_CTE = f"""{ROUTED_FILES_CTE},
+raw AS (
+  SELECT i.source_file, {o.trim('i.SurveyRequestID')} AS SurveyRequestID, {', '.join('i.' + c for c in VERSION_COLUMNS)}
+  FROM intake_rows i WHERE i.source_file IN (SELECT source_file FROM files) AND NOT {o.blank('i.SurveyRequestID')}),
+picked AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source_file, SurveyRequestID
+    ORDER BY {', '.join(c + ' NULLS FIRST' for c in VERSION_COLUMNS)}) AS rn FROM raw) WHERE rn = 1),
+practice AS (
+  SELECT bucket, arg_min(practice_code, practice_code) AS practice_code, arg_min(PlanID, practice_code) AS PlanID,
+         arg_min(age_min, practice_code) AS age_min, arg_min(go_live, practice_code) AS go_live
+  FROM practices GROUP BY bucket),
+typed AS (
+  SELECT p.*, f.route, f.first_event_time AS as_of, pr.practice_code, pr.PlanID, pr.age_min, pr.go_live,
+    CASE WHEN regexp_full_match({o.trim('p.PatientID')}, '[0-9]+') AND TRY_CAST({o.trim('p.PatientID')} AS BIGINT) > 0
+         THEN TRY_CAST({o.trim('p.PatientID')} AS BIGINT) END AS PatientID_n,
+    CASE WHEN regexp_full_match({o.trim('p.Age')}, '-?[0-9]+') THEN TRY_CAST({o.trim('p.Age')} AS INT) END AS Age_n,
+    {o.intake_date('p.DateOfService')} AS DateOfService_d, {o.intake_date('p.PostDate')} AS PostDate_d,
+    {o.intake_date('p.DateOfDeath')} AS DateOfDeath_d
+  FROM picked p JOIN files f ON p.source_file = f.source_file LEFT JOIN practice pr ON f.bucket = pr.bucket)"""
+
+READ_INTAKE_SQL = f"""WITH {TYPED_INTAKE_CTE}
+SELECT source_file, SurveyRequestID, PatientID_n, Age_n, DateOfService_d, PostDate_d, DateOfDeath_d, practice_code,
+  as_of FROM typed"""
