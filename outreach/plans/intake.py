@@ -58,13 +58,18 @@ class IntakeOptions:
     fallback: on the combined plan, send the email only when texting is blocked.
     stale_reason: reason recorded for visits older than 30 days (10 archive,
     or 11 too old).
+    buckets: hash buckets used to number new ids; each bucket is numbered in
+    one task, so more buckets keep those tasks small on large runs.
+    materialize: checkpoint the stages several outputs reuse.
+    id_floor: lowest MessageID base, for runs that must number above ids
+    written elsewhere.
     """
 
     routes: tuple[str, ...] = ("new",)
     allowed_extensions: tuple[str, ...] = (".csv",)
     fallback: bool = False
     stale_reason: int = R_ARCHIVE
-    buckets: int = 64
+    buckets: int = 512
     materialize: bool = True
     id_floor: int = 0
 

@@ -367,6 +367,13 @@ def view_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.view_report(t.messages, t.visits)
 
 
+def build_segment(spark: SparkSession, folder: str, practice_code: str = DEFAULT_PRACTICE) -> DataFrame:
+    """Recipient rows for the delivery service from the pending view, in the
+    service's 15-column import layout (dotted attribute names)."""
+    t = _tables(spark, folder)
+    return reports.build_segment(reports.view_pending(*_view_tables(t)), practice_code)
+
+
 def campaign_manifest(spark: SparkSession, folder: str, practice_code: str = DEFAULT_PRACTICE,
                       as_of: datetime = REPORT_TIME) -> DataFrame:
     """Segment from the pending view, written first, then its campaign hand-off."""
