@@ -63,31 +63,40 @@ def resolve_providers(names: DataFrame, providers: DataFrame, name_col: str = "S
     return out.select(name_col, "ProviderID", F.coalesce("candidates", F.lit(0)).cast("int").alias("candidates"))
 
 
+RULE_FIELDS = REQUIRED_FIELDS + ["Age", "DateOfDeath"]
+
+
 def quarantine_rules_sql(provider_id: str = "_provider_id") -> Expr:
     """Array of the rules a raw intake row fails, sorted.
 
     Rules: blank required fields (a PatientID of zeros counts as blank), a
     non-numeric PatientID, an unsplittable PatientName, an Age that is not an
-    integer from 0 to 127, unparseable dates and an unknown provider.
+    integer from 0 to 127, unparseable dates and an unknown provider. The
+    fields are expected trimmed in ``_t_<field>`` columns (see
+    :func:`with_quarantine_reasons`), which keeps the generated code small.
     """
-    pid = strip_ws_sql("PatientID")
-    pid_blank = f"({is_blank_sql('PatientID')} OR {pid} RLIKE '^0+$')"
-    age = strip_ws_sql("Age")
-    age_n = f"(CASE WHEN {age} RLIKE '^-?[0-9]+$' THEN try_cast({age} AS INT) END)"
+
+    def t(field: str) -> str:
+        return ref(f"_t_{field}")
+
+    def blank(field: str) -> str:
+        return f"({t(field)} IS NULL OR {t(field)} = '')"
+
+    pid_blank = f"({blank('PatientID')} OR {t('PatientID')} RLIKE '^0+$')"
+    age_n = f"(CASE WHEN {t('Age')} RLIKE '^-?[0-9]+$' THEN try_cast({t('Age')} AS INT) END)"
     rules = []
     for field in REQUIRED_FIELDS:
-        blank = pid_blank if field == "PatientID" else is_blank_sql(field)
-        rules.append(f"CASE WHEN {blank} THEN 'blank_{field}' END")
+        rules.append(f"CASE WHEN {pid_blank if field == 'PatientID' else blank(field)} THEN 'blank_{field}' END")
     rules += [
-        f"CASE WHEN NOT {pid_blank} AND (NOT {pid} RLIKE '^[0-9]+$' OR try_cast({pid} AS BIGINT) IS NULL) "
-        f"THEN 'bad_PatientID' END",
-        f"CASE WHEN NOT {is_blank_sql('PatientName')} AND NOT {person_name_sql('PatientName')['valid']} "
-        f"THEN 'bad_PatientName' END",
+        f"CASE WHEN NOT {pid_blank} AND (NOT {t('PatientID')} RLIKE '^[0-9]+$' "
+        f"OR try_cast({t('PatientID')} AS BIGINT) IS NULL) THEN 'bad_PatientID' END",
+        f"CASE WHEN NOT {blank('PatientName')} AND NOT _name_valid THEN 'bad_PatientName' END",
         f"CASE WHEN coalesce({age_n} < 0 OR {age_n} > 127, TRUE) THEN 'bad_Age' END",
     ]
     for field in ("DateOfService", "PostDate", "DateOfDeath"):
-        rules.append(f"CASE WHEN NOT {is_blank_sql(field)} AND {intake_date_sql(field)} IS NULL THEN 'bad_{field}' END")
-    rules.append(f"CASE WHEN NOT {is_blank_sql('ServicingProvider')} AND {ref(provider_id)} IS NULL "
+        rules.append(f"CASE WHEN NOT {blank(field)} AND {intake_date_sql(Expr(t(field)))} IS NULL "
+                     f"THEN 'bad_{field}' END")
+    rules.append(f"CASE WHEN NOT {blank('ServicingProvider')} AND {ref(provider_id)} IS NULL "
                  f"THEN 'unknown_provider' END")
     return Expr(f"array_sort(array_compact(array({', '.join(rules)})))")
 
@@ -99,7 +108,10 @@ def with_quarantine_reasons(rows: DataFrame, providers: DataFrame) -> DataFrame:
         "ServicingProvider", F.col("ProviderID").alias("_provider_id")
     )
     out = rows.join(resolved, "ServicingProvider", "left")
-    return out.withColumn("reasons", F.expr(quarantine_rules_sql())).withColumnRenamed("_provider_id", "ProviderID")
+    trimmed = [F.expr(strip_ws_sql(c)).alias(f"_t_{c}") for c in RULE_FIELDS]
+    out = out.select("*", *trimmed, F.expr(person_name_sql("PatientName")["valid"]).alias("_name_valid"))
+    out = out.withColumn("reasons", F.expr(quarantine_rules_sql()))
+    return out.drop(*[f"_t_{c}" for c in RULE_FIELDS], "_name_valid").withColumnRenamed("_provider_id", "ProviderID")
 
 
 def required_fields(intake_rows: DataFrame, providers: DataFrame) -> DataFrame:

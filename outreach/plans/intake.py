@@ -30,7 +30,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outreach.functions.contacts import clean_email, email_ok, phone_e164, phone_status
+from outreach.functions.contacts import clean_email, email_ok, phone_digits_sql, phone_e164
 from outreach.functions.dates import utc_midnight, utc_wall_clock, utc_wall_clock_sql
 from outreach.functions.ids import dense_ids, max_or_zero
 from outreach.functions.sql import Expr, case, ref
@@ -107,17 +107,30 @@ def reason_comment(reason: str, age_min: str, at: str) -> F.Column:
     return F.expr(reason_comment_sql(reason, age_min, at))
 
 
+def with_e164_line_type(df: DataFrame, e164_col: str, blank_col: str, out_col: str,
+                        line_prefixes: DataFrame) -> DataFrame:
+    """Add ``out_col``: null when ``blank_col`` is true, 0 when ``e164_col``
+    is null (impossible number), else the listed prefix type (1 unlisted)."""
+    types = phone_line_types(df.select(e164_col), e164_col, line_prefixes).select(
+        e164_col, F.col("line_type").alias("_lt")
+    )
+    out = df.join(types, e164_col, "left")
+    lt = F.when(F.col(blank_col), F.lit(None)).when(F.col(e164_col).isNull(), F.lit(0)).otherwise(F.col("_lt"))
+    return out.withColumn(out_col, lt.cast("int")).drop("_lt")
+
+
 def with_line_type(df: DataFrame, phone_col: str, out_col: str, line_prefixes: DataFrame) -> DataFrame:
     """Add the line type of ``phone_col``: the listed prefix type for a
-    possible number, 0 for an impossible one, null for a blank one."""
-    e164 = phone_e164(phone_col)
-    tmp = df.withColumn("_e164", e164)
-    types = phone_line_types(tmp.select("_e164"), "_e164", line_prefixes).select(
-        "_e164", F.col("line_type").alias("_lt")
+    possible number, 0 for an impossible one, null for a blank one.
+
+    The digits are computed once into a column and the +1 form is derived
+    from it, so expressions stay small when the optimizer inlines them into
+    later filters and joins."""
+    tmp = df.withColumn("_digits", F.expr(phone_digits_sql(phone_col))).withColumn(
+        "_blank", clean(phone_col).isNull()
     )
-    tmp = tmp.join(types, "_e164", "left")
-    lt = F.when(clean(phone_col).isNull(), F.lit(None)).when(F.col("_e164").isNull(), F.lit(0)).otherwise(F.col("_lt"))
-    return tmp.withColumn(out_col, lt.cast("int")).drop("_e164", "_lt")
+    tmp = tmp.withColumn("_e164", F.expr("CASE WHEN length(_digits) = 10 THEN concat('+1', _digits) END"))
+    return with_e164_line_type(tmp, "_e164", "_blank", out_col, line_prefixes).drop("_digits", "_e164", "_blank")
 
 
 class IntakeBatch:
@@ -209,7 +222,17 @@ class IntakeBatch:
         ).alias("f"))
         first = first.select(F.col("PatientID_n").alias("PatientID"), "f.*")
         names = split_person_name("PatientName")
-        status = phone_status("Phone")
+        first = first.withColumn("_digits", F.expr(phone_digits_sql("Phone"))).withColumn(
+            "_raw_phone", clean("Phone")
+        )
+        phone = F.expr(
+            "CASE WHEN _raw_phone IS NULL THEN NULL WHEN length(_digits) = 10 THEN concat('+1', _digits) "
+            "ELSE _raw_phone END"
+        )
+        first = first.withColumn("_blank", F.col("_raw_phone").isNull()).withColumn(
+            "_e164", F.expr("CASE WHEN _raw_phone IS NOT NULL AND length(_digits) = 10 THEN concat('+1', _digits) END")
+        )
+        first = with_e164_line_type(first, "_e164", "_blank", "PhoneType", self.t.line_prefixes)
         out = first.select(
             "PatientID", "source_file", "as_of",
             utc_wall_clock("as_of").alias("Imported"),
@@ -219,11 +242,11 @@ class IntakeBatch:
             names["middle"].alias("PatientMiddle"),
             F.col("Age_n").alias("Age"),
             F.col("DateOfDeath_d").alias("Death"),
-            F.when(status == "ok", phone_e164("Phone")).when(status == "impossible", clean("Phone")).alias("Phone"),
+            phone.alias("Phone"),
             clean_email("Email").alias("Email"),
             F.lit(0).alias("OptOut"),
+            "PhoneType",
         )
-        out = with_line_type(out, "Phone", "PhoneType", self.t.line_prefixes)
         return out.select(
             "PatientID", "Imported", "Updated", "PatientLast", "PatientFirst", "PatientMiddle", "Age", "Death",
             "Phone", "PhoneType", "Email", "OptOut", "source_file", "as_of",
