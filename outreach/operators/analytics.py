@@ -330,25 +330,24 @@ def shared_contact_clusters(patients: DataFrame) -> DataFrame:
     Labels start as the PatientID and each round takes the smallest label
     across shared contacts, then jumps to the label's own label, which halves
     long chains. Rounds run until nothing changes; each round's labels are
-    checkpointed to the shared checkpoint folder to cut the lineage.
+    written to the shared checkpoint folder and read back to cut the lineage.
     """
-    from outreach.session import checkpoint_root
+    from outreach.session import materialize
 
-    spark = patients.sparkSession
-    checkpoint_root(spark)
     digits = F.regexp_replace(F.col("Phone"), r"[^0-9]", "")
     email = F.lower(strip_ws("Email"))
     keys = F.array_compact(F.array(
         F.when(F.length(digits) > 0, F.concat(F.lit("p:"), digits)),
         F.when(F.length(email) > 0, F.concat(F.lit("e:"), email)),
     ))
-    edges = patients.select("PatientID", F.explode(keys).alias("ckey")).distinct().checkpoint()
+    edges = materialize(patients.select("PatientID", F.explode(keys).alias("ckey")).distinct(), "contact-edges")
     labels = edges.select("PatientID").distinct().withColumn("label", F.col("PatientID"))
     while True:
         by_contact = edges.join(labels, "PatientID").groupBy("ckey").agg(F.min("label").alias("_cl"))
         step = edges.join(by_contact, "ckey").groupBy("PatientID").agg(F.min("_cl").alias("label"))
         hop = step.join(step.select(F.col("PatientID").alias("label"), F.col("label").alias("_ll")), "label", "left")
-        new = hop.select("PatientID", F.least("label", F.coalesce("_ll", "label")).alias("label")).checkpoint()
+        new = materialize(hop.select("PatientID", F.least("label", F.coalesce("_ll", "label")).alias("label")),
+                          "contact-labels")
         changed = new.join(labels.withColumnRenamed("label", "_old"), "PatientID").where(
             F.col("label") != F.col("_old")
         ).limit(1).count()

@@ -40,7 +40,7 @@ from outreach.operators.validate import practice_gate, with_quarantine_reasons
 from outreach.schemas import R_ARCHIVE, R_DECEASED, R_OPTED_OUT, R_UNDER_AGE
 from outreach.sources.intake import notified_files, read_intake
 from outreach.sources.notices import extension_gate, practice_by_bucket
-from outreach.session import checkpoint_root
+from outreach.session import materialize
 from outreach.sources.tables import Tables
 
 TEXT_PLANS = (1, 3, 4, 5)
@@ -147,12 +147,11 @@ class IntakeBatch:
         self.files_before = files_before
 
     def _materialize(self, df: DataFrame) -> DataFrame:
-        """Stages that several outputs reuse are checkpointed once to the
-        shared checkpoint folder, which also cuts their lineage."""
+        """Stages that several outputs reuse are written once to the shared
+        checkpoint folder and read back, which also cuts their lineage."""
         if not self.o.materialize:
             return df
-        checkpoint_root(df.sparkSession)
-        return df.checkpoint(eager=True)
+        return materialize(df, "intake-stage")
 
     # ---- files and rows -------------------------------------------------
     @cached_property

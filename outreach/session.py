@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
@@ -64,3 +64,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique output folder for one run of job ``name``."""
     return os.path.join(checkpoint_root(spark), name, uuid.uuid4().hex)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet to a new folder under the shared
+    checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the plan a single
+    time, and later readers get column pruning and filter pushdown. The folder
+    survives executor loss because it lives on shared storage.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
