@@ -68,3 +68,18 @@ files AS (
   FROM recs GROUP BY bucket, object_key
 )
 """
+
+
+def person_name_cte(prefix: str, source: str) -> str:
+    """CTEs splitting ``source``'s ``name`` column into ``{prefix}_parts``
+    (name, last, first, middle, valid), as the name rule does."""
+    p = prefix
+    return rf"""{p}_s AS (SELECT name, strpos(name, ',') AS pos FROM {source}),
+{p}_t AS (SELECT name, pos > 0 AS has_comma,
+        CASE WHEN pos > 0 THEN {trim('substr(name, 1, pos - 1)')} END AS l,
+        CASE WHEN pos > 0 THEN string_split_regex({trim('substr(name, pos + 1)')}, '\s+') END AS toks FROM {p}_s),
+{p}_u AS (SELECT name, has_comma, l AS last, CASE WHEN has_comma THEN toks[1] END AS first,
+        CASE WHEN has_comma AND len(toks) > 1 THEN array_to_string(toks[2:], ' ') END AS middle FROM {p}_t),
+{p}_parts AS (SELECT name, last, first, middle,
+  coalesce(has_comma AND length(last) > 0 AND length(first) > 0 AND length(last) <= 255 AND length(first) <= 255
+           AND coalesce(length(middle), 0) <= 255, false) AS valid FROM {p}_u)"""

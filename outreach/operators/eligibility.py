@@ -9,7 +9,7 @@ from outreach.functions.contacts import clean_email, email_ok, phone_e164, phone
 from outreach.functions.dates import utc_midnight
 from outreach.functions.text import clean
 from outreach.sources.intake import TYPED_INTAKE_CTE
-from outreach.plans.intake import STALE_AFTER, TEXT_PLANS, IntakeBatch, with_line_type
+from outreach.plans.intake import DECISIONS_CTE, STALE_AFTER, TEXT_PLANS, IntakeBatch, with_line_type
 
 KEY = ["source_file", "SurveyRequestID"]
 
@@ -165,3 +165,6 @@ SELECT practice_code, count(*) AS rows, count(*) FILTER (WHERE PostDate_d - Date
   avg(PostDate_d - DateOfService_d) AS mean_lag, CAST(max(PostDate_d - DateOfService_d) AS INT) AS max_lag
 FROM typed WHERE practice_code IS NOT NULL AND DateOfService_d IS NOT NULL AND PostDate_d IS NOT NULL
 GROUP BY practice_code"""
+
+SUPPRESSION_LEDGER_SQL = f"""WITH {DECISIONS_CTE}
+SELECT VisitID, ReasonID, source_file FROM suppressed"""

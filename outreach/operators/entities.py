@@ -9,7 +9,7 @@ from outreach.functions import oracle as o
 from outreach.functions.text import fold_case_space
 from outreach.operators.normalize import location_parts
 from outreach.operators.validate import provider_keys
-from outreach.plans.intake import PATIENT_COLUMNS, VISIT_COLUMNS, IntakeBatch
+from outreach.plans.intake import DECISIONS_CTE, PATIENT_COLUMNS, VISIT_COLUMNS, IntakeBatch
 from outreach.schemas import INTAKE_COLUMNS
 from outreach.sources.intake import TYPED_INTAKE_CTE
 
@@ -149,3 +149,7 @@ INTAKE_CONFLICTS_SQL = f"""WITH r AS (SELECT *, {o.trim('SurveyRequestID')} AS i
 SELECT id AS SurveyRequestID,
   count(DISTINCT ({', '.join(INTAKE_COLUMNS)})) AS versions, count(DISTINCT source_file) AS files, count(*) AS rows
 FROM r GROUP BY id HAVING count(DISTINCT ({', '.join(INTAKE_COLUMNS)})) > 1"""
+
+ENRICH_CONTACTS_SQL = f"""WITH {DECISIONS_CTE}
+SELECT SurveyRequestID, PatientID_n AS PatientID, stored, c_phone AS phone, c_line_type AS line_type,
+  c_email AS email, c_opt_out AS opt_out FROM contacts"""

@@ -16,6 +16,7 @@ from outreach.functions.contacts import clean_email, email_ok, phone_e164
 from outreach.functions.dates import utc_wall_clock
 from outreach.functions.text import clean
 from outreach.plans.intake import (
+    DECISIONS_CTE,
     MESSAGE_COLUMNS,
     PATIENT_COLUMNS,
     IntakeBatch,
@@ -315,3 +316,21 @@ DELETE_ROWS_SQL = """WITH r AS (SELECT DISTINCT PatientID FROM optout_events WHE
 c AS (SELECT PatientID, count(*) AS n FROM visits GROUP BY PatientID)
 SELECT r.PatientID, CASE WHEN coalesce(c.n, 0) > 0 THEN 'blocked' ELSE 'deleted' END AS outcome,
   coalesce(c.n, 0) AS visits FROM r LEFT JOIN c ON r.PatientID = c.PatientID"""
+
+_PLANNED = f"""WITH {DECISIONS_CTE}
+SELECT VisitID, TypeID, ReasonID, Sent, Address, SurveyLink FROM planned"""
+PLAN_SMS_SQL = _PLANNED + " WHERE PlanID IN (1, 4, 5)"
+PLAN_EMAIL_SQL = _PLANNED + " WHERE PlanID = 2"
+PLAN_BOTH_SQL = _PLANNED + " WHERE PlanID = 3"
+
+DEDUP_BY_REASON_SQL = f"""WITH {DECISIONS_CTE}
+SELECT DISTINCT VisitID, ReasonID,
+  CASE WHEN EXISTS (SELECT 1 FROM messages m WHERE m.VisitID = s.VisitID AND m.TypeID = 0 AND m.ReasonID = s.ReasonID)
+       THEN 'duplicate' ELSE 'new' END AS outcome
+FROM suppressed s"""
+
+DEDUP_BY_TYPE_SQL = f"""WITH {DECISIONS_CTE}
+SELECT DISTINCT VisitID, TypeID,
+  CASE WHEN EXISTS (SELECT 1 FROM messages m WHERE m.VisitID = p.VisitID AND m.TypeID = p.TypeID)
+       THEN 'duplicate' ELSE 'new' END AS outcome
+FROM planned p"""

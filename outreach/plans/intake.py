@@ -531,3 +531,104 @@ MESSAGE_COLUMNS = [
     "MessageID", "TypeID", "Updated", "DTGSent", "VisitID", "Sent", "ReasonID", "SurveyLink", "Address", "Comments",
 ]
 
+
+
+def _decision_cte() -> str:
+    from outreach.functions import oracle as o
+    from outreach.sources.intake import TYPED_INTAKE_CTE
+
+    sp_key = f"{o.fold_name('s.last')} || '|' || {o.fold_name('s.first')}"
+    return f"""{TYPED_INTAKE_CTE},
+gate AS (
+  SELECT source_file, bool_or(NOT ok) OR any_value(practice_code) IS NULL AS rejected
+  FROM (SELECT i.source_file, p.practice_code, coalesce(contains(i.PracticeName, p.practice_code), false) AS ok
+        FROM intake_rows i LEFT JOIN practice p ON split_part(i.source_file, '/', 1) = p.bucket)
+  GROUP BY source_file),
+accepted AS (
+  SELECT f.source_file FROM files f JOIN practice p ON f.bucket = p.bucket JOIN gate g ON g.source_file = f.source_file
+  WHERE f.route = 'new' AND NOT g.rejected
+    AND coalesce(regexp_extract(regexp_extract(f.object_key, '[^/]*$'), '(\\.[^.]*)$', 1), '') = '.csv'),
+pkeys AS (
+  SELECT {o.fold_name('ProviderLast')} || '|' || {o.fold_name('ProviderFirst')} AS k, min(ProviderID) AS ProviderID
+  FROM providers WHERE length({o.fold_name('ProviderLast')}) > 0 AND length({o.fold_name('ProviderFirst')}) > 0
+  GROUP BY 1),
+sp_src AS (SELECT DISTINCT ServicingProvider AS name FROM typed WHERE ServicingProvider IS NOT NULL),
+{o.person_name_cte('sp', 'sp_src')},
+sp_ids AS (SELECT s.name, k.ProviderID FROM sp_parts s LEFT JOIN pkeys k
+  ON k.k = CASE WHEN length({o.fold_name('s.last')}) > 0 AND length({o.fold_name('s.first')}) > 0
+               THEN {sp_key} END),
+pn_src AS (SELECT DISTINCT PatientName AS name FROM typed WHERE PatientName IS NOT NULL),
+{o.person_name_cte('pn', 'pn_src')},
+checked AS (
+  SELECT t.*, s.ProviderID,
+    NOT ({o.blank('t.PatientID')} OR regexp_full_match({o.trim('t.PatientID')}, '0+'))
+    AND regexp_full_match({o.trim('t.PatientID')}, '[0-9]+') AND TRY_CAST({o.trim('t.PatientID')} AS BIGINT) IS NOT NULL
+    AND NOT {o.blank('t.PatientName')} AND coalesce(n.valid, false)
+    AND NOT {o.blank('t.ServicingProvider')} AND s.ProviderID IS NOT NULL
+    AND NOT {o.blank('t.LocationName')}
+    AND NOT {o.blank('t.DateOfService')} AND t.DateOfService_d IS NOT NULL
+    AND NOT {o.blank('t.PostDate')} AND t.PostDate_d IS NOT NULL
+    AND ({o.blank('t.DateOfDeath')} OR t.DateOfDeath_d IS NOT NULL)
+    AND coalesce(regexp_full_match({o.trim('t.Age')}, '-?[0-9]+') AND TRY_CAST({o.trim('t.Age')} AS INT) BETWEEN 0 AND 127,
+                 false) AS valid
+  FROM typed t LEFT JOIN sp_ids s ON s.name = t.ServicingProvider LEFT JOIN pn_parts n ON n.name = t.PatientName
+  WHERE t.source_file IN (SELECT source_file FROM accepted)),
+kept AS (
+  SELECT * EXCLUDE (r) FROM (SELECT c.*, row_number() OVER (PARTITION BY SurveyRequestID ORDER BY as_of, source_file) AS r
+                              FROM checked c WHERE valid) WHERE r = 1),
+newp AS (
+  SELECT PatientID_n, Phone, Email FROM (
+    SELECT k.*, row_number() OVER (PARTITION BY PatientID_n ORDER BY as_of, source_file, SurveyRequestID) AS r
+    FROM kept k WHERE PatientID_n IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM patients p WHERE p.PatientID = k.PatientID_n)) WHERE r = 1),
+phones AS (SELECT {o.e164('Phone')} AS e FROM newp UNION SELECT {o.e164('Phone')} FROM patients),
+lt AS (SELECT a.e, coalesce(arg_max(lp.line_type, length(lp.prefix)), 1) AS line_type
+       FROM phones a LEFT JOIN line_prefixes lp ON starts_with(a.e, lp.prefix) WHERE a.e IS NOT NULL GROUP BY a.e),
+newv AS (
+  SELECT n.PatientID_n,
+    CASE WHEN {o.blank('n.Phone')} THEN NULL WHEN {o.e164('n.Phone')} IS NOT NULL THEN {o.e164('n.Phone')}
+         ELSE {o.trim('n.Phone')} END AS phone,
+    CASE WHEN {o.blank('n.Phone')} THEN NULL WHEN {o.e164('n.Phone')} IS NULL THEN 0 ELSE l.line_type END AS line_type,
+    CASE WHEN {o.blank('n.Email')} THEN NULL ELSE lower({o.trim('n.Email')}) END AS email
+  FROM newp n LEFT JOIN lt l ON l.e = {o.e164('n.Phone')}),
+contacts AS (
+  SELECT k.*, p.PatientID IS NOT NULL AS stored,
+    CASE WHEN p.PatientID IS NOT NULL THEN CASE WHEN {o.blank('p.Phone')} THEN NULL ELSE {o.trim('p.Phone')} END
+         ELSE v.phone END AS c_phone,
+    CASE WHEN p.PatientID IS NOT NULL THEN CASE WHEN {o.blank('p.Phone')} THEN NULL
+           ELSE coalesce(p.PhoneType, CASE WHEN {o.e164('p.Phone')} IS NULL THEN 0 ELSE ls.line_type END) END
+         ELSE v.line_type END AS c_line_type,
+    CASE WHEN p.PatientID IS NOT NULL THEN CASE WHEN {o.blank('p.Email')} THEN NULL ELSE lower({o.trim('p.Email')}) END
+         ELSE v.email END AS c_email,
+    CASE WHEN p.PatientID IS NOT NULL THEN coalesce(p.OptOut, 0) ELSE 0 END AS c_opt_out,
+    p.Death AS stored_death
+  FROM kept k LEFT JOIN patients p ON k.PatientID_n = p.PatientID LEFT JOIN newv v ON v.PatientID_n = k.PatientID_n
+  LEFT JOIN lt ls ON ls.e = {o.e164('p.Phone')}),
+decided AS (
+  SELECT c.*, pr.SurveyURL || '?id=' || c.SurveyRequestID AS link,
+    coalesce(c.Age_n < c.age_min, false) AS r3,
+    c.DateOfDeath_d IS NOT NULL OR c.stored_death IS NOT NULL AS r4,
+    c.c_opt_out = 1 AS r8,
+    coalesce(c.as_of > CAST(c.DateOfService_d AS TIMESTAMP) + INTERVAL 30 DAY, false) AS r10,
+    CASE WHEN c.c_phone IS NULL THEN 5 WHEN {o.e164('c.c_phone')} IS NULL OR coalesce(c.c_line_type, -1) = 2 THEN 7 END
+      AS phone_reason,
+    CASE WHEN NOT {o.email_ok('c.c_email')} THEN 6 END AS email_reason
+  FROM contacts c LEFT JOIN providers pr ON pr.ProviderID = c.ProviderID),
+suppressed AS (
+  SELECT SurveyRequestID AS VisitID, source_file, unnest(list_filter([
+    CASE WHEN r3 THEN 3 END, CASE WHEN r4 THEN 4 END, CASE WHEN r8 THEN 8 END, CASE WHEN r10 THEN 10 END,
+    CASE WHEN PlanID IN (1, 3, 4, 5) THEN phone_reason END, CASE WHEN PlanID IN (2, 3) THEN email_reason END],
+    lambda x: x IS NOT NULL)) AS ReasonID FROM decided),
+planned AS (
+  SELECT SurveyRequestID AS VisitID, PlanID, 2 AS TypeID, 1 AS ReasonID, 0 AS Sent, {o.e164('c_phone')} AS Address,
+         link AS SurveyLink
+  FROM decided WHERE PlanID IN (1, 3, 4, 5) AND NOT (r3 OR r4 OR r8 OR r10) AND phone_reason IS NULL
+  UNION ALL
+  SELECT SurveyRequestID, PlanID, 3, 1, 0, c_email, link
+  FROM decided WHERE PlanID IN (2, 3) AND NOT (r3 OR r4 OR r8 OR r10) AND email_reason IS NULL)"""
+
+
+# Reference SQL (DuckDB): kept rows, effective contacts, suppression reasons
+# and planned messages of the intake, as CTEs named kept, contacts, decided,
+# suppressed and planned.
+DECISIONS_CTE = _decision_cte()

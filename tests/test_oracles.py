@@ -20,8 +20,11 @@ CASES = {
     "contact_quality": (jobs.contact_quality, analytics.CONTACT_QUALITY_SQL),
     "daily_send_volume": (jobs.daily_send_volume, analytics.DAILY_SEND_VOLUME_SQL),
     "deceased": (jobs.deceased, eligibility.DECEASED_SQL),
+    "dedup_by_reason": (jobs.dedup_by_reason, ledger.DEDUP_BY_REASON_SQL),
+    "dedup_by_type": (jobs.dedup_by_type, ledger.DEDUP_BY_TYPE_SQL),
     "delete_rows": (jobs.delete_rows, ledger.DELETE_ROWS_SQL),
     "delivery_outcomes": (jobs.delivery_outcomes, events.DELIVERY_OUTCOMES_SQL),
+    "enrich_contacts": (jobs.enrich_contacts, entities.ENRICH_CONTACTS_SQL),
     "extension_gate": (jobs.extension_gate, notices.EXTENSION_GATE_SQL),
     "file_manifest": (jobs.file_manifest, notices.FILE_MANIFEST_SQL),
     "intake_conflicts": (jobs.intake_conflicts, entities.INTAKE_CONFLICTS_SQL),
@@ -37,6 +40,9 @@ CASES = {
     "normalize_provider_names": (jobs.normalize_provider_names, normalize.NORMALIZE_PROVIDER_NAMES_SQL),
     "opted_out": (jobs.opted_out, eligibility.OPTED_OUT_SQL),
     "outreach_funnel": (jobs.outreach_funnel, analytics.OUTREACH_FUNNEL_SQL),
+    "plan_both": (jobs.plan_both, ledger.PLAN_BOTH_SQL),
+    "plan_email": (jobs.plan_email, ledger.PLAN_EMAIL_SQL),
+    "plan_sms": (jobs.plan_sms, ledger.PLAN_SMS_SQL),
     "posting_lag_by_practice": (jobs.posting_lag_by_practice, eligibility.POSTING_LAG_BY_PRACTICE_SQL),
     "practice_gate": (jobs.practice_gate, validate.PRACTICE_GATE_SQL),
     "provider_scores": (jobs.provider_scores, analytics.PROVIDER_SCORES_SQL),
@@ -49,6 +55,7 @@ CASES = {
     "sent_after_opt_out": (jobs.sent_after_opt_out, events.SENT_AFTER_OPT_OUT_SQL),
     "stale_visit": (jobs.stale_visit, eligibility.STALE_VISIT_SQL),
     "suppression_by_location": (jobs.suppression_by_location, analytics.SUPPRESSION_BY_LOCATION_SQL),
+    "suppression_ledger": (jobs.suppression_ledger, eligibility.SUPPRESSION_LEDGER_SQL),
     "top_frequent_patients": (jobs.top_frequent_patients, analytics.TOP_FREQUENT_PATIENTS_SQL),
     "top_locations": (jobs.top_locations, analytics.TOP_LOCATIONS_SQL),
     "under_age": (jobs.under_age, eligibility.UNDER_AGE_SQL),
