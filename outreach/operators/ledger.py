@@ -113,19 +113,19 @@ def history_batch(tables) -> IntakeBatch:
     return IntakeBatch(tables, IntakeOptions(routes=("history",)))
 
 
-def stored_contact_blocks(patients: DataFrame, line_prefixes: DataFrame) -> DataFrame:
-    """Stored patients with their channel blocks: sms_reason 5/7, email_reason 6."""
-    p = with_line_type(patients, "Phone", "_class", line_prefixes)
+def with_contact_blocks(rows: DataFrame, line_prefixes: DataFrame) -> DataFrame:
+    """Add the channel blocks of the stored contacts on ``rows`` (columns
+    Phone, PhoneType, Email): sms_reason 5 blank or 7 impossible or landline,
+    email_reason 6 blank or malformed. Apply it after joining down to the
+    patients that matter, so the prefix lookup covers only their phones."""
+    p = with_line_type(rows, "Phone", "_class", line_prefixes)
     lt = F.when(clean("Phone").isNotNull(), F.coalesce("PhoneType", "_class"))
     p = p.withColumn("_lt", lt)
     sms_reason = F.when(clean("Phone").isNull(), F.lit(5)).when(
         phone_e164("Phone").isNull() | (F.coalesce(F.col("_lt"), F.lit(-1)) == 2), F.lit(7)
     )
     email_reason = F.when(~email_ok("Email"), F.lit(6))
-    return p.select(
-        "PatientID", "Death", "OptOut", "Phone", "Email",
-        sms_reason.alias("sms_reason"), email_reason.alias("email_reason"),
-    )
+    return p.withColumn("sms_reason", sms_reason).withColumn("email_reason", email_reason).drop("_class", "_lt")
 
 
 def resend_messages(tables) -> DataFrame:
@@ -138,9 +138,10 @@ def resend_messages(tables) -> DataFrame:
     )
     sent = tables.messages.where((F.col("Sent") == 1) & F.col("TypeID").isin(2, 3)).select("VisitID", "TypeID").distinct()
     visits = tables.visits.select("VisitID", "PatientID", "ProviderID")
-    patients = stored_contact_blocks(tables.patients, tables.line_prefixes)
+    patients = tables.patients.select("PatientID", "Death", "OptOut", "Phone", "PhoneType", "Email")
     urls = tables.providers.select("ProviderID", "SurveyURL")
     q = listed.join(sent, "VisitID").join(visits, "VisitID").join(patients, "PatientID").join(urls, "ProviderID", "left")
+    q = with_contact_blocks(q, tables.line_prefixes)
     sms = F.col("TypeID") == 2
     channel_reason = F.when(sms, F.col("sms_reason")).otherwise(F.col("email_reason"))
     blocks = F.array_compact(F.array(
@@ -182,10 +183,10 @@ def followup_schedule(tables, as_of: datetime, delay_days: int = 3) -> DataFrame
     due = last.where(F.col("last_sent") <= cutoff)
     due = due.join(tables.survey_answers.select("VisitID"), "VisitID", "left_anti")
     visits = tables.visits.select("VisitID", "PatientID")
-    patients = stored_contact_blocks(tables.patients, tables.line_prefixes).where(
-        F.col("Death").isNull() & (F.coalesce(F.col("OptOut"), F.lit(0)) != 1)
+    patients = tables.patients.where(F.col("Death").isNull() & (F.coalesce(F.col("OptOut"), F.lit(0)) != 1)).select(
+        "PatientID", "Phone", "PhoneType", "Email"
     )
-    due = due.join(visits, "VisitID").join(patients, "PatientID")
+    due = with_contact_blocks(due.join(visits, "VisitID").join(patients, "PatientID"), tables.line_prefixes)
     due = due.withColumn("next_type", F.when(F.col("last_type") == 2, F.lit(4)).otherwise(F.lit(5)))
     held = tables.messages.select("VisitID", F.col("TypeID").alias("next_type")).distinct()
     due = due.join(held, ["VisitID", "next_type"], "left_anti")
