@@ -17,6 +17,7 @@ from outreach.functions.dates import utc_wall_clock
 from outreach.functions.text import clean
 from outreach.plans.intake import (
     DECISIONS_CTE,
+    HISTORY_DECISIONS_CTE,
     MESSAGE_COLUMNS,
     PATIENT_COLUMNS,
     IntakeBatch,
@@ -26,6 +27,7 @@ from outreach.plans.intake import (
     with_dedup_key,
     with_line_type,
 )
+from outreach.functions import oracle as o
 from outreach.functions.sql import Expr, lit
 from outreach.plans.intake import REASON_SENTENCES
 from outreach.schemas import R_ARCHIVE
@@ -335,3 +337,35 @@ SELECT DISTINCT VisitID, TypeID,
   CASE WHEN EXISTS (SELECT 1 FROM messages m WHERE m.VisitID = p.VisitID AND m.TypeID = p.TypeID)
        THEN 'duplicate' ELSE 'new' END AS outcome
 FROM planned p"""
+
+FOLLOWUP_SCHEDULE_SQL = f"""WITH last AS (
+  SELECT VisitID, arg_max(TypeID, (DTGSent, TypeID)) AS last_type, max(DTGSent) AS last_sent
+  FROM messages WHERE Sent = 1 AND TypeID IN (2, 4) AND DTGSent IS NOT NULL GROUP BY VisitID),
+due AS (
+  SELECT l.VisitID, CASE WHEN l.last_type = 2 THEN 4 ELSE 5 END AS next_type, p.Phone, p.PhoneType, p.Email
+  FROM last l JOIN visits v ON v.VisitID = l.VisitID JOIN patients p ON p.PatientID = v.PatientID
+  WHERE l.last_sent <= TIMESTAMP '2024-06-28 00:00:00'
+    AND NOT EXISTS (SELECT 1 FROM survey_answers a WHERE a.VisitID = l.VisitID)
+    AND p.Death IS NULL AND coalesce(p.OptOut, 0) <> 1
+    AND NOT EXISTS (SELECT 1 FROM messages m WHERE m.VisitID = l.VisitID
+                    AND m.TypeID = CASE WHEN l.last_type = 2 THEN 4 ELSE 5 END)),
+lt AS (
+  SELECT a.e, coalesce(arg_max(lp.line_type, length(lp.prefix)), 1) AS line_type
+  FROM (SELECT DISTINCT {o.e164('Phone')} AS e FROM due) a LEFT JOIN line_prefixes lp ON starts_with(a.e, lp.prefix)
+  WHERE a.e IS NOT NULL GROUP BY a.e),
+b AS (
+  SELECT d.*, CASE WHEN next_type = 4 THEN
+      CASE WHEN {o.blank('d.Phone')} THEN 5
+           WHEN {o.e164('d.Phone')} IS NULL OR coalesce(d.PhoneType, lt.line_type) = 2 THEN 7 END
+    ELSE CASE WHEN NOT {o.email_ok('d.Email')} THEN 6 END END AS block
+  FROM due d LEFT JOIN lt ON lt.e = {o.e164('d.Phone')})
+SELECT VisitID, CASE WHEN block IS NULL THEN next_type ELSE 0 END AS TypeID, coalesce(block, 1) AS ReasonID,
+  0 AS Sent,
+  CASE WHEN block IS NULL THEN CASE WHEN next_type = 4 THEN {o.trim('Phone')} ELSE lower({o.trim('Email')}) END END
+    AS Address
+FROM b"""
+
+HISTORY_BACKFILL_SQL = f"""WITH {HISTORY_DECISIONS_CTE}
+SELECT SurveyRequestID AS VisitID, 0 AS TypeID, 10 AS ReasonID, 0 AS Sent, as_of AS Updated, as_of AS DTGSent
+FROM kept k WHERE DateOfService_d < go_live
+  AND NOT EXISTS (SELECT 1 FROM messages m WHERE m.VisitID = k.SurveyRequestID AND m.TypeID = 0 AND m.ReasonID = 10)"""

@@ -533,7 +533,7 @@ MESSAGE_COLUMNS = [
 
 
 
-def _decision_cte() -> str:
+def _decision_cte(route: str = "new") -> str:
     from outreach.functions import oracle as o
     from outreach.sources.intake import TYPED_INTAKE_CTE
 
@@ -546,7 +546,7 @@ gate AS (
   GROUP BY source_file),
 accepted AS (
   SELECT f.source_file FROM files f JOIN practice p ON f.bucket = p.bucket JOIN gate g ON g.source_file = f.source_file
-  WHERE f.route = 'new' AND NOT g.rejected
+  WHERE f.route = '{route}' AND NOT g.rejected
     AND coalesce(regexp_extract(regexp_extract(f.object_key, '[^/]*$'), '(\\.[^.]*)$', 1), '') = '.csv'),
 pkeys AS (
   SELECT {o.fold_name('ProviderLast')} || '|' || {o.fold_name('ProviderFirst')} AS k, min(ProviderID) AS ProviderID
@@ -632,3 +632,4 @@ planned AS (
 # and planned messages of the intake, as CTEs named kept, contacts, decided,
 # suppressed and planned.
 DECISIONS_CTE = _decision_cte()
+HISTORY_DECISIONS_CTE = _decision_cte("history")

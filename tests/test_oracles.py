@@ -27,6 +27,8 @@ CASES = {
     "enrich_contacts": (jobs.enrich_contacts, entities.ENRICH_CONTACTS_SQL),
     "extension_gate": (jobs.extension_gate, notices.EXTENSION_GATE_SQL),
     "file_manifest": (jobs.file_manifest, notices.FILE_MANIFEST_SQL),
+    "followup_schedule": (jobs.followup_schedule, ledger.FOLLOWUP_SCHEDULE_SQL),
+    "history_backfill": (jobs.history_backfill, ledger.HISTORY_BACKFILL_SQL),
     "intake_conflicts": (jobs.intake_conflicts, entities.INTAKE_CONFLICTS_SQL),
     "keys_exist": (jobs.keys_exist, entities.KEYS_EXIST_SQL),
     "load_responses": (jobs.load_responses, events.LOAD_RESPONSES_SQL),
