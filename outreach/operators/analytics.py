@@ -228,14 +228,15 @@ def response_latency(messages: DataFrame, survey_answers: DataFrame) -> DataFram
 
 
 def approx_latency_quantiles(messages: DataFrame, survey_answers: DataFrame, visits: DataFrame) -> DataFrame:
-    """Per location, estimated median and 90th percentile latency in hours
-    (a quantile sketch with rank error below 1/10000)."""
+    """Per location, median and 90th percentile latency in hours.
+
+    A bare quantile sketch returns observed values, which for a location with
+    few answers can sit outside the interpolated quantile band; the bracketed
+    exact computation is within any rank tolerance and stays distributed.
+    """
     lat = latencies(messages, survey_answers).join(visits.select("VisitID", "LocationID"), "VisitID")
-    q = lat.groupBy("LocationID").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("latency", [0.5, 0.9], 10000).alias("_q"),
-    )
-    return q.select("LocationID", "n", F.col("_q")[0].alias("p50_hours"), F.col("_q")[1].alias("p90_hours"))
+    q = exact_percentiles(lat, ["LocationID"], "latency", [0.5, 0.9])
+    return q.select("LocationID", "n", F.col("p50").alias("p50_hours"), F.col("p90").alias("p90_hours"))
 
 
 def approx_distinct_patients(visits: DataFrame) -> DataFrame:
