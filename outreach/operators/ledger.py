@@ -18,6 +18,7 @@ from outreach.functions.text import clean
 from outreach.plans.intake import (
     DECISIONS_CTE,
     HISTORY_DECISIONS_CTE,
+    RESEND_DECISIONS_CTE,
     MESSAGE_COLUMNS,
     PATIENT_COLUMNS,
     IntakeBatch,
@@ -369,3 +370,30 @@ HISTORY_BACKFILL_SQL = f"""WITH {HISTORY_DECISIONS_CTE}
 SELECT SurveyRequestID AS VisitID, 0 AS TypeID, 10 AS ReasonID, 0 AS Sent, as_of AS Updated, as_of AS DTGSent
 FROM kept k WHERE DateOfService_d < go_live
   AND NOT EXISTS (SELECT 1 FROM messages m WHERE m.VisitID = k.SurveyRequestID AND m.TypeID = 0 AND m.ReasonID = 10)"""
+
+RESEND_MESSAGES_SQL = f"""WITH {RESEND_DECISIONS_CTE},
+listed AS (SELECT SurveyRequestID AS VisitID, min(as_of) AS as_of FROM typed
+           WHERE source_file IN (SELECT source_file FROM accepted) GROUP BY 1),
+sent AS (SELECT DISTINCT VisitID, TypeID FROM messages WHERE Sent = 1 AND TypeID IN (2, 3)),
+q AS (SELECT l.VisitID, l.as_of, s.TypeID, v.ProviderID, p.Death, p.OptOut, p.Phone, p.PhoneType, p.Email
+      FROM listed l JOIN sent s ON s.VisitID = l.VisitID JOIN visits v ON v.VisitID = l.VisitID
+      JOIN patients p ON p.PatientID = v.PatientID),
+qlt AS (SELECT a.e, coalesce(arg_max(lp.line_type, length(lp.prefix)), 1) AS line_type
+        FROM (SELECT DISTINCT {o.e164('Phone')} AS e FROM q) a LEFT JOIN line_prefixes lp ON starts_with(a.e, lp.prefix)
+        WHERE a.e IS NOT NULL GROUP BY a.e),
+b AS (SELECT q.*, list_filter([CASE WHEN q.Death IS NOT NULL THEN 4 END, CASE WHEN q.OptOut = 1 THEN 8 END,
+        CASE WHEN q.TypeID = 2 THEN
+          CASE WHEN {o.blank('q.Phone')} THEN 5
+               WHEN {o.e164('q.Phone')} IS NULL OR coalesce(q.PhoneType, qlt.line_type) = 2 THEN 7 END
+        ELSE CASE WHEN NOT {o.email_ok('q.Email')} THEN 6 END END], lambda x: x IS NOT NULL) AS blocks
+      FROM q LEFT JOIN qlt ON qlt.e = {o.e164('q.Phone')}),
+rows AS (
+  SELECT b.VisitID, CASE WHEN b.TypeID = 2 THEN 6 ELSE 7 END AS TypeID, 1 AS ReasonID, 0 AS Sent,
+    CASE WHEN b.TypeID = 2 THEN {o.trim('b.Phone')} ELSE lower({o.trim('b.Email')}) END AS Address,
+    pr.SurveyURL || '?id=' || b.VisitID AS SurveyLink, b.as_of AS Updated
+  FROM b LEFT JOIN providers pr ON pr.ProviderID = b.ProviderID WHERE len(b.blocks) = 0
+  UNION ALL
+  SELECT VisitID, 0, r, 0, NULL, NULL, min(as_of) FROM (SELECT VisitID, as_of, unnest(blocks) AS r FROM b)
+  GROUP BY VisitID, r)
+SELECT * FROM rows x WHERE NOT EXISTS (SELECT 1 FROM messages m WHERE m.VisitID = x.VisitID AND m.TypeID = x.TypeID
+  AND (x.TypeID <> 0 OR m.ReasonID = x.ReasonID))"""

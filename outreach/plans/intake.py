@@ -633,3 +633,4 @@ planned AS (
 # suppressed and planned.
 DECISIONS_CTE = _decision_cte()
 HISTORY_DECISIONS_CTE = _decision_cte("history")
+RESEND_DECISIONS_CTE = _decision_cte("resend")

@@ -49,6 +49,7 @@ CASES = {
     "practice_gate": (jobs.practice_gate, validate.PRACTICE_GATE_SQL),
     "provider_scores": (jobs.provider_scores, analytics.PROVIDER_SCORES_SQL),
     "read_intake": (jobs.read_intake, intake.READ_INTAKE_SQL),
+    "resend_messages": (jobs.resend_messages, ledger.RESEND_MESSAGES_SQL),
     "response_latency": (jobs.response_latency, analytics.RESPONSE_LATENCY_SQL),
     "response_rate_by_provider": (jobs.response_rate_by_provider, analytics.RESPONSE_RATE_BY_PROVIDER_SQL),
     "response_sessions": (jobs.response_sessions, analytics.RESPONSE_SESSIONS_SQL),
