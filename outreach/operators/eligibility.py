@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outreach.functions import oracle as o
 from outreach.functions.contacts import clean_email, email_ok, phone_e164, phone_status
 from outreach.functions.dates import utc_midnight
 from outreach.functions.text import clean
@@ -168,3 +169,43 @@ GROUP BY practice_code"""
 
 SUPPRESSION_LEDGER_SQL = f"""WITH {DECISIONS_CTE}
 SELECT VisitID, ReasonID, source_file FROM suppressed"""
+
+# Reference SQL (DuckDB): effective contacts of every typed row (stored
+# patient, else the loaded new patient, else the row's own values), as the
+# CTE typed_contacts.
+TYPED_CONTACTS_CTE = f"""{DECISIONS_CTE},
+row_phones AS (SELECT {o.e164('Phone')} AS e FROM typed UNION SELECT {o.e164('Phone')} FROM patients),
+row_lt AS (SELECT a.e, coalesce(arg_max(lp.line_type, length(lp.prefix)), 1) AS line_type
+           FROM row_phones a LEFT JOIN line_prefixes lp ON starts_with(a.e, lp.prefix) WHERE a.e IS NOT NULL
+           GROUP BY a.e),
+typed_contacts AS (
+  SELECT t.*,
+    CASE WHEN p.PatientID IS NOT NULL THEN CASE WHEN {o.blank('p.Phone')} THEN NULL ELSE {o.trim('p.Phone')} END
+         WHEN v.PatientID_n IS NOT NULL THEN v.phone
+         WHEN {o.blank('t.Phone')} THEN NULL
+         ELSE coalesce({o.e164('t.Phone')}, {o.trim('t.Phone')}) END AS c_phone,
+    CASE WHEN p.PatientID IS NOT NULL THEN CASE WHEN {o.blank('p.Phone')} THEN NULL
+           ELSE coalesce(p.PhoneType, CASE WHEN {o.e164('p.Phone')} IS NULL THEN 0 ELSE ls.line_type END) END
+         WHEN v.PatientID_n IS NOT NULL THEN v.line_type
+         WHEN {o.blank('t.Phone')} THEN NULL
+         WHEN {o.e164('t.Phone')} IS NULL THEN 0 ELSE lr.line_type END AS c_line_type,
+    CASE WHEN p.PatientID IS NOT NULL THEN CASE WHEN {o.blank('p.Email')} THEN NULL ELSE lower({o.trim('p.Email')}) END
+         WHEN v.PatientID_n IS NOT NULL THEN v.email
+         WHEN {o.blank('t.Email')} THEN NULL ELSE lower({o.trim('t.Email')}) END AS c_email
+  FROM typed t LEFT JOIN patients p ON p.PatientID = t.PatientID_n LEFT JOIN newv v ON v.PatientID_n = t.PatientID_n
+  LEFT JOIN row_lt ls ON ls.e = {o.e164('p.Phone')} LEFT JOIN row_lt lr ON lr.e = {o.e164('t.Phone')})"""
+
+CONTACT_SUPPRESSION_SQL = f"""WITH {TYPED_CONTACTS_CTE}
+SELECT source_file, SurveyRequestID,
+  CASE WHEN c_phone IS NULL THEN 5 WHEN {o.e164('c_phone')} IS NULL OR coalesce(c_line_type, -1) = 2 THEN 7 END
+    AS phone_reason,
+  CASE WHEN NOT {o.email_ok('c_email')} THEN 6 END AS email_reason
+FROM typed_contacts"""
+
+LANDLINE_SQL = f"""WITH {TYPED_CONTACTS_CTE}
+SELECT source_file, SurveyRequestID, c_phone AS phone, c_line_type AS line_type
+FROM typed_contacts WHERE PlanID IN (1, 3, 4, 5) AND c_line_type = 2"""
+
+SURVEY_LINKS_SQL = f"""WITH {DECISIONS_CTE}
+SELECT t.source_file, t.SurveyRequestID, s.ProviderID, pr.SurveyURL || '?id=' || t.SurveyRequestID AS SurveyLink
+FROM typed t JOIN sp_ids s ON s.name = t.ServicingProvider JOIN providers pr ON pr.ProviderID = s.ProviderID"""

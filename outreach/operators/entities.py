@@ -153,3 +153,16 @@ FROM r GROUP BY id HAVING count(DISTINCT ({', '.join(INTAKE_COLUMNS)})) > 1"""
 ENRICH_CONTACTS_SQL = f"""WITH {DECISIONS_CTE}
 SELECT SurveyRequestID, PatientID_n AS PatientID, stored, c_phone AS phone, c_line_type AS line_type,
   c_email AS email, c_opt_out AS opt_out FROM contacts"""
+
+# Reference SQL (DuckDB): a patient row per unstored patient id, from its
+# first kept row.
+NEW_PATIENTS_SQL = f"""WITH {DECISIONS_CTE},
+first_rows AS (
+  SELECT * EXCLUDE (r) FROM (
+    SELECT k.*, row_number() OVER (PARTITION BY PatientID_n ORDER BY as_of, source_file, SurveyRequestID) AS r
+    FROM kept k WHERE PatientID_n IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM patients p WHERE p.PatientID = k.PatientID_n)) WHERE r = 1)
+SELECT f.PatientID_n AS PatientID, CAST(f.as_of AS TIMESTAMP) AS Imported, CAST(NULL AS TIMESTAMP) AS Updated,
+  n.last AS PatientLast, n.first AS PatientFirst, n.middle AS PatientMiddle, f.Age_n AS Age, f.DateOfDeath_d AS Death,
+  v.phone AS Phone, v.line_type AS PhoneType, v.email AS Email, 0 AS OptOut
+FROM first_rows f LEFT JOIN pn_parts n ON n.name = f.PatientName LEFT JOIN newv v ON v.PatientID_n = f.PatientID_n"""

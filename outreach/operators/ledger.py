@@ -397,3 +397,19 @@ rows AS (
   GROUP BY VisitID, r)
 SELECT * FROM rows x WHERE NOT EXISTS (SELECT 1 FROM messages m WHERE m.VisitID = x.VisitID AND m.TypeID = x.TypeID
   AND (x.TypeID <> 0 OR m.ReasonID = x.ReasonID))"""
+
+SKIP_COUNTERS_SQL = f"""WITH {DECISIONS_CTE},
+led AS (
+  SELECT s.source_file, 0 AS TypeID, s.ReasonID FROM suppressed s
+  WHERE NOT EXISTS (SELECT 1 FROM messages m WHERE m.VisitID = s.VisitID AND m.TypeID = 0 AND m.ReasonID = s.ReasonID)
+  UNION ALL
+  SELECT k.source_file, p.TypeID, p.ReasonID FROM planned p JOIN kept k ON k.SurveyRequestID = p.VisitID
+  WHERE NOT EXISTS (SELECT 1 FROM messages m WHERE m.VisitID = p.VisitID AND m.TypeID = p.TypeID))
+SELECT a.source_file,
+  count(l.TypeID) FILTER (WHERE l.TypeID BETWEEN 2 AND 7) AS messages,
+  count(l.TypeID) FILTER (WHERE l.ReasonID = 3) AS skipped_age,
+  count(l.TypeID) FILTER (WHERE l.ReasonID = 4) AS skipped_death,
+  count(l.TypeID) FILTER (WHERE l.ReasonID = 8) AS skipped_optout,
+  count(l.TypeID) FILTER (WHERE l.ReasonID IN (5, 6, 7)) AS skipped_contact,
+  count(l.TypeID) FILTER (WHERE l.ReasonID = 10) AS skipped_stale
+FROM accepted a LEFT JOIN led l ON l.source_file = a.source_file GROUP BY a.source_file"""

@@ -243,3 +243,55 @@ UNION ALL SELECT 'locations', 'pk', 'LocationID', CAST(LocationID AS VARCHAR) FR
     f"WHERE x.{cc} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} y WHERE y.{pc} = x.{cc})\n"
     for child, cc, parent, pc in FOREIGN_KEYS
 )
+
+
+def _resolve_sql(names: str) -> str:
+    """CTEs resolving the ``name`` column of ``names`` to ``resolved``
+    (name, ProviderID, candidates)."""
+    key = f"{o.fold_name('s.last')} || '|' || {o.fold_name('s.first')}"
+    return f"""{o.person_name_cte('sp', names)}, {_PROVIDER_KEYS},
+kk AS (SELECT match_key, min(ProviderID) AS ProviderID, count(*) AS n FROM keys GROUP BY match_key),
+resolved AS (
+  SELECT s.name, kk.ProviderID, CAST(coalesce(kk.n, 0) AS INT) AS candidates FROM sp_parts s LEFT JOIN kk
+  ON kk.match_key = CASE WHEN length({o.fold_name('s.last')}) > 0 AND length({o.fold_name('s.first')}) > 0
+                         THEN {key} END)"""
+
+
+RESOLVE_PROVIDERS_SQL = f"""WITH names AS (
+  SELECT DISTINCT ServicingProvider AS name FROM intake_rows WHERE ServicingProvider IS NOT NULL),
+{_resolve_sql('names')}
+SELECT name AS ServicingProvider, ProviderID, candidates FROM resolved"""
+
+
+def _required_fields_sql() -> str:
+    def t(field: str) -> str:
+        return o.trim(f"g.{field}")
+
+    def blank(field: str) -> str:
+        return f"(g.{field} IS NULL OR {t(field)} = '')"
+
+    pid_blank = f"({blank('PatientID')} OR regexp_full_match({t('PatientID')}, '0+'))"
+    age_n = f"(CASE WHEN regexp_full_match({t('Age')}, '-?[0-9]+') THEN TRY_CAST({t('Age')} AS INT) END)"
+    rules = [f"CASE WHEN {pid_blank if f == 'PatientID' else blank(f)} THEN 'blank_{f}' END" for f in REQUIRED_FIELDS]
+    rules += [
+        f"CASE WHEN NOT {pid_blank} AND NOT regexp_full_match({t('PatientID')}, '[0-9]+') THEN 'bad_PatientID' END",
+        f"CASE WHEN NOT {blank('PatientName')} AND NOT coalesce(n.valid, false) THEN 'bad_PatientName' END",
+        f"CASE WHEN coalesce({age_n} < 0 OR {age_n} > 127, true) THEN 'bad_Age' END",
+    ]
+    rules += [f"CASE WHEN NOT {blank(f)} AND {o.intake_date('g.' + f)} IS NULL THEN 'bad_{f}' END"
+              for f in ("DateOfService", "PostDate", "DateOfDeath")]
+    rules.append(f"CASE WHEN NOT {blank('ServicingProvider')} AND r.ProviderID IS NULL THEN 'unknown_provider' END")
+    return f"""WITH g AS (SELECT *, count(*) AS copies FROM intake_rows GROUP BY ALL),
+names AS (SELECT DISTINCT ServicingProvider AS name FROM intake_rows WHERE ServicingProvider IS NOT NULL),
+{_resolve_sql('names')},
+pn_src AS (SELECT DISTINCT PatientName AS name FROM intake_rows WHERE PatientName IS NOT NULL),
+{o.person_name_cte('pn', 'pn_src')},
+checked AS (
+  SELECT g.source_file, g.SurveyRequestID, g.PatientID, g.copies,
+    list_sort(list_filter([{', '.join(rules)}], lambda x: x IS NOT NULL)) AS reasons
+  FROM g LEFT JOIN resolved r ON r.name = g.ServicingProvider LEFT JOIN pn_parts n ON n.name = g.PatientName)
+SELECT * FROM checked WHERE len(reasons) > 0"""
+
+
+# Reference SQL (DuckDB): the quarantine list of raw intake rows.
+REQUIRED_FIELDS_SQL = _required_fields_sql()

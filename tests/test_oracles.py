@@ -18,6 +18,7 @@ CASES = {
     "client_report": (jobs.client_report, reports.CLIENT_REPORT_SQL),
     "constraint_audit": (jobs.constraint_audit, validate.CONSTRAINT_AUDIT_SQL),
     "contact_quality": (jobs.contact_quality, analytics.CONTACT_QUALITY_SQL),
+    "contact_suppression": (jobs.contact_suppression, eligibility.CONTACT_SUPPRESSION_SQL),
     "daily_send_volume": (jobs.daily_send_volume, analytics.DAILY_SEND_VOLUME_SQL),
     "deceased": (jobs.deceased, eligibility.DECEASED_SQL),
     "dedup_by_reason": (jobs.dedup_by_reason, ledger.DEDUP_BY_REASON_SQL),
@@ -31,9 +32,11 @@ CASES = {
     "history_backfill": (jobs.history_backfill, ledger.HISTORY_BACKFILL_SQL),
     "intake_conflicts": (jobs.intake_conflicts, entities.INTAKE_CONFLICTS_SQL),
     "keys_exist": (jobs.keys_exist, entities.KEYS_EXIST_SQL),
+    "landline": (jobs.landline, eligibility.LANDLINE_SQL),
     "load_responses": (jobs.load_responses, events.LOAD_RESPONSES_SQL),
     "lookup_by_key": (jobs.lookup_by_key, entities.LOOKUP_BY_KEY_SQL),
     "message_state_as_of": (jobs.message_state_as_of, events.MESSAGE_STATE_AS_OF_SQL),
+    "new_patients": (jobs.new_patients, entities.NEW_PATIENTS_SQL),
     "normalize_answers": (jobs.normalize_answers, normalize.NORMALIZE_ANSWERS_SQL),
     "normalize_dates": (jobs.normalize_dates, normalize.NORMALIZE_DATES_SQL),
     "normalize_locations": (jobs.normalize_locations, normalize.NORMALIZE_LOCATIONS_SQL),
@@ -49,16 +52,20 @@ CASES = {
     "practice_gate": (jobs.practice_gate, validate.PRACTICE_GATE_SQL),
     "provider_scores": (jobs.provider_scores, analytics.PROVIDER_SCORES_SQL),
     "read_intake": (jobs.read_intake, intake.READ_INTAKE_SQL),
+    "required_fields": (jobs.required_fields, validate.REQUIRED_FIELDS_SQL),
     "resend_messages": (jobs.resend_messages, ledger.RESEND_MESSAGES_SQL),
+    "resolve_providers": (jobs.resolve_providers, validate.RESOLVE_PROVIDERS_SQL),
     "response_latency": (jobs.response_latency, analytics.RESPONSE_LATENCY_SQL),
     "response_rate_by_provider": (jobs.response_rate_by_provider, analytics.RESPONSE_RATE_BY_PROVIDER_SQL),
     "response_sessions": (jobs.response_sessions, analytics.RESPONSE_SESSIONS_SQL),
     "route_files": (jobs.route_files, notices.ROUTE_FILES_SQL),
     "score_rollup": (jobs.score_rollup, analytics.SCORE_ROLLUP_SQL),
     "sent_after_opt_out": (jobs.sent_after_opt_out, events.SENT_AFTER_OPT_OUT_SQL),
+    "skip_counters": (jobs.skip_counters, ledger.SKIP_COUNTERS_SQL),
     "stale_visit": (jobs.stale_visit, eligibility.STALE_VISIT_SQL),
     "suppression_by_location": (jobs.suppression_by_location, analytics.SUPPRESSION_BY_LOCATION_SQL),
     "suppression_ledger": (jobs.suppression_ledger, eligibility.SUPPRESSION_LEDGER_SQL),
+    "survey_links": (jobs.survey_links, eligibility.SURVEY_LINKS_SQL),
     "top_frequent_patients": (jobs.top_frequent_patients, analytics.TOP_FREQUENT_PATIENTS_SQL),
     "top_locations": (jobs.top_locations, analytics.TOP_LOCATIONS_SQL),
     "under_age": (jobs.under_age, eligibility.UNDER_AGE_SQL),
