@@ -166,3 +166,70 @@ SELECT f.PatientID_n AS PatientID, CAST(f.as_of AS TIMESTAMP) AS Imported, CAST(
   n.last AS PatientLast, n.first AS PatientFirst, n.middle AS PatientMiddle, f.Age_n AS Age, f.DateOfDeath_d AS Death,
   v.phone AS Phone, v.line_type AS PhoneType, v.email AS Email, 0 AS OptOut
 FROM first_rows f LEFT JOIN pn_parts n ON n.name = f.PatientName LEFT JOIN newv v ON v.PatientID_n = f.PatientID_n"""
+
+# Reference SQL (DuckDB): the locations the kept rows introduce (ids of new
+# bare-name locations left out), with the file that first named each, as the
+# CTEs numbered_new and bare_new.
+NEW_LOCATIONS_CTE = f"""loc_t AS (SELECT LocationName, {o.trim('LocationName')} AS x FROM (SELECT DISTINCT LocationName FROM kept)),
+loc_q AS (
+  SELECT LocationName,
+    CASE WHEN regexp_matches(x, '^\\([0-9]+\\)') THEN TRY_CAST(regexp_extract(x, '^\\(([0-9]+)\\)', 1) AS BIGINT) END
+      AS location_id,
+    regexp_replace({o.trim("CASE WHEN regexp_matches(x, '^\\([0-9]+\\)') THEN regexp_extract(x, '(?s)^\\([0-9]+\\)(.*)$', 1) ELSE x END")},
+                   '\\s+', ' ', 'g') AS nm FROM loc_t),
+labels AS (
+  SELECT k.source_file, k.as_of, q.location_id, CASE WHEN length(q.nm) > 0 THEN q.nm END AS location_name
+  FROM kept k JOIN loc_q q ON q.LocationName = k.LocationName),
+numbered_new AS (
+  SELECT location_id, arg_min(location_name, (as_of, location_name IS NULL, coalesce(location_name, ''))) AS name,
+    arg_min(source_file, (as_of, source_file)) AS source_file
+  FROM labels l WHERE location_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM locations s WHERE s.LocationID = l.location_id)
+  GROUP BY location_id),
+known_folds AS (
+  SELECT {o.fold('LocationName')} AS f FROM locations UNION SELECT {o.fold('name')} FROM numbered_new),
+bare_new AS (
+  SELECT {o.fold('location_name')} AS f,
+    arg_min(location_name, (as_of, location_name)) AS name, arg_min(source_file, (as_of, source_file)) AS source_file
+  FROM labels l WHERE location_id IS NULL AND location_name IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM known_folds k WHERE k.f = {o.fold('l.location_name')})
+  GROUP BY 1)"""
+
+LOAD_COUNTS_SQL = f"""WITH {DECISIONS_CTE}, {NEW_LOCATIONS_CTE},
+first_rows AS (
+  SELECT PatientID_n, arg_min(source_file, (as_of, source_file, SurveyRequestID)) AS source_file
+  FROM kept k WHERE PatientID_n IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM patients p WHERE p.PatientID = k.PatientID_n) GROUP BY PatientID_n),
+loads AS (
+  SELECT source_file, 'patients' AS entity FROM first_rows
+  UNION ALL SELECT source_file, 'locations' FROM numbered_new
+  UNION ALL SELECT source_file, 'locations' FROM bare_new
+  UNION ALL SELECT source_file, 'visits' FROM kept k
+    WHERE NOT EXISTS (SELECT 1 FROM visits v WHERE v.VisitID = k.SurveyRequestID))
+SELECT source_file, entity, count(*) AS loaded FROM loads GROUP BY source_file, entity"""
+
+# Reference SQL (DuckDB) for new locations and visits. The ids of created
+# bare-name locations are any gapless run after NEW_LOCATION_ID_BASE_SQL, so
+# here they are null: in new locations, and in the visits that use them.
+NEW_LOCATIONS_SQL = f"""WITH {DECISIONS_CTE}, {NEW_LOCATIONS_CTE}
+SELECT CAST(location_id AS VARCHAR) AS location_key, true AS numbered, name AS LocationName, location_id AS LocationID
+FROM numbered_new
+UNION ALL
+SELECT f, false, name, CAST(NULL AS BIGINT) FROM bare_new"""
+
+NEW_LOCATION_ID_BASE_SQL = f"""WITH {DECISIONS_CTE}, {NEW_LOCATIONS_CTE}
+SELECT greatest(coalesce((SELECT max(LocationID) FROM locations), 0),
+                coalesce((SELECT max(location_id) FROM labels), 0)) AS base"""
+
+NEW_VISITS_SQL = f"""WITH {DECISIONS_CTE}, {NEW_LOCATIONS_CTE},
+stored_folds AS (SELECT {o.fold('LocationName')} AS f, min(LocationID) AS id FROM locations GROUP BY 1),
+numbered_folds AS (SELECT {o.fold('name')} AS f, min(location_id) AS id FROM numbered_new GROUP BY 1),
+kl AS (SELECT k.*, q.location_id, {o.fold("CASE WHEN length(q.nm) > 0 THEN q.nm END")} AS f
+       FROM kept k JOIN loc_q q ON q.LocationName = k.LocationName)
+SELECT k.SurveyRequestID AS VisitID, CAST(k.as_of AS TIMESTAMP) AS Updated, k.PatientID_n AS PatientID, k.ProviderID,
+  coalesce(k.location_id, sf.id, nf.id) AS LocationID, k.DateOfService_d AS DateOfService, k.PostDate_d AS DatePosted,
+  CASE WHEN {o.blank('k.VisitNumber')} THEN NULL ELSE {o.trim('k.VisitNumber')} END AS VisitNumber,
+  CASE WHEN {o.blank('k.UUID')} THEN NULL ELSE {o.trim('k.UUID')} END AS UUID,
+  CAST(NULL AS TIMESTAMP) AS Responded, CAST(NULL AS DATE) AS Reported, CAST(NULL AS VARCHAR) AS Comments
+FROM kl k LEFT JOIN stored_folds sf ON sf.f = k.f LEFT JOIN numbered_folds nf ON nf.f = k.f
+WHERE NOT EXISTS (SELECT 1 FROM visits v WHERE v.VisitID = k.SurveyRequestID)"""

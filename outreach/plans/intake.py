@@ -421,18 +421,21 @@ class IntakeBatch:
         bare names by folded name. Bare-name ids follow the stored maximum."""
         stored = self.t.locations.select("LocationID", "LocationName")
         labels = self.labels
+        # The name is that of the earliest label; the loading file is the
+        # earliest file naming the location.
         first_key = F.struct("as_of", F.col("location_name").isNull(), "location_name", "source_file")
+        first_file = F.struct("as_of", "source_file")
         numbered = labels.where(F.col("location_id").isNotNull())
         new_numbered = (
             numbered.join(stored.select(F.col("LocationID").alias("location_id")), "location_id", "left_anti")
             .groupBy("location_id")
-            .agg(F.min(first_key).alias("f"))
+            .agg(F.min(first_key).alias("f"), F.min(first_file).alias("src"))
             .select(
                 F.col("location_id").cast("string").alias("location_key"),
                 F.lit(True).alias("numbered"),
                 F.col("f.location_name").alias("LocationName"),
                 F.col("location_id").alias("LocationID"),
-                F.col("f.source_file").alias("source_file"),
+                F.col("src.source_file").alias("source_file"),
                 F.col("f.as_of").alias("as_of"),
                 fold_case_space("f.location_name").alias("fold"),
             )
@@ -444,7 +447,7 @@ class IntakeBatch:
         new_bare = (
             bare.join(known_folds, "fold", "left_anti")
             .groupBy("fold")
-            .agg(F.min(first_key).alias("f"))
+            .agg(F.min(first_key).alias("f"), F.min(first_file).alias("src"))
         )
         base = max(
             max_or_zero(stored, "LocationID"),
@@ -456,7 +459,7 @@ class IntakeBatch:
             F.lit(False).alias("numbered"),
             F.col("f.location_name").alias("LocationName"),
             "LocationID",
-            F.col("f.source_file").alias("source_file"),
+            F.col("src.source_file").alias("source_file"),
             F.col("f.as_of").alias("as_of"),
             "fold",
         )

@@ -33,6 +33,7 @@ CASES = {
     "intake_conflicts": (jobs.intake_conflicts, entities.INTAKE_CONFLICTS_SQL),
     "keys_exist": (jobs.keys_exist, entities.KEYS_EXIST_SQL),
     "landline": (jobs.landline, eligibility.LANDLINE_SQL),
+    "load_counts": (jobs.load_counts, entities.LOAD_COUNTS_SQL),
     "load_responses": (jobs.load_responses, events.LOAD_RESPONSES_SQL),
     "lookup_by_key": (jobs.lookup_by_key, entities.LOOKUP_BY_KEY_SQL),
     "message_state_as_of": (jobs.message_state_as_of, events.MESSAGE_STATE_AS_OF_SQL),
@@ -94,3 +95,21 @@ def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
     ok, msg = same_rows(job(spark, odd_dir).collect(), duck(odd_dir).execute(sql).fetchall())
     assert ok, msg
+
+
+def test_new_locations_match_reference_sql_and_number_created_ones_after_the_base(spark, small_dir, con):
+    locations = jobs.new_locations(spark, small_dir).collect()
+    rows = [(r.location_key, r.numbered, r.LocationName, r.LocationID if r.numbered else None) for r in locations]
+    ok, msg = same_rows(rows, con.execute(entities.NEW_LOCATIONS_SQL).fetchall())
+    assert ok, msg
+    base = con.execute(entities.NEW_LOCATION_ID_BASE_SQL).fetchone()[0]
+    created = sorted(r.LocationID for r in locations if not r.numbered)
+    assert created == list(range(base + 1, base + 1 + len(created)))
+
+
+def test_new_visits_match_reference_sql_apart_from_created_location_ids(spark, small_dir, con):
+    created = {r.LocationID for r in jobs.new_locations(spark, small_dir).collect() if not r.numbered}
+    visits = jobs.new_visits(spark, small_dir).collect()
+    rows = [tuple(None if k == "LocationID" and v in created else v for k, v in r.asDict().items()) for r in visits]
+    ok, msg = same_rows(rows, con.execute(entities.NEW_VISITS_SQL).fetchall())
+    assert ok, msg
