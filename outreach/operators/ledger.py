@@ -413,3 +413,13 @@ SELECT a.source_file,
   count(l.TypeID) FILTER (WHERE l.ReasonID IN (5, 6, 7)) AS skipped_contact,
   count(l.TypeID) FILTER (WHERE l.ReasonID = 10) AS skipped_stale
 FROM accepted a LEFT JOIN led l ON l.source_file = a.source_file GROUP BY a.source_file"""
+
+ERROR_EXPORT_SQL = f"""WITH {DECISIONS_CTE},
+cand AS (
+  SELECT s.source_file, s.VisitID, 0 AS TypeID, s.ReasonID, 0 AS Sent, CAST(NULL AS VARCHAR) AS Address,
+    CAST(NULL AS VARCHAR) AS SurveyLink FROM suppressed s
+  UNION ALL
+  SELECT k.source_file, p.VisitID, p.TypeID, p.ReasonID, p.Sent, p.Address, p.SurveyLink
+  FROM planned p JOIN kept k ON k.SurveyRequestID = p.VisitID)
+SELECT * FROM cand c WHERE EXISTS (SELECT 1 FROM messages m WHERE m.VisitID = c.VisitID AND m.TypeID = c.TypeID
+  AND (c.TypeID <> 0 OR m.ReasonID = c.ReasonID))"""

@@ -295,3 +295,19 @@ SELECT * FROM checked WHERE len(reasons) > 0"""
 
 # Reference SQL (DuckDB): the quarantine list of raw intake rows.
 REQUIRED_FIELDS_SQL = _required_fields_sql()
+
+FILE_DISPOSITION_SQL = f"""WITH {o.ROUTED_FILES_CTE},
+gate AS ({PRACTICE_GATE_SQL}),
+bad AS (SELECT source_file, sum(copies) AS n FROM ({REQUIRED_FIELDS_SQL}) GROUP BY source_file),
+counted AS (SELECT source_file, count(*) AS n FROM intake_rows GROUP BY source_file),
+caused AS (
+  SELECT f.bucket, f.object_key, f.source_file,
+    CASE WHEN f.route = 'error' THEN 'unknown_prefix'
+         WHEN coalesce(regexp_extract(regexp_extract(f.object_key, '[^/]*$'), '(\\.[^.]*)$', 1), '') <> '.csv'
+           THEN 'bad_extension'
+         WHEN NOT EXISTS (SELECT 1 FROM practices p WHERE p.bucket = f.bucket) THEN 'unknown_practice'
+         WHEN coalesce(g.rejected, false) THEN 'practice' END AS cause
+  FROM files f LEFT JOIN gate g ON g.source_file = f.source_file)
+SELECT c.bucket, c.object_key, CASE WHEN c.cause IS NULL THEN 'processed' ELSE 'error' END AS destination, c.cause,
+  coalesce(r.n, 0) AS rows, CASE WHEN c.cause IS NULL THEN coalesce(b.n, 0) ELSE 0 END AS quarantined
+FROM caused c LEFT JOIN counted r ON r.source_file = c.source_file LEFT JOIN bad b ON b.source_file = c.source_file"""

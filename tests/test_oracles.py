@@ -26,7 +26,9 @@ CASES = {
     "delete_rows": (jobs.delete_rows, ledger.DELETE_ROWS_SQL),
     "delivery_outcomes": (jobs.delivery_outcomes, events.DELIVERY_OUTCOMES_SQL),
     "enrich_contacts": (jobs.enrich_contacts, entities.ENRICH_CONTACTS_SQL),
+    "error_export": (jobs.error_export, ledger.ERROR_EXPORT_SQL),
     "extension_gate": (jobs.extension_gate, notices.EXTENSION_GATE_SQL),
+    "file_disposition": (jobs.file_disposition, validate.FILE_DISPOSITION_SQL),
     "file_manifest": (jobs.file_manifest, notices.FILE_MANIFEST_SQL),
     "followup_schedule": (jobs.followup_schedule, ledger.FOLLOWUP_SCHEDULE_SQL),
     "history_backfill": (jobs.history_backfill, ledger.HISTORY_BACKFILL_SQL),
