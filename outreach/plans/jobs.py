@@ -374,6 +374,12 @@ def build_segment(spark: SparkSession, folder: str, practice_code: str = DEFAULT
     return reports.build_segment(reports.view_pending(*_view_tables(t)), practice_code)
 
 
+# Reference SQL (DuckDB) for the segment and campaign hand-off with the
+# default parameters.
+BUILD_SEGMENT_SQL = reports.build_segment_sql(DEFAULT_PRACTICE)
+CAMPAIGN_MANIFEST_SQL = reports.campaign_manifest_sql(DEFAULT_PRACTICE, REPORT_TIME)
+
+
 def campaign_manifest(spark: SparkSession, folder: str, practice_code: str = DEFAULT_PRACTICE,
                       as_of: datetime = REPORT_TIME) -> DataFrame:
     """Segment from the pending view, written first, then its campaign hand-off."""
