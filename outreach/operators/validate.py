@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from outreach.functions import oracle as o
 from outreach.functions.dates import intake_date_sql
+from outreach.functions.joins import bounded_broadcast
 from outreach.functions.sql import Expr, ref
 from outreach.functions.text import is_blank_sql, person_name_sql, strip_ws_sql
 from outreach.operators.normalize import provider_name_parts
@@ -27,7 +28,7 @@ def practice_gate(intake_rows: DataFrame, practices: DataFrame) -> DataFrame:
     rows = intake_rows.select("source_file", "PracticeName").withColumn(
         "bucket", F.substring_index("source_file", "/", 1)
     )
-    rows = rows.join(F.broadcast(practice), "bucket", "left")
+    rows = rows.join(bounded_broadcast(practice), "bucket", "left")
     ok = F.coalesce(F.col("PracticeName").contains(F.col("practice_code")), F.lit(False))
     per_file = rows.groupBy("source_file").agg(
         F.first("practice_code", ignorenulls=True).alias("practice_code"),

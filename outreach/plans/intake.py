@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from outreach.functions.contacts import clean_email, email_ok, phone_digits_sql, phone_e164
 from outreach.functions.dates import utc_midnight, utc_wall_clock, utc_wall_clock_sql
 from outreach.functions.ids import dense_ids, max_or_zero
+from outreach.functions.joins import bounded_broadcast
 from outreach.functions.sql import Expr, case, ref
 from outreach.functions.text import clean, fold_case_space, fold_case_space_sql, split_person_name
 from outreach.operators.normalize import location_parts, location_parts_sql, phone_line_types
@@ -164,7 +165,7 @@ class IntakeBatch:
         and the first applicable refusal cause."""
         files = extension_gate(notified_files(self.t.file_notices), self.o.allowed_extensions)
         practice = practice_by_bucket(self.t.practices).select("bucket", "practice_code")
-        files = files.join(F.broadcast(practice), "bucket", "left")
+        files = files.join(bounded_broadcast(practice), "bucket", "left")
         gate = self.gate.select("source_file", F.col("rejected").alias("_gate_rejected"))
         files = files.join(gate, "source_file", "left")
         cause = (

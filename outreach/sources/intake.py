@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from outreach.functions import oracle as o
 from outreach.functions.dates import parse_intake_date
+from outreach.functions.joins import bounded_broadcast
 from outreach.functions.oracle import ROUTED_FILES_CTE
 from outreach.functions.text import strip_ws, strip_ws_sql
 from outreach.schemas import INTAKE_COLUMNS
@@ -113,7 +114,7 @@ def read_intake(intake_rows: DataFrame, notices: DataFrame, practices: DataFrame
     practice = practice_by_bucket(practices).select(
         "bucket", "practice_code", "PlanID", "age_min", "go_live", "template_sms", "template_email"
     )
-    typed = typed.join(F.broadcast(practice), "bucket", "left")
+    typed = typed.join(bounded_broadcast(practice), "bucket", "left")
     return typed.select(
         "source_file", "bucket", "object_key", "route", "as_of",
         "practice_code", "PlanID", "age_min", "go_live",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outreach.functions.dates import parse_event_time, utc_wall_clock
+from outreach.functions.joins import bounded_broadcast
 from outreach.functions.oracle import ROUTED_FILES_CTE
 
 DEFAULT_EXTENSIONS: tuple[str, ...] = (".csv",)
@@ -80,7 +81,7 @@ def file_manifest(files: DataFrame, practices: DataFrame) -> DataFrame:
     ``<practice>-yyyy-MM-dd_HHmm`` (UTC), null when the bucket has no practice."""
     stem = stem_of("object_key")
     p = practice_by_bucket(practices).select("bucket", "practice_code")
-    out = files.join(F.broadcast(p), "bucket", "left")
+    out = files.join(bounded_broadcast(p), "bucket", "left")
     return out.select(
         "bucket",
         "object_key",
