@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
 # The patterns of the four kinds. Possessive quantifiers and the look-behind
-# only save time: they skip starts that can't match. The last proposes phone
-# numbers without a plus sign.
+# only save time: they skip starts that can't match. The last proposes shorter
+# phone numbers, without a plus sign or with other numbers next to them.
 PATTERNS = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "local": r"(?<![0-9+.-])\(?[0-9]{2,4}\)?[\x20.-][0-9]{3,4}[\x20.-][0-9]{3,4}(?![0-9.-])",
+    "local": r"(?<![0-9+.-])(?:\+[0-9]{1,3}[\x20.-]?)?\(?[0-9]{2,4}\)?[\x20.-][0-9]{3,4}[\x20.-][0-9]{3,4}(?![0-9-])",
 }
 CONTEXT = 24  # characters before a span
 HINTS = r"(?i)(?:phone|call|tel|fax|mobile|card|visa|mail|contact|address|server|host|ip)[^A-Za-z0-9]*$"
@@ -55,11 +55,13 @@ PASSES = f"""CASE source WHEN 'email' THEN true
   WHEN 'card' THEN char_length(number) BETWEEN 12 AND 19 AND {LUHN}
   WHEN 'phone' THEN char_length(number) BETWEEN 9 AND 15
   ELSE false END"""
+LOOKS_RIGHT = "passes OR (source = 'local' AND startswith(hit, '+') AND char_length(number) BETWEEN 9 AND 15)"
 
 
 def proposed(docs: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     """A row for each proposed span: ``keys``, place, kind, whether it passes
-    its kind's exact rule, and the features that the trees see."""
+    its kind's exact rule, whether it looks right, which the trees learn, and the
+    features that they see."""
     digits = F.expr(f"translate(`{text}`, '0123456789@', '') <> `{text}`")
     found = ", ".join(_spans_of(kind, pattern) for kind, pattern in PATTERNS.items())
     rows = docs.where(digits).select(*keys, F.col(text).alias("text")).selectExpr(*keys, f"inline(concat({found}))")
@@ -67,7 +69,7 @@ def proposed(docs: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     rows = rows.withColumn("passes", F.expr(PASSES)).withColumn("kind", F.expr("if(source = 'local', 'phone', source)"))
     order = ", ".join(f"'{k}'" for k in (*KINDS, "local"))
     return rows.selectExpr(
-        *keys, "start", "end", "kind", "passes",
+        *keys, "start", "end", "kind", "passes", f"{LOOKS_RIGHT} AS looks_right",
         "double(char_length(number)) AS digits", "double(char_length(regexp_replace(hit, '[^A-Za-z]', ''))) AS letters",
         "double(char_length(regexp_replace(hit, '[^ -]', ''))) AS breaks", "double(char_length(hit)) AS length",
         "double(startswith(hit, '+')) AS plus", "double(contains(hit, '(')) AS bracket",
@@ -100,13 +102,13 @@ def _scored(trees: GBTClassificationModel, spans: DataFrame) -> DataFrame:
 
 
 def train(spans: DataFrame, sample: int = SAMPLE_SPANS, precision: float = PRECISION) -> SpanModel:
-    """Learn from at most ``sample`` proposed spans which ones pass.
+    """Learn from at most ``sample`` proposed spans which ones look right.
 
     Three quarters train the trees. On the others, each kind gets the lowest
-    threshold from which at least ``precision`` of its spans pass; a kind that
-    never gets there adds nothing, nor does any if all or no spans pass.
+    threshold from which at least ``precision`` of its spans look right; a kind
+    that never gets there adds nothing, nor does any if all or no spans do.
     """
-    label = F.col("passes").cast("double").alias("label")
+    label = F.col("looks_right").cast("double").alias("label")
     some = spans.select("kind", label, *FEATURES).withColumn("turn", F.xxhash64("kind", *FEATURES, "label"))
     rows = some.orderBy("turn").limit(sample).withColumn("held", F.expr("rand(7) < 0.25")).collect()
     if len({r["label"] for r in rows if not r["held"]}) < 2:
