@@ -18,6 +18,8 @@ is read by expanding its own symbols alone.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +35,52 @@ FIRST_RULE = 50_257
 MOST_SYMBOLS = 1 << 16
 ROUNDS = 6
 CELLS = 1 << 20
+REMEMBERED = 800_000  # words that a worker keeps with their ids
+
+
+class WordEncoder:
+    """Encodes whole texts with the tokenizers library, each word once.
+
+    The tokenizer never joins across a space that ends a word, so words with
+    the space before them can be encoded apart. Texts where longer runs of
+    white space meet a space are encoded in one piece.
+    """
+
+    APART = re.compile(r"\s\s ")
+    FIRST = "  "  # marks the first word, which has no space before it
+
+    def __init__(self, tokenizer: str):
+        self.tokenizer = tokenizer
+        self.codec = None
+
+    def _encoded(self, texts: list[str]) -> list[bytes]:
+        found = self.codec.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", x.ids).tobytes() for x in found]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as unsigned 32-bit integers."""
+        if self.codec is None:
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
+            self.codec = Tokenizer.from_str(self.tokenizer)
+            self.codec.encode_special_tokens = True
+            self.known: dict[str, bytes] = {}
+        whole, words = {}, []
+        for i, text in enumerate(texts):
+            if self.APART.search(text):
+                whole[i] = self._encoded([text])[0]
+                words.append([])
+            else:
+                words.append(text.split(" "))
+                words[-1][0] = self.FIRST + words[-1][0]
+        every = set().union(*words)
+        fresh = [x for x in every if x not in self.known]
+        if len(self.known) + len(fresh) > REMEMBERED:
+            self.known, fresh = {}, list(every)
+        for i in range(0, len(fresh), 4096):
+            part = fresh[i : i + 4096]
+            ids = self._encoded([x[2:] if x.startswith(self.FIRST) else " " + x for x in part])
+            self.known.update(zip(part, ids))
+        return [whole[i] if i in whole else b"".join(map(self.known.__getitem__, x)) for i, x in enumerate(words)]
 
 
 def compress(ids: np.ndarray, ends: np.ndarray) -> bytes:
@@ -130,20 +178,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(tokenizer, encoding="utf-8") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+        shared = docs.sparkSession.sparkContext.broadcast(WordEncoder(file.read()))
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     block, _ = id_blocks(docs, "id", "text")
 
     def shard(table: pa.Table) -> pa.Table:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        codec = Tokenizer.from_str(shared.value)
-        codec.encode_special_tokens = True
         null = pa.compute.is_valid(table["id"]).cast(pa.int8())
         table = table.append_column("given", null).sort_by([("given", "ascending"), ("id", "ascending"), ("text", "ascending")])
-        texts, ids = table["text"].to_pylist(), []
-        for i in range(0, len(texts), 64):
-            for found in codec.encode_batch_fast([x or "" for x in texts[i : i + 64]], add_special_tokens=False):
-                ids.append(np.array([*found.ids, end], np.uint32))
+        texts, stop = [x or "" for x in table["text"].to_pylist()], np.array([end], np.uint32).tobytes()
+        ids = [np.frombuffer(x + stop, np.uint32) for i in range(0, len(texts), 256) for x in shared.value.encode(texts[i : i + 256])]
         ends = np.cumsum([len(x) for x in ids])
         return pa.table({
             "shard": table["block"][:1], "keys": pa.array([table["id"].to_pylist()], pa.list_(table["id"].type)),
