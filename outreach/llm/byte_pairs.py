@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from outreach.llm.words import pieces, window_hashes
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED = 800_000  # pieces of text that a worker keeps with their ids
+REMEMBERED = 300_000  # pieces of text that a worker keeps with their ids
 
 
 def read_ranks(path: str | None = None) -> list[bytes]:

@@ -14,7 +14,7 @@ from outreach.llm.words import Words, mixed, pieces
 
 BUCKETS = 1 << 16
 SAME_WORD = BUCKETS  # a word that repeats the one before it
-SAMPLE_TEXTS = 4_000
+SAMPLE_TEXTS = 3_000
 
 
 def features(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -104,7 +104,7 @@ def train(docs: DataFrame, labels: DataFrame, held_out: Column, label: str = "qu
 
     kind = texts.schema["id"].dataType.simpleString()
     found = texts.mapInArrow(counted, f"id {kind}, ids binary, share binary, label int").collect()
-    rows = [(np.frombuffer(r["ids"], "<i4"), np.frombuffer(r["share"], "<f4").astype(float), int(r["label"] > 0)) for r in sorted(found, key=lambda r: (r["id"], r["ids"])) if r["ids"]]
+    rows = [(np.frombuffer(r["ids"], "<i4"), np.frombuffer(r["share"], "<f4"), int(r["label"] > 0)) for r in sorted(found, key=lambda r: (r["id"], r["ids"])) if r["ids"]]
     return fit(rows)
 
 
