@@ -65,30 +65,21 @@ def before_go_live(batch: IntakeBatch) -> DataFrame:
 
 def typed_contacts(batch: IntakeBatch) -> DataFrame:
     """Effective contacts for every typed row: the stored patient's values
-    when stored, else the values the new patient is loaded with, else the
-    row's own normalised values."""
+    when stored, even if blank, else the row's own normalised values."""
     stored = batch.t.patients.select(
         F.col("PatientID").alias("PatientID_n"), F.lit(True).alias("_stored"),
         F.col("Phone").alias("_sp"), F.col("PhoneType").alias("_spt"), F.col("Email").alias("_se"),
     )
-    fresh = batch.new_patients.select(
-        F.col("PatientID").alias("PatientID_n"), F.lit(True).alias("_new"),
-        F.col("Phone").alias("_np"), F.col("PhoneType").alias("_npt"), F.col("Email").alias("_ne"),
-    )
-    t = batch.typed.join(stored, "PatientID_n", "left").join(fresh, "PatientID_n", "left")
+    t = batch.typed.join(stored, "PatientID_n", "left")
     status = phone_status("Phone")
     t = t.withColumn("_rp", F.when(status == "ok", phone_e164("Phone")).when(status == "impossible", clean("Phone")))
     t = with_line_type(t, "_rp", "_rpt", batch.t.line_prefixes)
     t = with_line_type(t, "_sp", "_spc", batch.t.line_prefixes)
     is_stored = F.coalesce(F.col("_stored"), F.lit(False))
-    is_new = F.coalesce(F.col("_new"), F.lit(False))
-    phone = F.when(is_stored, clean("_sp")).when(is_new, clean("_np")).otherwise(F.col("_rp"))
-    line_type = (
-        F.when(is_stored, F.when(clean("_sp").isNotNull(), F.coalesce("_spt", "_spc")))
-        .when(is_new, F.col("_npt"))
-        .otherwise(F.col("_rpt"))
-    )
-    email = F.when(is_stored, clean_email("_se")).when(is_new, clean("_ne")).otherwise(clean_email("Email"))
+    phone = F.when(is_stored, clean("_sp")).otherwise(F.col("_rp"))
+    stored_type = F.coalesce("_spt", F.when(clean("_sp").isNotNull(), F.col("_spc")))
+    line_type = F.when(is_stored, stored_type).otherwise(F.col("_rpt"))
+    email = F.when(is_stored, clean_email("_se")).otherwise(clean_email("Email"))
     return t.select("*", phone.alias("c_phone"), line_type.cast("int").alias("c_line_type"), email.alias("c_email"))
 
 
@@ -171,8 +162,7 @@ SUPPRESSION_LEDGER_SQL = f"""WITH {DECISIONS_CTE}
 SELECT VisitID, ReasonID, source_file FROM suppressed"""
 
 # Reference SQL (DuckDB): effective contacts of every typed row (stored
-# patient, else the loaded new patient, else the row's own values), as the
-# CTE typed_contacts.
+# patient, else the row's own values), as the CTE typed_contacts.
 TYPED_CONTACTS_CTE = f"""{DECISIONS_CTE},
 row_phones AS (SELECT {o.e164('Phone')} AS e FROM typed UNION SELECT {o.e164('Phone')} FROM patients),
 row_lt AS (SELECT a.e, coalesce(arg_max(lp.line_type, length(lp.prefix)), 1) AS line_type
@@ -181,18 +171,15 @@ row_lt AS (SELECT a.e, coalesce(arg_max(lp.line_type, length(lp.prefix)), 1) AS
 typed_contacts AS (
   SELECT t.*,
     CASE WHEN p.PatientID IS NOT NULL THEN CASE WHEN {o.blank('p.Phone')} THEN NULL ELSE {o.trim('p.Phone')} END
-         WHEN v.PatientID_n IS NOT NULL THEN v.phone
          WHEN {o.blank('t.Phone')} THEN NULL
          ELSE coalesce({o.e164('t.Phone')}, {o.trim('t.Phone')}) END AS c_phone,
-    CASE WHEN p.PatientID IS NOT NULL THEN CASE WHEN {o.blank('p.Phone')} THEN NULL
-           ELSE coalesce(p.PhoneType, CASE WHEN {o.e164('p.Phone')} IS NULL THEN 0 ELSE ls.line_type END) END
-         WHEN v.PatientID_n IS NOT NULL THEN v.line_type
+    CASE WHEN p.PatientID IS NOT NULL THEN coalesce(p.PhoneType, CASE WHEN {o.blank('p.Phone')} THEN NULL
+           WHEN {o.e164('p.Phone')} IS NULL THEN 0 ELSE ls.line_type END)
          WHEN {o.blank('t.Phone')} THEN NULL
          WHEN {o.e164('t.Phone')} IS NULL THEN 0 ELSE lr.line_type END AS c_line_type,
     CASE WHEN p.PatientID IS NOT NULL THEN CASE WHEN {o.blank('p.Email')} THEN NULL ELSE lower({o.trim('p.Email')}) END
-         WHEN v.PatientID_n IS NOT NULL THEN v.email
          WHEN {o.blank('t.Email')} THEN NULL ELSE lower({o.trim('t.Email')}) END AS c_email
-  FROM typed t LEFT JOIN patients p ON p.PatientID = t.PatientID_n LEFT JOIN newv v ON v.PatientID_n = t.PatientID_n
+  FROM typed t LEFT JOIN patients p ON p.PatientID = t.PatientID_n
   LEFT JOIN row_lt ls ON ls.e = {o.e164('p.Phone')} LEFT JOIN row_lt lr ON lr.e = {o.e164('t.Phone')})"""
 
 CONTACT_SUPPRESSION_SQL = f"""WITH {TYPED_CONTACTS_CTE}

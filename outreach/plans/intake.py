@@ -196,6 +196,14 @@ class IntakeBatch:
     def quarantined(self) -> DataFrame:
         return self.checked.where(F.size("reasons") > 0)
 
+    @cached_property
+    def unnamed(self) -> DataFrame:
+        """Rows of accepted files without a request id, with all reasons.
+        Typing leaves them out, as nothing tells their versions apart."""
+        rows = self.t.intake_rows.where(F.coalesce(clean("SurveyRequestID"), F.lit("")) == "")
+        rows = rows.join(self.accepted_files.select("source_file"), "source_file", "left_semi")
+        return with_quarantine_reasons(rows, self.t.providers)
+
     @cached_property
     def kept(self) -> DataFrame:
         """One valid row per request id: earliest arrival, then smallest file."""
@@ -270,9 +278,8 @@ class IntakeBatch:
         k = with_line_type(k, "_sp", "_sclass", self.t.line_prefixes)
         is_stored = F.coalesce(F.col("_stored"), F.lit(False))
         phone = F.when(is_stored, clean("_sp")).otherwise(clean("_np"))
-        line_type = F.when(is_stored, F.when(clean("_sp").isNotNull(), F.coalesce("_spt", "_sclass"))).otherwise(
-            F.col("_npt")
-        )
+        stored_type = F.coalesce("_spt", F.when(clean("_sp").isNotNull(), F.col("_sclass")))
+        line_type = F.when(is_stored, stored_type).otherwise(F.col("_npt"))
         email = F.when(is_stored, clean_email("_se")).otherwise(clean("_ne"))
         opt_out = F.when(is_stored, F.coalesce("_so", F.lit(0))).otherwise(F.lit(0))
         return k.select(
@@ -599,8 +606,8 @@ contacts AS (
   SELECT k.*, p.PatientID IS NOT NULL AS stored,
     CASE WHEN p.PatientID IS NOT NULL THEN CASE WHEN {o.blank('p.Phone')} THEN NULL ELSE {o.trim('p.Phone')} END
          ELSE v.phone END AS c_phone,
-    CASE WHEN p.PatientID IS NOT NULL THEN CASE WHEN {o.blank('p.Phone')} THEN NULL
-           ELSE coalesce(p.PhoneType, CASE WHEN {o.e164('p.Phone')} IS NULL THEN 0 ELSE ls.line_type END) END
+    CASE WHEN p.PatientID IS NOT NULL THEN coalesce(p.PhoneType, CASE WHEN {o.blank('p.Phone')} THEN NULL
+           WHEN {o.e164('p.Phone')} IS NULL THEN 0 ELSE ls.line_type END)
          ELSE v.line_type END AS c_line_type,
     CASE WHEN p.PatientID IS NOT NULL THEN CASE WHEN {o.blank('p.Email')} THEN NULL ELSE lower({o.trim('p.Email')}) END
          ELSE v.email END AS c_email,

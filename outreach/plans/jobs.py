@@ -15,9 +15,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outreach.functions.ids import dense_ids, max_or_zero
 from outreach.operators import analytics, eligibility, entities, events, ledger, normalize, reports, validate
-from outreach.plans.intake import PATIENT_COLUMNS, VISIT_COLUMNS, IntakeBatch, IntakeOptions
-from outreach.session import work_dir
+from outreach.plans.intake import (
+    LEDGER_COLUMNS, PATIENT_COLUMNS, VISIT_COLUMNS, IntakeBatch, IntakeOptions, natural_message_key,
+)
+from outreach.schemas import TABLE_SCHEMAS
+from outreach.session import materialize, work_dir
 from outreach.sources import notices as notice_ops
 from outreach.sources.intake import READ_INTAKE_COLUMNS
 from outreach.sources.sinks import write_csv, write_table
@@ -43,6 +47,18 @@ def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _appended(spark: SparkSession, t: Tables, rows: DataFrame, path: str) -> DataFrame:
+    """Write new ledger rows in full, numbered after the stored ones, and
+    return them with the columns of ``rows``."""
+    rows = materialize(rows.withColumn("natural_key", natural_message_key()), "new-messages")
+    ids = dense_ids(rows, "natural_key", max_or_zero(t.messages, "MessageID"), "MessageID")
+    full = rows.join(ids, "natural_key")
+    for c in LEDGER_COLUMNS:
+        if c not in full.columns:
+            full = full.withColumn(c, F.lit(None).cast(TABLE_SCHEMAS["messages"][c].dataType))
+    return _written(spark, full.select(*LEDGER_COLUMNS), path).select(*(c for c in rows.columns if c != "natural_key"))
+
+
 # ---- files and intake ------------------------------------------------------
 
 def route_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,17 +291,19 @@ def history_backfill(spark: SparkSession, folder: str) -> DataFrame:
     write_table(b.new_patients.select(*PATIENT_COLUMNS), os.path.join(out, "patients"))
     write_table(b.new_locations.select("LocationID", "LocationName"), os.path.join(out, "locations"))
     write_table(b.new_visits.select(*VISIT_COLUMNS), os.path.join(out, "visits"))
-    return _written(spark, ledger.history_backfill(b), os.path.join(out, "messages"))
+    return _appended(spark, b.t, ledger.history_backfill(b), os.path.join(out, "messages"))
 
 
 def resend_messages(spark: SparkSession, folder: str) -> DataFrame:
-    rows = ledger.resend_messages(_tables(spark, folder))
-    return _written(spark, rows, work_dir(spark, "resend"))
+    t = _tables(spark, folder)
+    return _appended(spark, t, ledger.resend_messages(t), work_dir(spark, "resend"))
 
 
 def followup_schedule(spark: SparkSession, folder: str, as_of: datetime = REPORT_TIME, delay_days: int = 3) -> DataFrame:
-    rows = ledger.followup_schedule(_tables(spark, folder), as_of, delay_days)
-    return _written(spark, rows, work_dir(spark, "followups"))
+    t = _tables(spark, folder)
+    rows = ledger.followup_schedule(t, as_of, delay_days)
+    names = rows.columns
+    return _appended(spark, t, rows.withColumn("Updated", F.lit(as_of).cast("timestamp_ntz")), work_dir(spark, "followups")).select(*names)
 
 
 def advance_status(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,12 +50,16 @@ def process_notice_batch(base: Tables, notices: DataFrame, batch_id: int, out_ro
                ("patients", "locations", "visits", "messages", "kept", "files")}
     tables = base
     replaced = {"file_notices": notices}
+    # A stop may fall between two outputs of a batch, so each is looked at by itself.
     if earlier["patients"] is not None:
         replaced["patients"] = base.patients.unionByName(earlier["patients"].select(*PATIENT_COLUMNS))
+    if earlier["visits"] is not None:
         replaced["visits"] = base.visits.unionByName(earlier["visits"].select(*VISIT_COLUMNS))
+    if earlier["messages"] is not None:
         replaced["messages"] = base.messages.unionByName(
             earlier["messages"].select(*LEDGER_COLUMNS).select(*base.messages.columns)
         )
+    if earlier["locations"] is not None:
         new_locations = earlier["locations"].select("LocationID", "LocationName")
         stored = base.locations
         for c in stored.columns:

@@ -11,38 +11,56 @@ from outreach.sources.tables import Tables
 BUCKET = "demo-bucket"
 KEY = "input/golden-batch.csv"
 SOURCE = f"{BUCKET}/{KEY}"
-AS_OF = "2021-06-15T12:00:00.000Z"
+AS_OF = "2022-03-20T08:30:00.000Z"
 
 HEADER = ("SurveyRequestID,PracticeName,PatientID,PatientName,Age,Phone,Email,DateOfService,ProviderTitle,"
           "ServicingProvider,LocationName,PostDate,DateOfDeath,SurveyLink")
 
-# Rows of one intake file, in the layout without UUID and VisitNumber.
+def visit(number: int, **changes: str | None) -> tuple:
+    """A row that every rule accepts, but for ``changes``."""
+    row = dict.fromkeys(HEADER.split(","))
+    row |= {
+        "SurveyRequestID": request_id(number), "PracticeName": "DEMO", "PatientID": str(700 + number),
+        "PatientName": f"TESTER, NUMBER {'ABCDEFGHIJKL'[number]}", "Age": "33", "Phone": f"212-555-{3000 + number}",
+        "Email": f"tester{number}@example.com", "DateOfService": "3/10/2022", "ProviderTitle": "DO",
+        "ServicingProvider": "QUILL, ROBIN", "LocationName": "(1) TEST HOUSE", "PostDate": "3/11/2022",
+    }
+    return tuple((row | changes).values())
+
+
+def request_id(number: int) -> str:
+    return f"20220310{number:010d}"
+
+
+# Rows of one intake file, in the layout without UUID and VisitNumber. Each
+# but the first breaks one rule or uses one exception.
 ROWS = [
-    ("202106010000000001", "DEMO", "101", "ALDER,  LEE", "38", "(202)5550101", "a@example.com", "6/1/2021", "MD", "RIVERA, SAM", "(1) NORTH CLINIC", "6/2/2021", None, None),
-    ("202106010000000002", "DEMO", "102", "BIRCH, J ALEX", "17", "(202)5550102", "b@example.com", "6/1/2021", "MD", "RIVERA, SAM", "(1) NORTH CLINIC", "6/2/2021", None, None),
-    ("202106010000000003", "DEMO", "103", "CEDAR,  PAT", "80", "(202)5550103", "c@example.com", "6/1/2021", "MD", "RIVERA, SAM", "(1) NORTH CLINIC", "6/2/2021", "06/05/2021", None),
-    ("202106010000000004", "DEMO CLINIC", "104", "DOGWOOD,  JO", "18", None, "d@example.com", "6/1/2021", "MD", "RIVERA, SAM", "(1) NORTH CLINIC", "6/2/2021", None, None),
-    ("202106010000000005", "DEMO", "105", "ELM,  RAY", "58", "202555010", None, "6/1/2021", "MD", "RIVERA, SAM", "(1) NORTH CLINIC", "6/2/2021", None, None),
-    ("202106010000000006", "DEMO", "106", "FIR,  MAX", "64", "3035550106", "f@example.com", "6/1/2021", "CRNA", "VAN DORN, KIM H", "(12) WEST CENTER", "6/2/2021", None, None),
-    ("202106010000000007", "DEMO", "107", "GUM,  ASH", "13", "(202)5550107", "g@example.com", "5/16/2021", "MD", "RIVERA, SAM", "(1) NORTH CLINIC", "6/2/2021", None, None),
-    ("202106010000000008", "DEMO", "108", "HAZEL,  KAI", "45", "(202)5550108", "h@example.com", "6/1/2021", "MD", "RIVERA, SAM", "(1) NORTH CLINIC", "6/2/2021", None, None),
-    ("202106010000000009", "DEMO", "109", "IVY,  SKY", "50", "(202)5550109", "new@example.com", "5/17/2021", "MD", "RIVERA, SAM", "MOBILE UNIT", "6/2/2021", None, None),
-    ("202106010000000010", "DEMO", "110", None, "30", "(202)5550110", "j@example.com", "6/1/2021", "MD", "RIVERA, SAM", "(1) NORTH CLINIC", "6/2/2021", None, None),
-    ("202106010000000011", "DEMO", "111", "KOA,  REN", "30", "(202)5550111", "k@example.com", "6/1/2021", "MD", "NOBODY, KNOWN", "(1) NORTH CLINIC", "6/2/2021", None, None),
-    ("202106010000000001", "DEMO", "101", "ALDER,  LEE", "38", "(202)5550101", "a@example.com", "6/1/2021", "MD", "RIVERA, SAM", "(1) NORTH CLINIC", "6/2/2021", None, None),
+    visit(1),
+    visit(2, Age="9"),
+    visit(3, DateOfDeath="03/12/2022"),
+    visit(4, Phone=None),
+    visit(5, Phone="555-3005", Email=None),
+    visit(6, Phone="303.555.3006", ServicingProvider="DEL MAR, TONI K", LocationName="(44) TEST ANNEX"),
+    visit(7, DateOfService="1/4/2022"),
+    visit(8),
+    visit(9, LocationName="TEST BUS"),
+    visit(10, PatientName=None),
+    visit(11, ServicingProvider="STRANGER, A"),
+    visit(1),
+    visit(0, SurveyRequestID=" "),
 ]
 
 # Expected ledger rows per request id: (TypeID, ReasonID).
 EXPECTED = {
-    "202106010000000001": {(2, 1), (3, 1)},
-    "202106010000000002": {(0, 3)},
-    "202106010000000003": {(0, 4)},
-    "202106010000000004": {(0, 5), (3, 1)},
-    "202106010000000005": {(0, 6), (0, 7)},
-    "202106010000000006": {(0, 7), (3, 1)},
-    "202106010000000007": {(0, 3), (0, 10)},
-    "202106010000000008": {(0, 8)},
-    "202106010000000009": {(2, 1), (3, 1)},
+    request_id(1): {(2, 1), (3, 1)},
+    request_id(2): {(0, 3)},
+    request_id(3): {(0, 4)},
+    request_id(4): {(0, 5), (3, 1)},
+    request_id(5): {(0, 6), (0, 7)},
+    request_id(6): {(0, 7), (3, 1)},
+    request_id(7): {(0, 10)},
+    request_id(8): {(0, 8)},
+    request_id(9): {(2, 1), (3, 1)},
 }
 
 COLUMNS = HEADER.split(",")
@@ -59,7 +77,7 @@ def intake_frame(spark, rows=ROWS, source=SOURCE):
 def golden_tables(spark, rows=ROWS, plan=3) -> Tables:
     s = TABLE_SCHEMAS
     notices = spark.createDataFrame(
-        [(1, dt.datetime(2021, 6, 15, 12, 0, 5), [(AS_OF, "ObjectCreated:Put", ((BUCKET,), (KEY, 100)))])],
+        [(1, dt.datetime(2022, 3, 20, 8, 30, 5), [(AS_OF, "ObjectCreated:Put", ((BUCKET,), (KEY, 100)))])],
         s["file_notices"],
     )
     practices = spark.createDataFrame(
@@ -68,14 +86,14 @@ def golden_tables(spark, rows=ROWS, plan=3) -> Tables:
     prefixes = spark.createDataFrame([("+1303", 2)], s["line_prefixes"])
     providers = spark.createDataFrame([
         (1, "Provider", "Provider", "General", "", "", "https://example.com/gp"),
-        (2, "MD", "Rivera", "Sam", None, None, "https://example.com/r"),
-        (3, None, "Van Dorn", "Kim", None, None, "https://example.com/v"),
+        (2, "DO", "Quill", "Robin", None, None, "https://example.com/q"),
+        (3, None, "Del Mar", "Toni", None, None, "https://example.com/d"),
     ], s["providers"])
-    locations = spark.createDataFrame([(1, "NORTH CLINIC", None, None, None, None)], s["locations"])
+    locations = spark.createDataFrame([(1, "TEST HOUSE", None, None, None, None)], s["locations"])
     t0 = dt.datetime(2021, 1, 1)
     patients = spark.createDataFrame([
-        (108, t0, None, "HAZEL", "KAI", None, 45, None, "+12025550108", 1, "h@example.com", 1),
-        (109, t0, None, "IVY", "SKY", None, 50, None, "+12025550109", 1, "old@example.com", 0),
+        (708, t0, None, "TESTER", "NUMBER", "I", 33, None, "+12125553008", 1, "tester8@example.com", 1),
+        (709, t0, None, "TESTER", "NUMBER", "J", 33, None, "+12125553999", 1, "old@example.com", 0),
     ], s["patients"])
     empty = {name: spark.createDataFrame([], s[name]) for name in
              ("visits", "messages", "survey_answers", "optout_events", "delivery_events")}

@@ -3,10 +3,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from outreach.operators import reports
+from outreach.operators import eligibility, reports
 from outreach.plans.intake import IntakeBatch, IntakeOptions
 from outreach.plans.intake_run import run_intake
-from tests.golden import EXPECTED, ROWS, golden_tables
+from tests.golden import EXPECTED, ROWS, golden_tables, request_id
 
 
 def ledger_by_visit(df):
@@ -20,27 +20,44 @@ def test_golden_ledger_rows(spark):
     batch = IntakeBatch(golden_tables(spark))
     assert ledger_by_visit(batch.new_ledger) == EXPECTED
     ids = sorted(r.MessageID for r in batch.new_ledger.collect())
-    assert ids == list(range(1, 16))
+    assert ids == list(range(1, 15))
 
 
 def test_golden_links_contacts_and_entities(spark):
     batch = IntakeBatch(golden_tables(spark))
     rows = {(r.VisitID, r.TypeID): r for r in batch.new_ledger.collect()}
-    assert rows[("202106010000000001", 2)].SurveyLink == "https://example.com/r?id=202106010000000001"
-    assert rows[("202106010000000001", 2)].Address == "+12025550101"
-    assert rows[("202106010000000009", 3)].Address == "old@example.com"
-    assert rows[("202106010000000006", 3)].SurveyLink == "https://example.com/v?id=202106010000000006"
-    assert str(rows[("202106010000000001", 2)].Updated) == "2021-06-15 12:00:00"
+    assert rows[(request_id(1), 2)].SurveyLink == "https://example.com/q?id=" + request_id(1)
+    assert rows[(request_id(1), 2)].Address == "+12125553001"
+    assert rows[(request_id(9), 3)].Address == "old@example.com"
+    assert rows[(request_id(6), 3)].SurveyLink == "https://example.com/d?id=" + request_id(6)
+    assert str(rows[(request_id(1), 2)].Updated) == "2022-03-20 08:30:00"
     assert batch.new_patients.count() == 7
     names = {r.PatientID: (r.PatientLast, r.PatientFirst, r.PatientMiddle) for r in batch.new_patients.collect()}
-    assert names[101] == ("ALDER", "LEE", None)
-    assert names[102] == ("BIRCH", "J", "ALEX")
+    assert names[701] == ("TESTER", "NUMBER", "B")
+    assert names[702] == ("TESTER", "NUMBER", "C")
     locations = {r.location_key: r.LocationID for r in batch.new_locations.collect()}
-    assert locations == {"12": 12, "mobile unit": 13}
+    assert locations == {"44": 44, "test bus": 45}
     visits = {r.VisitID: r.LocationID for r in batch.new_visits.collect()}
-    assert len(visits) == 9 and visits["202106010000000009"] == 13 and visits["202106010000000006"] == 12
+    assert len(visits) == 9 and visits[request_id(9)] == 45 and visits[request_id(6)] == 44
     reasons = {r.SurveyRequestID: r.reasons for r in batch.quarantined.collect()}
-    assert reasons == {"202106010000000010": ["blank_PatientName"], "202106010000000011": ["unknown_provider"]}
+    assert reasons == {request_id(10): ["blank_PatientName"], request_id(11): ["unknown_provider"]}
+
+
+def test_every_row_is_kept_quarantined_or_a_copy(spark):
+    out = tempfile.mkdtemp(prefix="golden-rows-")
+    run_intake(golden_tables(spark), out)
+    kept = spark.read.parquet(os.path.join(out, "kept")).count()
+    quarantined = spark.read.parquet(os.path.join(out, "quarantine")).collect()
+    assert kept + len(quarantined) == len(set(ROWS))
+    assert sum("blank_SurveyRequestID" in r.reasons for r in quarantined) == 1
+
+
+def test_a_stored_line_type_counts_without_a_phone(spark):
+    tables = golden_tables(spark)
+    blank = tables.patients.withColumn("Phone", F.lit(" ")).withColumn("PhoneType", F.lit(2))
+    found = eligibility.landline(IntakeBatch(tables.replace(patients=blank))).collect()
+    assert {(r.SurveyRequestID, r.phone, r.line_type) for r in found} == {
+        (request_id(6), "+13035553006", 2), (request_id(8), None, 2), (request_id(9), None, 2)}
 
 
 def test_golden_fallback_sends_email_only_when_texting_is_blocked(spark):
@@ -61,7 +78,7 @@ def test_replay_after_appending_adds_nothing(spark):
     tables = golden_tables(spark)
     out = tempfile.mkdtemp(prefix="golden-run-")
     result = run_intake(tables, os.path.join(out, "first"))
-    assert result.ledger.count() == 15
+    assert result.ledger.count() == 14
     cols = tables.messages.columns
     after = tables.replace(
         messages=tables.messages.unionByName(result.ledger.select(*cols)),
@@ -86,8 +103,8 @@ def test_views_over_the_golden_ledger(spark):
     pending = reports.view_pending(msgs, visits, patients, tables.providers, locations)
     assert pending.count() == 6
     by_visit = {(r.VisitID, r.TypeID): r.Provider for r in pending.collect()}
-    assert by_visit[("202106010000000006", 3)] is None
-    assert by_visit[("202106010000000001", 2)] == "Sam Rivera,MD"
+    assert by_visit[(request_id(6), 3)] is None
+    assert by_visit[(request_id(1), 2)] == "Robin Quill,DO"
     assert reports.view_sent(msgs, visits, patients, tables.providers, locations).count() == 0
-    assert reports.view_not_sent(msgs, visits, patients, tables.providers, locations).count() == 15
-    assert reports.view_report(msgs, visits).count() == 15
+    assert reports.view_not_sent(msgs, visits, patients, tables.providers, locations).count() == 14
+    assert reports.view_report(msgs, visits).count() == 14
