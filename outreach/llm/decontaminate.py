@@ -58,7 +58,7 @@ def _fingerprints(table: DataFrame, lengths: list[int], window: int, of_items: b
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, key: str = "doc_id", text: str = "text",
-                   item_key: str = "item_id", item_text: str = "text") -> DataFrame:
+                   item_key: str = "item_id", item_text: str = "text", prefix: str = "") -> DataFrame:
     """Find every run of ``window`` words that a document shares with an item.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, without
@@ -72,9 +72,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, key:
 
     Returns the columns of ``docs`` plus ``n_words``, ``n_hit`` (words inside
     shared runs), ``items`` (sorted ids, as strings, of the items found) and
-    ``clean_text`` (the text without shared spans; unchanged if there is none).
+    ``clean_text`` (the text without shared spans; unchanged if there is none). ``prefix`` keeps these names apart from
+    columns that ``docs`` has.
     """
-    added = ["n_words", "n_hit", "items", "clean_text"]
+    added = [prefix + name for name in ("n_words", "n_hit", "items", "clean_text")]
     docs_ = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     items = benchmark.select(F.col(item_key).alias("id"), F.col(item_text).alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
 
@@ -125,7 +126,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, key:
                  pa.array(found, pa.list_(pa.string())), pa.array(clean, pa.string())], [*names, *added])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return joined.mapInArrow(extended, f"{fields}, n_words long, n_hit long, items array<string>, clean_text string")
+    return joined.mapInArrow(extended, f"{fields}, " + ", ".join(f"`{name}` {kind}" for name, kind in zip(added, ("long", "long", "array<string>", "string"))))
 
 
 def _without(words: Words, i: int, hit: np.ndarray) -> str:

@@ -58,6 +58,8 @@ class Classifier:
 def fit(rows: list[tuple[np.ndarray, np.ndarray, int]], size: int = 8, rounds: int = 8, rate: float = 0.5, seed: int = 1) -> Classifier:
     """Stochastic gradient descent over texts given as feature ids, their
     shares of the text, and the label (0 or 1)."""
+    if not rows:
+        return Classifier(np.zeros(BUCKETS + 1), 0.0)
     random = np.random.default_rng(seed)
     vectors = random.normal(0, 0.1, (BUCKETS + 1, size))
     output, bias = random.normal(0, 0.1, (size, 2)), np.zeros(2)
@@ -108,8 +110,8 @@ def train(docs: DataFrame, labels: DataFrame, held_out: Column, label: str = "qu
     return fit(rows)
 
 
-def score(docs: DataFrame, model: Classifier, text: str = "text") -> DataFrame:
-    """Add ``score``, the probability of label 1, to every row. Null and empty
+def score(docs: DataFrame, model: Classifier, text: str = "text", name: str = "score") -> DataFrame:
+    """Add column ``name``, the probability of label 1, to every row. Null and empty
     texts have no features and get the score of the bias alone."""
     weights = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -121,4 +123,4 @@ def score(docs: DataFrame, model: Classifier, text: str = "text") -> DataFrame:
         parts = [weights.value.scores(part.column("text")) for part in pieces(iter([batch]))]
         return pd.Series(np.concatenate(parts) if parts else np.zeros(0))
 
-    return docs.withColumn("score", scored(F.col(text)))
+    return docs.withColumn(name, scored(F.col(text)))

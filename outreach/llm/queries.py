@@ -96,9 +96,9 @@ def count_section_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return token_counts.section_tokens(_table(spark, folder, "documents"), byte_pairs.read_ranks())
 
 
-def _scored(docs: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+def _scored(docs: DataFrame, spark: SparkSession, folder: str, name: str = "score") -> DataFrame:
     model = quality.train(_table(spark, folder, "documents"), _table(spark, folder, "labels"), id_remainder(5) == 0)
-    return quality.score(docs, model)
+    return quality.score(docs, model, name=name)
 
 
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,7 +109,7 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of poor quality."""
-    return _scored(docs, spark, folder).where(F.col("score") >= GOOD).select(*docs.columns)
+    return _scored(docs, spark, folder, "_quality").where(F.col("_quality") >= GOOD).select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -119,8 +119,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut benchmark passages out of the texts."""
-    hits = decontaminate.benchmark_hits(docs, _table(spark, folder, "benchmark"))
-    return hits.withColumn("text", F.col("clean_text")).select(*docs.columns)
+    hits = decontaminate.benchmark_hits(docs, _table(spark, folder, "benchmark"), prefix="_hit_")
+    return hits.withColumn("text", F.col("_hit_clean_text")).select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

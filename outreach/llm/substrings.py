@@ -51,7 +51,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, key: str = "doc_id", text:
 
     Returns ``key``, ``n_words``, ``n_removed`` and ``kept``, the remaining
     words joined by single spaces. Null texts have no words. Rows that share
-    an id count as separate documents in the order of their texts.
+    an id count as separate documents in the order of their texts; those
+    without an id come first.
     """
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     block, buckets = id_blocks(docs, "id", "text")
@@ -92,7 +93,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, key: str = "doc_id", text:
         })
 
     def cut(table: pa.Table, told: pa.Table) -> pa.Table:
-        table = table.sort_by([("id", "ascending"), ("text", "ascending")]) if table.num_rows else table
+        table = table.sort_by([("id", "ascending"), ("text", "ascending")], null_placement="at_start") if table.num_rows else table
         texts = table["text"].combine_chunks()
         words, at, value, bucket = _windows(texts, window, buckets)
         keys = _joined(value, bucket)

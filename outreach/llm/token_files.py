@@ -183,8 +183,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
     block, _ = id_blocks(docs, "id", "text")
 
     def shard(table: pa.Table) -> pa.Table:
-        null = pa.compute.is_valid(table["id"]).cast(pa.int8())
-        table = table.append_column("given", null).sort_by([("given", "ascending"), ("id", "ascending"), ("text", "ascending")])
+        table = table.sort_by([("id", "ascending"), ("text", "ascending")], null_placement="at_start")
         texts, stop = [x or "" for x in table["text"].to_pylist()], np.array([end], np.uint32).tobytes()
         ids = [np.frombuffer(x + stop, np.uint32) for i in range(0, len(texts), 256) for x in shared.value.encode(texts[i : i + 256])]
         ends = np.cumsum([len(x) for x in ids])
