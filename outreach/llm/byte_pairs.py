@@ -140,18 +140,29 @@ class Codec:
         return [b"".join(map(self.known.__getitem__, x)) for x in found]
 
 
-def encode(docs: DataFrame, tokens: list[bytes], key: str = "doc_id", text: str = "text") -> DataFrame:
+def encode(docs: DataFrame, tokens: list[bytes], key: str = "doc_id", text: str = "text", decoded: bool = False) -> DataFrame:
     """``key`` and ``ids`` of every row: the token ids as little-endian
-    unsigned 32-bit integers. Null and empty texts have no ids."""
+    unsigned 32-bit integers. Null and empty texts have no ids. With
+    ``decoded``, the ids are decoded again in the same pass, as :func:`decode`
+    would, which needs half as many Python workers."""
     codec = docs.sparkSession.sparkContext.broadcast(Codec(tokens))
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             ids = codec.value.encode([x or "" for x in batch.column("text").to_pylist()])
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(ids, pa.binary())], ["id", "ids"])
+            columns = [batch.column("id"), pa.array(ids, pa.binary())]
+            if decoded:
+                columns.append(pa.array([_bytes_of(x, codec.value.tokens) for x in ids], pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, ["id", "ids", "decoded"][: len(columns)])
+        codec.value.known = {}  # an idle worker keeps no memory
 
-    return docs.mapInArrow(encoded, f"id {docs.schema['id'].dataType.simpleString()}, ids binary").withColumnRenamed("id", key)
+    fields = f"id {docs.schema['id'].dataType.simpleString()}, ids binary" + ", decoded binary" * decoded
+    return docs.mapInArrow(encoded, fields).withColumnRenamed("id", key)
+
+
+def _bytes_of(ids: bytes | None, tokens: list[bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
 
 
 def decode(encoded: DataFrame, tokens: list[bytes]) -> DataFrame:
@@ -162,7 +173,7 @@ def decode(encoded: DataFrame, tokens: list[bytes]) -> DataFrame:
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared.value
         for batch in pieces(batches, "ids"):
-            texts = [b"".join(map(vocabulary.__getitem__, np.frombuffer(x or b"", "<u4").tolist())) for x in batch.column("ids").to_pylist()]
+            texts = [_bytes_of(x, vocabulary) for x in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*names, "decoded"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)

@@ -15,6 +15,7 @@ from outreach.llm.words import Words, mixed, pieces
 BUCKETS = 1 << 16
 SAME_WORD = BUCKETS  # a word that repeats the one before it
 SAMPLE_TEXTS = 3_000
+PIECE = 400_000  # bytes of text at once; each byte gives two features
 
 
 def features(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -92,7 +93,7 @@ def train(docs: DataFrame, labels: DataFrame, held_out: Column, label: str = "qu
     texts = docs.join(F.broadcast(chosen), docs[key] == chosen["_id"]).select(F.col("_id").alias("id"), F.col(text).alias("text"), F.col("_label").alias("label"))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
+        for batch in pieces(batches, size=PIECE):
             ids, of = features(Words(batch.column("text")))
             pair, times = np.unique(of * (BUCKETS + 1) + ids, return_counts=True)
             edges = np.searchsorted(pair, np.arange(len(batch) + 1) * (BUCKETS + 1))
@@ -120,7 +121,7 @@ def score(docs: DataFrame, model: Classifier, text: str = "text", name: str = "s
         import pandas as pd
 
         batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
-        parts = [weights.value.scores(part.column("text")) for part in pieces(iter([batch]))]
+        parts = [weights.value.scores(part.column("text")) for part in pieces(iter([batch]), size=PIECE)]
         return pd.Series(np.concatenate(parts) if parts else np.zeros(0))
 
     return docs.withColumn(name, scored(F.col(text)))

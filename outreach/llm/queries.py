@@ -74,8 +74,7 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _tokens(docs: DataFrame) -> DataFrame:
-    vocabulary = byte_pairs.read_ranks()
-    ids = byte_pairs.decode(byte_pairs.encode(docs, vocabulary), vocabulary)
+    ids = byte_pairs.encode(docs, byte_pairs.read_ranks(), decoded=True)
     return ids.select("doc_id", F.expr("cast(octet_length(ids) div 4 AS long)").alias("n_tokens"),
                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
@@ -130,6 +129,5 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def encode_kept(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of the documents that remain, checked by decoding."""
-    vocabulary = byte_pairs.read_ranks()
-    ids = byte_pairs.decode(byte_pairs.encode(docs, vocabulary), vocabulary)
+    ids = byte_pairs.encode(docs, byte_pairs.read_ranks(), decoded=True)
     return ids.select("doc_id", "ids", F.expr("cast(octet_length(ids) div 4 AS long)").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -197,6 +197,7 @@ def test_byte_pairs_and_section_counts(docs, none, tokens):
     codec = tiktoken.Encoding("test", pat_str=byte_pairs.SPLIT, mergeable_ranks={t: i for i, t in enumerate(tokens)}, special_tokens={})
     expected = Counter((i, array("I", codec.encode_ordinary(t or "")).tobytes(), (t or "").encode()) for i, t in TEXTS)
     assert rows(byte_pairs.decode(byte_pairs.encode(docs, tokens), tokens), "doc_id", "ids", "decoded") == expected
+    assert rows(byte_pairs.encode(docs, tokens, decoded=True), "doc_id", "ids", "decoded") == expected
     texts = dict(TEXTS[:9])
     for r in token_counts.section_tokens(docs.where("doc_id < 9"), tokens).collect():
         text = texts.get(r.doc_id, TEXTS[-1][1]) or ""
