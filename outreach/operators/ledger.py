@@ -19,7 +19,6 @@ from outreach.plans.intake import (
     DECISIONS_CTE,
     HISTORY_DECISIONS_CTE,
     RESEND_DECISIONS_CTE,
-    MESSAGE_COLUMNS,
     PATIENT_COLUMNS,
     IntakeBatch,
     IntakeOptions,
@@ -276,6 +275,7 @@ def withdraw_opted_out(messages: DataFrame, visits: DataFrame, patients: DataFra
         .join(visits.select("VisitID", "PatientID"), "VisitID")
         .join(opted, "PatientID", "left_semi")
         .select("MessageID", F.lit(8).alias("ReasonID"), F.lit(None).cast("string").alias("Address"))
+        .distinct()
     )
     return patch_rows(messages, targets, "MessageID")
 
@@ -309,11 +309,6 @@ def reason_comments(messages: DataFrame, practices: DataFrame, practice_code: st
     )
 
 
-def ledger_rows(messages: DataFrame) -> DataFrame:
-    return messages.select(*MESSAGE_COLUMNS)
-
-
-
 # Reference SQL (DuckDB).
 DELETE_ROWS_SQL = """WITH r AS (SELECT DISTINCT PatientID FROM optout_events WHERE action = 'ERASE'
                  AND PatientID IN (SELECT PatientID FROM patients)),

@@ -10,13 +10,13 @@ parameters (practice, report dates) are keyword arguments with defaults.
 from __future__ import annotations
 
 import os
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outreach.functions.ids import dense_ids, max_or_zero
-from outreach.operators import analytics, eligibility, entities, events, ledger, normalize, reports, validate
+from outreach.operators import analytics, eligibility, entities, events, ledger, normalize, patients, reports, validate
 from outreach.plans.intake import (
     LEDGER_COLUMNS, PATIENT_COLUMNS, VISIT_COLUMNS, IntakeBatch, IntakeOptions, natural_message_key,
 )
@@ -25,13 +25,14 @@ from outreach.session import materialize, work_dir
 from outreach.sources import notices as notice_ops
 from outreach.sources.intake import READ_INTAKE_COLUMNS
 from outreach.sources.sinks import write_csv, write_table
-from outreach.sources.tables import Tables
+from outreach.sources.tables import Tables, table_path
 
 REPORT_DAY = date(2024, 7, 1)
 REPORT_TIME = datetime(2024, 7, 1, 0, 0, 0)
 STATE_TIME = datetime(2024, 4, 1, 0, 0, 0)
 MODEL_SPLIT = datetime(2024, 5, 1, 0, 0, 0)
 DEFAULT_PRACTICE = "LAKESIDE"
+REMINDER_DELAY = timedelta(days=3)
 
 
 def _tables(spark: SparkSession, folder: str) -> Tables:
@@ -327,6 +328,19 @@ def delete_rows(spark: SparkSession, folder: str) -> DataFrame:
     return outcome
 
 
+def erase_patients(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients erased on request with all rows that refer to them: rows
+    removed per table, with the remaining tables written."""
+    t = _tables(spark, folder)
+    names = ("patients", "visits", "messages", "survey_answers", "intake_rows")
+    keys = materialize(patients.erasure_keys(t.optout_events, t.visits), "erasure-keys")
+    counts, kept = patients.erase_patients(keys, {name: getattr(t, name) for name in names})
+    out = work_dir(spark, "erased")
+    for name, rows in kept.items():
+        write_table(rows, table_path(out, name))
+    return counts
+
+
 def delivery_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Current delivery state per message; the ledger with these reasons is written."""
     t = _tables(spark, folder)
@@ -414,11 +428,27 @@ def client_report(spark: SparkSession, folder: str, report_day: date = REPORT_DA
     """Report CSV of unreported ledger rows, then visits stamped as reported."""
     t = _tables(spark, folder)
     out = work_dir(spark, "client_report")
-    report = reports.view_report(t.messages, t.visits).coalesce(1)
+    report = reports.view_report(t.messages, t.visits)
     write_csv(report, os.path.join(out, "report"))
     return _written(spark, reports.stamp_reported(t.visits, t.messages, report_day), os.path.join(out, "visits"))
 
 
+def contact_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How each patient's phone and email changed from export to export."""
+    return patients.contact_history(_batch(spark, folder).typed, _tables(spark, folder).patients)
+
+
+def reminder_candidates(spark: SparkSession, folder: str, as_of: datetime = REPORT_TIME,
+                        delay: timedelta = REMINDER_DELAY) -> DataFrame:
+    """Visits whose initial message has had no answer for ``delay``."""
+    t = _tables(spark, folder)
+    return patients.reminder_candidates(
+        t.messages, t.visits, t.visit_practices, t.practices, t.survey_answers, as_of, delay)
+
+
+REMINDER_CANDIDATES_SQL = patients.reminder_candidates_sql(REPORT_TIME, REMINDER_DELAY)
+
+
 # ---- analytics -------------------------------------------------------------
 
 def answer_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -430,6 +460,12 @@ def contact_quality(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.contact_quality(_tables(spark, folder).intake_rows)
 
 
+def survey_fatigue(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer rate by how often the patient was surveyed just before."""
+    t = _tables(spark, folder)
+    return patients.survey_fatigue(t.messages, t.visits, t.survey_answers)
+
+
 def unmessaged_visits(spark: SparkSession, folder: str, as_of: date = REPORT_DAY) -> DataFrame:
     t = _tables(spark, folder)
     return analytics.unmessaged_visits(t.visits, t.messages, as_of)

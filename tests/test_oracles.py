@@ -2,7 +2,7 @@
 
 import pytest
 
-from outreach.operators import analytics, eligibility, entities, events, ledger, normalize, reports, validate
+from outreach.operators import analytics, eligibility, entities, events, ledger, normalize, patients, reports, validate
 from outreach.plans import jobs
 from outreach.sources import intake, notices
 from tests.compare import duck, same_rows
@@ -19,6 +19,7 @@ CASES = {
     "classify_phone_lines": (jobs.classify_phone_lines, normalize.CLASSIFY_PHONE_LINES_SQL),
     "client_report": (jobs.client_report, reports.CLIENT_REPORT_SQL),
     "constraint_audit": (jobs.constraint_audit, validate.CONSTRAINT_AUDIT_SQL),
+    "contact_history": (jobs.contact_history, patients.CONTACT_HISTORY_SQL),
     "contact_quality": (jobs.contact_quality, analytics.CONTACT_QUALITY_SQL),
     "contact_suppression": (jobs.contact_suppression, eligibility.CONTACT_SUPPRESSION_SQL),
     "daily_send_volume": (jobs.daily_send_volume, analytics.DAILY_SEND_VOLUME_SQL),
@@ -28,6 +29,7 @@ CASES = {
     "delete_rows": (jobs.delete_rows, ledger.DELETE_ROWS_SQL),
     "delivery_outcomes": (jobs.delivery_outcomes, events.DELIVERY_OUTCOMES_SQL),
     "enrich_contacts": (jobs.enrich_contacts, entities.ENRICH_CONTACTS_SQL),
+    "erase_patients": (jobs.erase_patients, patients.ERASE_PATIENTS_SQL),
     "error_export": (jobs.error_export, ledger.ERROR_EXPORT_SQL),
     "extension_gate": (jobs.extension_gate, notices.EXTENSION_GATE_SQL),
     "file_disposition": (jobs.file_disposition, validate.FILE_DISPOSITION_SQL),
@@ -57,6 +59,7 @@ CASES = {
     "practice_gate": (jobs.practice_gate, validate.PRACTICE_GATE_SQL),
     "provider_scores": (jobs.provider_scores, analytics.PROVIDER_SCORES_SQL),
     "read_intake": (jobs.read_intake, intake.READ_INTAKE_SQL),
+    "reminder_candidates": (jobs.reminder_candidates, jobs.REMINDER_CANDIDATES_SQL),
     "required_fields": (jobs.required_fields, validate.REQUIRED_FIELDS_SQL),
     "resend_messages": (jobs.resend_messages, ledger.RESEND_MESSAGES_SQL),
     "resolve_providers": (jobs.resolve_providers, validate.RESOLVE_PROVIDERS_SQL),
@@ -70,6 +73,7 @@ CASES = {
     "stale_visit": (jobs.stale_visit, eligibility.STALE_VISIT_SQL),
     "suppression_by_location": (jobs.suppression_by_location, analytics.SUPPRESSION_BY_LOCATION_SQL),
     "suppression_ledger": (jobs.suppression_ledger, eligibility.SUPPRESSION_LEDGER_SQL),
+    "survey_fatigue": (jobs.survey_fatigue, patients.SURVEY_FATIGUE_SQL),
     "survey_links": (jobs.survey_links, eligibility.SURVEY_LINKS_SQL),
     "top_frequent_patients": (jobs.top_frequent_patients, analytics.TOP_FREQUENT_PATIENTS_SQL),
     "top_locations": (jobs.top_locations, analytics.TOP_LOCATIONS_SQL),
