@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outreach.functions.ids import dense_ids, max_or_zero
@@ -23,7 +23,7 @@ from outreach.plans.intake import (
 from outreach.schemas import TABLE_SCHEMAS
 from outreach.session import materialize, work_dir
 from outreach.sources import notices as notice_ops
-from outreach.sources.intake import READ_INTAKE_COLUMNS
+from outreach.sources.intake import READ_INTAKE_COLUMNS, csv_layouts, read_intake_csv
 from outreach.sources.sinks import write_csv, write_table
 from outreach.sources.tables import Tables, table_path
 
@@ -561,3 +561,28 @@ def process_intake(spark: SparkSession, folder: str) -> DataFrame:
         "MessageID", "VisitID", "TypeID", "ReasonID", "Sent", "Updated", "DTGSent", "Address", "SurveyLink",
         "Comments",
     )
+
+
+def segment_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Recipients of one intake run with the file and segment each belongs to."""
+    from outreach.plans.intake_run import run_intake
+
+    recipients = run_intake(_tables(spark, folder), work_dir(spark, "intake")).recipients
+    return recipients.select("source_file", "segment_name", *(F.col(f"`{c}`").alias(c.split(".")[-1]) for c in reports.SEGMENT_COLUMNS))
+
+
+def csv_intake_run(spark: SparkSession, folder: str, csv_folder: str, source_file: Column) -> DataFrame:
+    """The intake run over the CSV files under ``csv_folder`` instead of the
+    stored intake rows. Writes the stored tables as the next run needs them
+    and a report of files that lack columns; returns the whole new ledger.
+    ``source_file`` gives bucket and key of a file from column ``path``."""
+    from outreach.plans.intake_run import run_intake, tables_after
+
+    out = work_dir(spark, "csv_intake")
+    layouts = materialize(csv_layouts(spark, csv_folder), "csv-layouts")
+    write_table(layouts.where(F.size("missing") > 0), os.path.join(out, "incomplete_files"))
+    rows = materialize(read_intake_csv(spark, csv_folder, layouts, source_file), "csv-rows")
+    t = _tables(spark, folder).replace(intake_rows=rows)
+    for name, table in tables_after(t, run_intake(t, os.path.join(out, "run"))).items():
+        write_table(table, table_path(os.path.join(out, "tables"), name))
+    return spark.read.parquet(table_path(os.path.join(out, "tables"), "messages"))

@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from outreach.functions import oracle as o
 from outreach.functions.dates import parse_intake_date
@@ -21,53 +18,41 @@ from outreach.sources.notices import practice_by_bucket, route_files
 VERSION_COLUMNS = [c for c in INTAKE_COLUMNS if c != "SurveyRequestID"]
 
 
-def read_intake_csv(spark: SparkSession, paths: Sequence[str], source_prefix: str | None = None) -> DataFrame:
-    """Read intake CSV files into the raw ``intake_rows`` shape.
+# Columns that some practices' exports leave out.
+OPTIONAL_COLUMNS = ("UUID", "VisitNumber")
+
+
+def csv_layouts(spark: SparkSession, path: str) -> DataFrame:
+    """The header of every non-empty CSV file under ``path``: its column
+    ``names`` in order and the required columns it is ``missing``."""
+    lines = spark.read.option("recursiveFileLookup", True).text(path).where("_metadata.file_block_start = 0")
+    first = lines.select(F.col("_metadata.file_path").alias("path"), "value", F.monotonically_increasing_id().alias("line"))
+    first = first.groupBy("path").agg(F.min(F.struct("line", "value"))["value"].alias("header"))
+    required = F.array(*(F.lit(c) for c in INTAKE_COLUMNS if c not in OPTIONAL_COLUMNS))
+    names = F.expr(r"""transform(split(header, ','), x -> regexp_replace(x, '^[\\uFEFF\\s"]+|[\\s"]+$', ''))""")
+    return first.select("path", names.alias("names")).withColumn("missing", F.array_except(required, "names"))
 
-    Files come in several header layouts (with or without UUID and
-    VisitNumber, in different positions). A multi-file CSV read binds columns
-    by position, so files are first grouped by their header line and each
-    group is read with its own all-string schema; the groups are then unioned
-    by name, missing columns becoming null. ``source_file`` is the file path,
-    or ``source_prefix`` + file name when given.
+
+def read_intake_csv(spark: SparkSession, path: str, layouts: DataFrame, source_file: Column) -> DataFrame:
+    """Read the intake CSV files under ``path`` into the shape of ``intake_rows``.
+
+    Files differ in their columns and column order, so cells are read by
+    position and then looked up by the file's own header in ``layouts`` (from
+    :func:`csv_layouts`). Missing columns and empty fields are null. A file
+    without required columns is read like any other; the row checks then
+    refuse it. ``source_file`` names a row's file from column ``path``.
     """
-    lines = spark.read.text(list(paths)).select(
-        F.col("value"), F.col("_metadata.file_path").alias("path")
-    )
-    known = "|".join(INTAKE_COLUMNS)
-    headers = (
-        lines.where(F.col("value").rlike(rf"^\uFEFF?\"?({known})\"?\s*(,|$)"))
-        .groupBy("value")
-        .agg(F.collect_set("path").alias("paths"))
-        .collect()
+    width = layouts.agg(F.max(F.size("names"))).first()[0] or 1
+    cells = [f"_c{i}" for i in range(width)]
+    rows = (
+        spark.read.schema(", ".join(f"{c} string" for c in cells))
+        .options(header=True, multiLine=True, escape='"', recursiveFileLookup=True)
+        .csv(path)
+        .select(F.col("_metadata.file_path").alias("path"), F.array(*cells).alias("cells"))
     )
-    frames = []
-    for row in headers:
-        names = [n.strip().strip('"').lstrip("\ufeff") for n in row["value"].split(",")]
-        schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-        df = (
-            spark.read.option("header", True)
-            .option("enforceSchema", False)
-            .option("multiLine", True)
-            .option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .schema(schema)
-            .csv(sorted(row["paths"]))
-            .withColumn("source_file", F.col("_metadata.file_path"))
-        )
-        frames.append(df)
-    if not frames:
-        return spark.createDataFrame([], "source_file string, " + ", ".join(f"{c} string" for c in INTAKE_COLUMNS))
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df, allowMissingColumns=True)
-    for c in INTAKE_COLUMNS:
-        if c not in out.columns:
-            out = out.withColumn(c, F.lit(None).cast("string"))
-    if source_prefix is not None:
-        out = out.withColumn("source_file", F.concat(F.lit(source_prefix), F.substring_index("source_file", "/", -1)))
-    return out.select("source_file", *INTAKE_COLUMNS)
+    rows = rows.join(bounded_broadcast(layouts.select("path", "names")), "path")
+    values = [F.expr(f"nullif(get(cells, int(array_position(names, '{c}')) - 1), '')").alias(c) for c in INTAKE_COLUMNS]
+    return rows.select(source_file.alias("source_file"), *values)
 
 
 def notified_files(notices: DataFrame) -> DataFrame:

@@ -15,12 +15,6 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
     return path
 
 
-def append_table(df: DataFrame, path: str) -> str:
-    """Append rows to the Parquet table at ``path``."""
-    df.write.mode("append").parquet(path)
-    return path
-
-
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> str:
     """Write UTF-8 CSV with a header, quotes escaped by doubling and spaces
     kept as they are. Column names with dots are written as they are."""
