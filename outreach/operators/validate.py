@@ -3,6 +3,8 @@ the stored tables' declared constraints."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,8 @@ REQUIRED_FIELDS = [
 def practice_gate(intake_rows: DataFrame, practices: DataFrame) -> DataFrame:
     """Per intake file: its practice (by bucket, the text before the first
     '/'), the rows whose PracticeName lacks the practice code (case-sensitive
-    substring; null fails) and whether the whole file is rejected."""
+    substring; null fails), whether the whole file is rejected and how many
+    rows it has."""
     practice = practice_by_bucket(practices).select("bucket", "practice_code")
     rows = intake_rows.select("source_file", "PracticeName").withColumn(
         "bucket", F.substring_index("source_file", "/", 1)
@@ -33,10 +36,11 @@ def practice_gate(intake_rows: DataFrame, practices: DataFrame) -> DataFrame:
     per_file = rows.groupBy("source_file").agg(
         F.first("practice_code", ignorenulls=True).alias("practice_code"),
         F.sum(F.when(~ok, 1).otherwise(0)).cast("bigint").alias("bad_rows"),
+        F.count(F.lit(1)).alias("rows"),
     )
     return per_file.withColumn(
         "rejected", (F.col("bad_rows") > 0) | F.col("practice_code").isNull()
-    ).select("source_file", "practice_code", "bad_rows", "rejected")
+    ).select("source_file", "practice_code", "bad_rows", "rejected", "rows")
 
 
 def provider_keys(providers: DataFrame) -> DataFrame:
@@ -169,37 +173,41 @@ FOREIGN_KEYS = [
 ]
 
 
+def _row_rules(table: str) -> str:
+    """SQL for the (check, column) pairs that one row of ``table`` breaks."""
+    spec = CONSTRAINTS[table]
+    rules = [("not_null", c, f"{c} IS NULL") for c in spec["not_null"]]
+    rules += [("length", c, f"length({c}) > {limit}") for c, limit in spec["length"].items()]
+    rules += [("range", c, f"{c} NOT BETWEEN {low} AND {high}") for c, (low, high) in spec["range"].items()]
+    found = ", ".join(f"if({broken}, struct('{check}' AS check_name, '{c}' AS column_name), NULL)" for check, c, broken in rules)
+    return f"array_compact(array({found}))"
+
+
 def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per violation: duplicate keys, nulls in required columns,
-    over-long text, codes out of range and foreign keys without a parent."""
-    parts = []
-
-    def emit(df: DataFrame, table: str, check: str, column: str, pk: str) -> None:
-        parts.append(df.select(
-            F.lit(table).alias("table_name"), F.lit(check).alias("check_name"),
-            F.lit(column).alias("column_name"), F.col(pk).cast("string").alias("key_value"),
-        ))
+    over-long text, codes out of range and foreign keys without a parent.
 
+    Each table is read once for all checks of single rows and its foreign
+    keys, and once more to count its own keys. Only keys and broken rules
+    enter the joins with parents.
+    """
+    parts = []
     for table, spec in CONSTRAINTS.items():
-        df = tables[table]
-        pk = spec["pk"]
-        dup = df.groupBy(pk).agg(F.count(F.lit(1)).alias("_n")).where((F.col("_n") > 1) & F.col(pk).isNotNull())
-        emit(dup, table, "pk", pk, pk)
-        for c in spec["not_null"]:
-            emit(df.where(F.col(c).isNull()), table, "not_null", c, pk)
-        for c, limit in spec["length"].items():
-            emit(df.where(F.length(c) > limit), table, "length", c, pk)
-        for c, (lo, hi) in spec["range"].items():
-            emit(df.where(F.col(c).isNotNull() & ((F.col(c) < lo) | (F.col(c) > hi))), table, "range", c, pk)
-    for child, ccol, parent, pcol in FOREIGN_KEYS:
-        c = tables[child]
-        p = tables[parent].select(F.col(pcol).alias(ccol)).where(F.col(ccol).isNotNull())
-        orphans = c.where(F.col(ccol).isNotNull()).join(p, ccol, "left_anti")
-        emit(orphans, child, "fk", ccol, CONSTRAINTS[child]["pk"])
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        pk, name = spec["pk"], F.lit(table).alias("table_name")
+        keys = tables[table].where(F.col(pk).isNotNull()).groupBy(pk).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        parts.append(keys.select(name, F.lit("pk").alias("check_name"), F.lit(pk).alias("column_name"),
+                                 F.col(pk).cast("string").alias("key_value")))
+        links = [(column, parent, key) for child, column, parent, key in FOREIGN_KEYS if child == table]
+        rows = tables[table].select(F.col(pk).cast("string").alias("key_value"), *(c for c, _, _ in links),
+                                    F.expr(_row_rules(table)).alias("broken"))
+        for column, parent, key in links:
+            known = tables[parent].select(F.col(key).alias(column)).where(F.col(column).isNotNull()).distinct()
+            rows = rows.join(bounded_broadcast(known.withColumn("known", F.lit(True))), column, "left")
+            rows = rows.withColumn("broken", F.expr(
+                f"if({column} IS NOT NULL AND known IS NULL,"
+                f" array_append(broken, struct('fk' AS check_name, '{column}' AS column_name)), broken)")).drop("known")
+        parts.append(rows.select("key_value", F.inline("broken")).select(name, "check_name", "column_name", "key_value"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 # Reference SQL (DuckDB).

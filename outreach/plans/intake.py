@@ -161,12 +161,12 @@ class IntakeBatch:
 
     @cached_property
     def files(self) -> DataFrame:
-        """Every notified file with route, extension check, practice check
-        and the first applicable refusal cause."""
+        """Every notified file with route, extension check, practice check,
+        number of rows and the first applicable refusal cause."""
         files = extension_gate(notified_files(self.t.file_notices), self.o.allowed_extensions)
         practice = practice_by_bucket(self.t.practices).select("bucket", "practice_code")
         files = files.join(bounded_broadcast(practice), "bucket", "left")
-        gate = self.gate.select("source_file", F.col("rejected").alias("_gate_rejected"))
+        gate = self.gate.select("source_file", F.col("rejected").alias("_gate_rejected"), "rows")
         files = files.join(gate, "source_file", "left")
         cause = (
             F.when(F.col("route") == "error", F.lit("unknown_prefix"))
@@ -174,7 +174,7 @@ class IntakeBatch:
             .when(F.col("practice_code").isNull(), F.lit("unknown_practice"))
             .when(F.coalesce(F.col("_gate_rejected"), F.lit(False)), F.lit("practice"))
         )
-        return files.withColumn("cause", cause).drop("_gate_rejected")
+        return files.withColumn("cause", cause).withColumn("rows", F.coalesce("rows", F.lit(0))).drop("_gate_rejected")
 
     @cached_property
     def accepted_files(self) -> DataFrame:
@@ -192,6 +192,12 @@ class IntakeBatch:
         rows = self.typed.join(self.accepted_files.select("source_file"), "source_file", "left_semi")
         return with_quarantine_reasons(rows, self.t.providers)
 
+    def write_shared_stages(self) -> None:
+        """Write the file list and the checked rows once. A run with all its
+        outputs reads them many times; a single report needn't pay for that."""
+        self.files = self._materialize(self.files)
+        self.checked = self._materialize(self.checked)
+
     @cached_property
     def quarantined(self) -> DataFrame:
         return self.checked.where(F.size("reasons") > 0)
@@ -202,7 +208,7 @@ class IntakeBatch:
         Typing leaves them out, as nothing tells their versions apart."""
         rows = self.t.intake_rows.where(F.coalesce(clean("SurveyRequestID"), F.lit("")) == "")
         rows = rows.join(self.accepted_files.select("source_file"), "source_file", "left_semi")
-        return with_quarantine_reasons(rows, self.t.providers)
+        return with_quarantine_reasons(self._materialize(rows), self.t.providers)
 
     @cached_property
     def kept(self) -> DataFrame:
@@ -216,6 +222,17 @@ class IntakeBatch:
         )
         return self._materialize(best.select("SurveyRequestID", "k.*"))
 
+    @cached_property
+    def superseded(self) -> DataFrame:
+        """Raw rows of accepted files that another version stands for: how many
+        (``rows``) per file and request id. With the kept and the quarantined
+        rows they add up to all rows of these files."""
+        taken = self.kept.select("source_file", "SurveyRequestID", F.lit(1).alias("taken"))
+        rows = self.checked.select("source_file", "SurveyRequestID", "raw_rows", "reasons").join(
+            taken, ["source_file", "SurveyRequestID"], "left")
+        rest = F.expr("raw_rows - if(size(reasons) > 0, 1, coalesce(taken, 0))")
+        return rows.select("source_file", "SurveyRequestID", rest.alias("rows")).where("rows > 0")
+
     # ---- patients and contacts -----------------------------------------
     @cached_property
     def new_patients(self) -> DataFrame:
@@ -391,7 +408,8 @@ class IntakeBatch:
 
     @cached_property
     def fresh_ledger(self) -> DataFrame:
-        return with_dedup_key(self.candidates).join(self.ledger_keys, ["VisitID", "TypeID", "_dkey"], "left_anti").drop("_dkey")
+        fresh = with_dedup_key(self.candidates).join(self.ledger_keys, ["VisitID", "TypeID", "_dkey"], "left_anti")
+        return self._materialize(fresh.drop("_dkey"))  # read to number the rows and again to write them
 
     @cached_property
     def message_ids(self) -> DataFrame:

@@ -87,7 +87,7 @@ def read_intake(spark: SparkSession, folder: str) -> DataFrame:
 def practice_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Intake files whose rows do not all carry their practice code."""
     t = _tables(spark, folder)
-    return validate.practice_gate(t.intake_rows, t.practices)
+    return validate.practice_gate(t.intake_rows, t.practices).drop("rows")
 
 
 def required_fields(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,7 +84,8 @@ def read_intake(intake_rows: DataFrame, notices: DataFrame, practices: DataFrame
     the smallest by the remaining raw columns (table order, nulls first) is
     kept; ``min`` over a struct lets partial aggregation shrink repeats before
     the shuffle. The result keeps the raw columns and adds the parsed ids,
-    age and dates, the file's route, arrival time and practice settings.
+    age and dates, the file's route, arrival time and practice settings, and how
+    many raw rows of the file carry the id (``raw_rows``).
     """
     files = notified_files(notices).select("source_file", "bucket", "object_key", "route", "as_of")
     rows = intake_rows.withColumn("SurveyRequestID", strip_ws("SurveyRequestID")).where(
@@ -92,9 +93,9 @@ def read_intake(intake_rows: DataFrame, notices: DataFrame, practices: DataFrame
     )
     rows = rows.join(files.select("source_file"), "source_file", "left_semi")
     picked = rows.groupBy("source_file", "SurveyRequestID").agg(
-        F.min(F.struct(*VERSION_COLUMNS)).alias("v")
+        F.min(F.struct(*VERSION_COLUMNS)).alias("v"), F.count(F.lit(1)).alias("raw_rows")
     )
-    typed = picked.select("source_file", "SurveyRequestID", "v.*")
+    typed = picked.select("source_file", "SurveyRequestID", "v.*", "raw_rows")
     typed = typed.join(files, "source_file")
     practice = practice_by_bucket(practices).select(
         "bucket", "practice_code", "PlanID", "age_min", "go_live", "template_sms", "template_email"
@@ -109,6 +110,7 @@ def read_intake(intake_rows: DataFrame, notices: DataFrame, practices: DataFrame
         parse_intake_date("DateOfService").alias("DateOfService_d"),
         parse_intake_date("PostDate").alias("PostDate_d"),
         parse_intake_date("DateOfDeath").alias("DateOfDeath_d"),
+        "raw_rows",
     )
 
 

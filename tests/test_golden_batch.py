@@ -50,6 +50,22 @@ def test_every_row_is_kept_quarantined_or_a_copy(spark):
     quarantined = spark.read.parquet(os.path.join(out, "quarantine")).collect()
     assert kept + len(quarantined) == len(set(ROWS))
     assert sum("blank_SurveyRequestID" in r.reasons for r in quarantined) == 1
+    superseded = spark.read.parquet(os.path.join(out, "superseded")).agg(F.sum("rows")).first()[0] or 0
+    assert kept + len(quarantined) + superseded == len(ROWS)
+
+
+def test_a_run_reads_the_intake_at_most_three_times(spark):
+    tables = golden_tables(spark)
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = tables.intake_rows
+    run_intake(tables.replace(intake_rows=rows.mapInArrow(counted, rows.schema)), tempfile.mkdtemp(prefix="golden-reads-"))
+    assert len(ROWS) <= seen.value <= 3 * len(ROWS)
 
 
 def test_a_stored_line_type_counts_without_a_phone(spark):
