@@ -116,12 +116,10 @@ def score(docs: DataFrame, model: Classifier, text: str = "text", name: str = "s
     texts have no features and get the score of the bias alone."""
     weights = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def scored(texts):
-        import pandas as pd
-
-        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+    @F.arrow_udf("double")
+    def scored(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
         parts = [weights.value.scores(part.column("text")) for part in pieces(iter([batch]), size=PIECE)]
-        return pd.Series(np.concatenate(parts) if parts else np.zeros(0))
+        return pa.array(np.concatenate(parts) if parts else np.zeros(0))
 
     return docs.withColumn(name, scored(F.col(text)))
