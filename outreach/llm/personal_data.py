@@ -1,8 +1,9 @@
 """Find and redact personal data in whole texts.
 
 High-recall patterns propose spans, which may overlap. Spans that pass the
-exact format rule of their kind always count. Boosted trees, trained on these,
-then judge the rest by format and context.
+exact format rule of their kind always count, and so do phone numbers that a
+plus sign or a word such as "call" before them gives away. Boosted trees,
+trained on these, then judge the rest by format and context.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outreach.session import materialize
+
 KINDS = ("email", "ip", "card", "phone")
 # The patterns of the four kinds. Possessive quantifiers and the look-behind
 # only save time: they skip starts that can't match. The last proposes shorter
@@ -28,6 +31,7 @@ PATTERNS = {
 }
 CONTEXT = 24  # characters before a span
 HINTS = r"(?i)(?:phone|call|tel|fax|mobile|card|visa|mail|contact|address|server|host|ip)[^A-Za-z0-9]*$"
+PHONE_HINTS = r"(?i)\b(?:phone|telephone|call|tel|fax|mobile)(?: (?:number|no|me|us|at|on))*[^A-Za-z0-9]*$"
 SAMPLE_SPANS = 20_000
 PRECISION = 0.95
 FEATURES = ("digits", "letters", "breaks", "length", "plus", "bracket", "dots", "at_sign", "hint", "after_letter", "after_digit", "after_mark", "kind_no")
@@ -55,7 +59,8 @@ PASSES = f"""CASE source WHEN 'email' THEN true
   WHEN 'card' THEN char_length(number) BETWEEN 12 AND 19 AND {LUHN}
   WHEN 'phone' THEN char_length(number) BETWEEN 9 AND 15
   ELSE false END"""
-LOOKS_RIGHT = "passes OR (source = 'local' AND startswith(hit, '+') AND char_length(number) BETWEEN 9 AND 15)"
+LOOKS_RIGHT = f"""passes OR (source = 'local' AND char_length(number) BETWEEN 9 AND 15
+  AND (startswith(hit, '+') OR before RLIKE r'{PHONE_HINTS}'))"""
 
 
 def proposed(docs: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
@@ -87,12 +92,12 @@ class SpanModel:
     least: dict[str, float]
 
     def chosen(self, spans: DataFrame) -> DataFrame:
-        """The spans to redact: those that pass, and those that score enough."""
+        """The spans to redact: those that look right, and those that score enough."""
         if not self.least:
-            return spans.where("passes").select(*(c for c in spans.columns if c not in FEATURES))
+            return spans.where("looks_right").drop(*FEATURES)
         scored = _scored(self.trees, spans)
         limits = " ".join(f"WHEN '{kind}' THEN {value!r}D" for kind, value in self.least.items())
-        return scored.where(f"passes OR probability >= CASE kind {limits} ELSE 2D END").drop("probability")
+        return scored.where(f"looks_right OR probability >= CASE kind {limits} ELSE 2D END").drop("probability")
 
 
 def _scored(trees: GBTClassificationModel, spans: DataFrame) -> DataFrame:
@@ -104,20 +109,20 @@ def _scored(trees: GBTClassificationModel, spans: DataFrame) -> DataFrame:
 def train(spans: DataFrame, sample: int = SAMPLE_SPANS, precision: float = PRECISION) -> SpanModel:
     """Learn from at most ``sample`` proposed spans which ones look right.
 
-    Three quarters train the trees. On the others, each kind gets the lowest
-    threshold from which at least ``precision`` of its spans look right; a kind
-    that never gets there adds nothing, nor does any if all or no spans do.
+    Each kind gives an equal share of the sample, picked by a hash of document
+    and place, so that neither a common format nor a common kind fills it.
+    Then all spans are scored, and each kind gets the lowest threshold from
+    which at least ``precision`` of its spans look right. A kind that never
+    gets there adds nothing, nor does any if all or no spans look right.
     """
-    label = F.col("looks_right").cast("double").alias("label")
-    some = spans.select("kind", label, *FEATURES).withColumn("turn", F.xxhash64("kind", *FEATURES, "label"))
-    rows = some.orderBy("turn").limit(sample).withColumn("held", F.expr("rand(7) < 0.25")).collect()
-    if len({r["label"] for r in rows if not r["held"]}) < 2:
+    some = spans.select("kind", F.col("looks_right").cast("double").alias("label"), *FEATURES, F.xxhash64("id", "text_key", "start", "kind_no").alias("turn"))
+    rows = [r for kind in KINDS for r in some.where(F.col("kind") == kind).orderBy("turn").limit(sample // len(KINDS)).collect()]
+    if len({r["label"] for r in rows}) < 2:
         return SpanModel(None, {})
-    kept = spans.sparkSession.createDataFrame(rows, "kind string, label double, " + ", ".join(f"{f} double" for f in FEATURES) + ", turn long, held boolean").coalesce(1)
-    ready = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(kept.where("NOT held"))
-    trees = GBTClassifier(maxIter=8, maxDepth=4, seed=7).fit(ready)
-    tested = _scored(trees, kept.where("held").withColumnRenamed("label", "truth"))
-    steps = tested.groupBy("kind", F.floor(F.col("probability") * 100).alias("step")).agg(F.sum("truth").alias("right"), F.count("*").alias("all")).collect()
+    kept = spans.sparkSession.createDataFrame(rows, some.schema).coalesce(1)
+    trees = GBTClassifier(maxIter=8, maxDepth=4, seed=7).fit(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(kept))
+    steps = _scored(trees, spans).groupBy("kind", F.floor(F.col("probability") * 100).alias("step")).agg(
+        F.count_if("looks_right").alias("right"), F.count("*").alias("all")).collect()
     least = {}
     for kind in KINDS:
         right = total = 0
@@ -134,11 +139,11 @@ def find(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     Returns a row per document: ``key``, ``text_key`` (a hash of the text) and
     ``spans``, an array of ``start``, ``end`` (characters, end exclusive),
     ``kind`` and ``passes`` (by exact rule), in order of start and kind. A span
-    that only the trees chose is left out where it overlaps one that passes.
+    that doesn't pass is left out where it overlaps one that does.
     Null and empty texts have none. Equal rows get equal results.
     """
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
-    spans = proposed(rows, ["id", "text_key"])
+    spans = materialize(proposed(rows, ["id", "text_key"]).distinct(), "personal-data-spans")
     picked = train(spans).chosen(spans)
     one = F.struct("start", F.expr(f"array_position(array({', '.join(repr(k) for k in KINDS)}), kind)").alias("no"), "end", "kind", "passes")
     found = picked.groupBy("id", "text_key").agg(F.array_sort(F.collect_set(one)).alias("found"))

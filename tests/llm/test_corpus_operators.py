@@ -252,3 +252,12 @@ def test_quality_on_held_out_texts(spark, none):
     unlabelled = quality.train(docs, labels.where("false"), F.lit(False))
     assert {r.score for r in quality.score(docs, unlabelled).collect()} == {0.5}
     assert quality.score(none, model).count() == 0
+
+
+def test_one_common_format_does_not_hide_other_personal_data(spark):
+    # Made-up contact data on reserved hosts and numbers.
+    texts = [(i, "write to a@b.example now") for i in range(300)] + [(300, "+1 (555) 010-2030 192.0.2.204"), (301, "please call 555 010 2030 today"), (302, "rows 555 010 2030")]
+    spans = personal_data.proposed(spark.createDataFrame(texts, "id long, text string").withColumn("text_key", F.xxhash64("text")), ["id", "text_key"])
+    for sample in (8, 4000):
+        chosen = personal_data.train(spans, sample).chosen(spans).where("kind = 'phone'")
+        assert {(r.id, r.start, r.end) for r in chosen.collect()} >= {(300, 0, 17), (301, 12, 24)}
