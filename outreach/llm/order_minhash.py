@@ -24,15 +24,15 @@ def with_next(docs: DataFrame, key: str = "doc_id", text: str = "text", block_by
     The first row of each block also ends the block before it, marked
     ``extra``, and the very first ends the last, so every other row finds its
     successor in its own block. Texts are shuffled once. Null keys come last;
-    rows that share a key follow the order of their texts.
+    rows that share a key follow the order of their texts within a block.
     """
     block, count = id_blocks(docs, key, text, block_bytes)
     rows = docs.select(F.col(key).alias("id"), F.coalesce(text, F.lit("")).alias("text"), block.alias("block"))
     heads = rows.groupBy("block").agg(F.max("id").alias("head"))
     by_block = Window.orderBy(F.desc("block"))  # one small row for each block
-    heads = heads.select("head", F.lag("block").over(by_block).alias("before"), F.min("block").over(Window.partitionBy()).alias("last"))
-    heads = heads.select("head", F.coalesce("before", "last").alias("also"))
-    dealt = rows.join(bounded_broadcast(heads), F.col("id").eqNullSafe(F.col("head")), "left").selectExpr(
+    heads = heads.select(F.col("block").alias("of"), "head", F.lag("block").over(by_block).alias("before"), F.min("block").over(Window.partitionBy()).alias("last"))
+    heads = heads.select("of", "head", F.coalesce("before", "last").alias("also"))
+    dealt = rows.join(bounded_broadcast(heads), (F.col("block") == F.col("of")) & F.col("id").eqNullSafe(F.col("head")), "left").selectExpr(
         "id", "text", "inline(if(also IS NULL, array(struct(block, false AS extra)),"
         " array(struct(block, false AS extra), struct(also AS block, true AS extra))))")
     order = Window.partitionBy("block").orderBy("extra", F.desc_nulls_last("id"), "text")

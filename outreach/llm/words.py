@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from outreach.session import materialize
+
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 NOT_ALPHANUMERIC = bytes(b for b in range(0x80) if not chr(b).isalnum())
 MULTIPLIER = 0x9E3779B97F4A7C15
@@ -115,14 +117,60 @@ def block_count(text_bytes: int, block_bytes: int) -> int:
     return max(1, math.ceil(text_bytes / max(block_bytes, math.isqrt(400 * text_bytes))))
 
 
+def _id_ranges(docs: DataFrame, key: str, text: str, block_bytes: int) -> list[tuple[int | None, int]]:
+    """The first id of each range, in order, and how many blocks the range
+    needs: more than one only if a single id has that much text."""
+    sizes = materialize(docs.groupBy(F.col(key).alias("id")).agg(
+        F.coalesce(F.sum(F.octet_length(text)), F.lit(0)).alias("bytes"), F.count("*").alias("rows")), "id-sizes")
+    total = sizes.agg(F.sum("bytes")).first()[0] or 0
+    most = math.ceil(total / block_count(total, block_bytes))
+    if total <= most:
+        return []
+    fine = max(1, most // 8)
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size = batch.column("bytes").to_numpy()
+            part = np.cumsum(size) // fine
+            new = np.ones(len(size), bool)
+            new[1:] = (part[1:] != part[:-1]) | (size[:-1] > fine)
+            first = np.flatnonzero(new)
+            if len(first):
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").take(pa.array(first)), pa.array(np.add.reduceat(size, first)), batch.column("rows").take(pa.array(first))],
+                    ["id", "bytes", "rows"])
+
+    parts = max(1, min(200, total // (64 * most)))
+    ordered = sizes.repartitionByRange(parts, "id").sortWithinPartitions("id")
+    ranges = ordered.mapInArrow(summed, f"id {sizes.schema['id'].dataType.simpleString()}, bytes long, rows long").collect()
+    starts, held = [], most
+    for r in sorted(ranges, key=lambda r: (r["id"] is not None, r["id"])):
+        if starts and held + r["bytes"] <= most:
+            held += r["bytes"]
+        else:
+            starts.append((r["id"], max(1, min(r["rows"], math.ceil(r["bytes"] / most)))))
+            held = r["bytes"]
+    return starts
+
+
 def id_blocks(docs: DataFrame, key: str, text: str, block_bytes: int = 3_000_000) -> tuple[Column, int]:
-    """A column that deals documents into consecutive ranges of ids with about
-    ``block_bytes`` of text each, and how many ranges there are. A lower id
-    never lies in a later block; null ids lie in the first."""
-    low, high, size = docs.agg(F.min(key), F.max(key), F.sum(F.octet_length(text))).first()
-    count = block_count(size or 0, block_bytes)
-    if count == 1 or low is None or low == high:
+    """A column that deals documents into consecutive ranges of ids with at
+    most about ``block_bytes`` of text each, and how many ranges there are.
+
+    The edges come from the bytes of text that each id has, so gaps between
+    ids and long texts don't matter. A lower id never lies in a later block,
+    and null ids come first. Where one id, or null, has more text than a block
+    may hold, its rows are dealt to several blocks by a hash of their text.
+    """
+    starts = _id_ranges(docs, key, text, block_bytes)
+    if sum(n for _, n in starts) < 2:
         return F.lit(0), 1
-    width = (high - low) // count + 1
-    block = F.expr(f"coalesce(`{key}` div {width}L - ({low}L div {width}L), 0L)").cast("int")
-    return block, count + 1
+    # Place 0 is for ids before the first edge: nulls, or else the lowest ids.
+    edges, parts = [i for i, _ in starts[1:]], [n for _, n in starts]
+    last = np.cumsum(parts) - 1
+    listed = lambda values: f"cast(split('{','.join(map(str, values))}', ',') AS array<bigint>)"
+    steps = [1 << i for i in reversed(range(len(edges).bit_length()))]
+    place = (f"aggregate({listed(steps)}, 0L, (at, step) -> if(get({listed(edges)}, int(at + step - 1)) <= `{key}`, at + step, at)"
+             if edges else "aggregate(array(0L), 0L, (at, step) -> at")
+    spread = f" - pmod(xxhash64(`{text}`), get({listed(parts)}, int(at)))" if max(parts) > 1 else ""
+    return F.expr(f"{place}, at -> int(get({listed(last)}, int(at)){spread}))"), int(last[-1]) + 1

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 from outreach.llm import (
     byte_pairs, decontaminate, language_model, order_minhash, personal_data, quality, simhash, substrings, token_counts, token_files,
 )
+from outreach.llm.words import id_blocks
 from outreach.session import work_dir
 
 SCHEMA = "doc_id long, text string, id string, n_words int, spans string"
@@ -261,3 +262,16 @@ def test_one_common_format_does_not_hide_other_personal_data(spark):
     for sample in (8, 4000):
         chosen = personal_data.train(spans, sample).chosen(spans).where("kind = 'phone'")
         assert {(r.id, r.start, r.end) for r in chosen.collect()} >= {(300, 0, 17), (301, 12, 24)}
+
+
+@pytest.mark.parametrize("ids", [
+    [*range(400), 10**12], [None] * 300 + [*range(100)], [7] * 300 + [*range(100)], [None] * 400, [None, *range(-200, 200)]])
+def test_blocks_hold_bounded_text_in_order_of_ids(spark, ids):
+    docs = spark.createDataFrame([(i, f"{n:05d}" * 20) for n, i in enumerate(ids)], "id long, text string").repartition(3)
+    block, count = id_blocks(docs, "id", "text", 4000)
+    found = docs.select("id", block.alias("block")).collect()
+    assert max(Counter(r.block for r in found).values()) <= 80 and all(0 <= r.block < count <= 30 for r in found)
+    order = sorted(found, key=lambda r: (r.block, r.id is not None, r.id or 0))
+    assert [r.id for r in order] == sorted(ids, key=lambda i: (i is not None, i or 0))
+    numbered = order_minhash.with_next(docs, "id", block_bytes=4000).where("NOT extra").collect()
+    assert len(numbered) == len(ids) and Counter(r.next_text for r in numbered) == Counter(r.text for r in numbered)
