@@ -95,6 +95,16 @@ def connected(links: DataFrame) -> DataFrame:
         roots = new.select("node", "root")
 
 
+def _groups(own: DataFrame, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The ``root`` of every distinct ``fingerprint``, and for each root the
+    smallest ``id`` among all rows of its group, ``component_id``."""
+    values = own.groupBy("fingerprint").agg(F.min("id").alias("first"))
+    roots = connected(near_links(values.select("fingerprint"), max_bits))
+    rooted = values.join(roots, values["fingerprint"] == roots["node"], "left").select(
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+    return rooted, rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents whose fingerprints are linked at ``max_bits`` or fewer
     differing bits, directly or through others.
@@ -106,18 +116,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, key: s
     which is null if no member has one.
     """
     own = materialize(fingerprints(docs, shingle, key, text), "simhash")
-    values = own.groupBy("fingerprint").agg(F.min("id").alias("first"))
-    roots = connected(near_links(values.select("fingerprint"), max_bits))
-    rooted = values.join(roots, values["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
-    groups = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    rooted, groups = _groups(own, max_bits)
     named = rooted.join(groups, "root").select(F.col("fingerprint").alias("value"), "component_id")
     return own.join(named, own["fingerprint"] == named["value"]).select(F.col("id").alias(key), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Keep of each group the document with the smallest id. Rows that share
-    an id stay or go together, and rows without an id stay."""
-    found = near_duplicates(docs, shingle, max_bits, key, text)
-    again = found.where(F.col(key) != F.col("component_id")).select(key).distinct()
-    return docs.join(again, key, "left_anti").select(*docs.columns)
+    """Keep exactly one row of each group: the one with the smallest id, and
+    among rows that share it the one with the smallest hash of its text. A row
+    without an id is kept only if no member of its group has one.
+
+    Rows are numbered in a written table, as ids may be missing or repeated.
+    """
+    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "simhash-rows")
+    rank = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("id"), F.xxhash64(text).alias("text_key"), F.col("_row").alias("row"))
+    own = materialize(fingerprints(numbered.withColumn("_rank", rank), shingle, "_rank", text), "simhash")
+    _, groups = _groups(own, max_bits)
+    return numbered.join(groups.select(F.col("component_id.row").alias("_row")), "_row", "left_semi").select(*docs.columns)

@@ -275,3 +275,9 @@ def test_blocks_hold_bounded_text_in_order_of_ids(spark, ids):
     assert [r.id for r in order] == sorted(ids, key=lambda i: (i is not None, i or 0))
     numbered = order_minhash.with_next(docs, "id", block_bytes=4000).where("NOT extra").collect()
     assert len(numbered) == len(ids) and Counter(r.next_text for r in numbered) == Counter(r.text for r in numbered)
+
+
+def test_one_row_of_each_group_stays(spark):
+    texts = [(None, sentence(1)), (None, sentence(1)), (1, sentence(2)), (1, sentence(2)), (2, sentence(3)), (3, sentence(3)), (3, sentence(4)), (4, sentence(1))]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(texts, "doc_id long, text string").repartition(3))
+    assert rows(kept, "doc_id", "text") == Counter([(4, sentence(1)), (1, sentence(2)), (2, sentence(3)), (3, sentence(4))])
