@@ -68,7 +68,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, key:
     Fingerprints of both sides are joined, which names the few items that may
     occur in a document. The document's own words then extend each hit to the
     whole shared spans. The item side is broadcast only if a count shows that
-    it is small.
+    it is small. Documents are told apart by a hash of id and text, so those
+    without an id, or with the same one, are searched like all others.
 
     Returns the columns of ``docs`` plus ``n_words``, ``n_hit`` (words inside
     shared runs), ``items`` (sorted ids, as strings, of the items found) and
@@ -76,7 +77,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, key:
     columns that ``docs`` has.
     """
     added = [prefix + name for name in ("n_words", "n_hit", "items", "clean_text")]
-    docs_ = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    own_key = F.xxhash64(key, text)
+    docs_ = docs.select(own_key.alias("id"), F.col(text).alias("text"))
     items = benchmark.select(F.col(item_key).alias("id"), F.col(item_text).alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
 
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,12 +88,12 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, key:
 
     lengths = sorted(r.size for r in items.mapInArrow(sizes, "size int").distinct().collect() if r.size)
     prints = _fingerprints(items, lengths, window, True).distinct().withColumnRenamed("id", "item")
-    found = _fingerprints(docs_.where("id IS NOT NULL"), lengths, window, False).join(bounded_broadcast(prints), ["size", "hash"]).select("id", "item").distinct()
+    found = _fingerprints(docs_, lengths, window, False).join(bounded_broadcast(prints), ["size", "hash"]).select("id", "item").distinct()
     named = found.join(bounded_broadcast(items.withColumnRenamed("id", "item")), "item")
     near = named.groupBy("id").agg(F.collect_list(F.struct(F.col("item").cast("string").alias("item"), "text")).alias("near"))
 
     near = near.select(F.col("id").alias("_near_id"), F.col("near").alias("_near"))
-    joined = docs.join(near, docs[key] == near["_near_id"], "left").drop("_near_id")
+    joined = docs.join(near, own_key == near["_near_id"], "left").drop("_near_id")
     names = docs.columns
 
     def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -281,3 +281,10 @@ def test_one_row_of_each_group_stays(spark):
     texts = [(None, sentence(1)), (None, sentence(1)), (1, sentence(2)), (1, sentence(2)), (2, sentence(3)), (3, sentence(3)), (3, sentence(4)), (4, sentence(1))]
     kept = simhash.drop_near_duplicates(spark.createDataFrame(texts, "doc_id long, text string").repartition(3))
     assert rows(kept, "doc_id", "text") == Counter([(4, sentence(1)), (1, sentence(2)), (2, sentence(3)), (3, sentence(4))])
+
+
+def test_benchmark_passages_in_documents_without_an_id(spark):
+    found = decontaminate.benchmark_hits(
+        spark.createDataFrame([(None, sentence(1)), (None, sentence(2)), (1, sentence(2))], "doc_id long, text string"),
+        spark.createDataFrame([(1, " ".join(sentence(1).split()[5:30]))], "item_id long, text string"))
+    assert rows(found, "doc_id", "n_hit") == Counter([(None, 25), (None, 0), (1, 0)])
