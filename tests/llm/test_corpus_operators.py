@@ -288,3 +288,9 @@ def test_benchmark_passages_in_documents_without_an_id(spark):
         spark.createDataFrame([(None, sentence(1)), (None, sentence(2)), (1, sentence(2))], "doc_id long, text string"),
         spark.createDataFrame([(1, " ".join(sentence(1).split()[5:30]))], "item_id long, text string"))
     assert rows(found, "doc_id", "n_hit") == Counter([(None, 25), (None, 0), (1, 0)])
+
+
+def test_quality_learns_from_four_thousand_texts(spark, monkeypatch):
+    docs = spark.range(4100).selectExpr("id AS doc_id", "concat('text ', id) AS text", "int(id % 2) AS quality")
+    monkeypatch.setattr(quality, "fit", len)
+    assert quality.train(docs.drop("quality"), docs.select("doc_id", "quality"), F.lit(False)) == 4000
