@@ -1,4 +1,4 @@
-"""Near-duplicate groups from SimHash fingerprints and multi-index hashing."""
+"""Near-duplicate groups from SimHash fingerprints and the Hamming balls around them."""
 
 from __future__ import annotations
 
@@ -53,8 +53,9 @@ def near_links(values: DataFrame, max_bits: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct ``fingerprint`` values at
     ``max_bits`` or fewer differing bits.
 
-    Every value enters the table under each member of its small Hamming ball:
-    one segment changed, the others exact. Two values are close exactly when
+    Every value enters the table under each member of its small Hamming ball,
+    the whole value with up to half of ``max_bits`` bits flipped, rounded up.
+    Two values are close exactly when
     their balls, of half the distance each, meet. A key can't hold more values
     than a ball has members, so large groups of near copies never turn into
     all their pairs; within a key, one member is compared with the others.
