@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outreach.session import materialize
@@ -128,21 +128,12 @@ def _id_ranges(docs: DataFrame, key: str, text: str, block_bytes: int) -> list[t
         return []
     fine = max(1, most // 8)
 
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            size = batch.column("bytes").to_numpy()
-            part = np.cumsum(size) // fine
-            new = np.ones(len(size), bool)
-            new[1:] = (part[1:] != part[:-1]) | (size[:-1] > fine)
-            first = np.flatnonzero(new)
-            if len(first):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(pa.array(first)), pa.array(np.add.reduceat(size, first)), batch.column("rows").take(pa.array(first))],
-                    ["id", "bytes", "rows"])
-
     parts = max(1, min(200, total // (64 * most)))
-    ordered = sizes.repartitionByRange(parts, "id").sortWithinPartitions("id")
-    ranges = ordered.mapInArrow(summed, f"id {sizes.schema['id'].dataType.simpleString()}, bytes long, rows long").collect()
+    ordered = sizes.repartitionByRange(parts, "id").withColumn("part", F.spark_partition_id())
+    order = Window.partitionBy("part").orderBy("id")
+    cut = ordered.withColumn("step", F.floor(F.sum("bytes").over(order) / fine)).withColumn(
+        "heavy", F.coalesce(F.sum((F.col("bytes") > fine).cast("int")).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    ranges = cut.groupBy("part", "step", "heavy").agg(F.min("id").alias("id"), F.sum("bytes").alias("bytes"), F.max("rows").alias("rows")).collect()
     starts, held = [], most
     for r in sorted(ranges, key=lambda r: (r["id"] is not None, r["id"])):
         if starts and held + r["bytes"] <= most:
