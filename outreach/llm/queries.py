@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outreach.llm import (
-    byte_pairs, decontaminate, language_model, order_minhash, personal_data, quality, simhash, substrings, token_counts, token_files,
+    byte_pairs, decontaminate, fill_in_middle, language_model, lexical_search, order_minhash, personal_data, quality, sentence_pieces, simhash,
+    substrings, token_counts, token_files,
 )
 from outreach.session import work_dir
 
@@ -106,6 +107,26 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", F.coalesce(id_remainder(5) == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
 
 
+def fill_in_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Rearrange half of the documents for fill-in-the-middle training, and
+    restore every text from the result."""
+    made = fill_in_middle.restore(fill_in_middle.transform(_table(spark, folder, "documents")))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def encode_sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document with the SentencePiece vocabulary and decode it again."""
+    ids = sentence_pieces.encode(_table(spark, folder, "documents"), sentence_pieces.read_model())
+    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                      F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents closest in wording to each benchmark item."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of poor quality."""
     return _scored(docs, spark, folder, "_quality").where(F.col("_quality") >= GOOD).select(*docs.columns)
