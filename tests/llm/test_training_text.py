@@ -91,12 +91,16 @@ def test_sentence_pieces_equal_the_library(spark, folder):
     assert {tuple(r) for r in queries.encode_sentence_pieces(spark, folder).collect()} == expected
 
 
-def test_sentence_piece_merges_without_the_library():
+def test_sentence_piece_merges_without_the_library(monkeypatch):
     codec = sentence_pieces.PieceCodec(sentence_pieces.read_model())
-    texts = [t or "" for t in TEXTS.values()]
-    assert [x.tolist() for x in codec.encode(texts)] == codec.library.encode(texts)
+    parts = ["▁river,", "▁" * 7 + "x", "▁" * 100, "▁" + "é" * 200, "▁" + "stone" * 30, "▁\n\n", "▁ǆ𝒳", "▁a"]
+    expected = codec.library.encode([x[1:].replace("▁", " ") for x in parts])
+    for short in (0, 48, 1000):  # all by heap, mixed, all together
+        monkeypatch.setattr(sentence_pieces, "SHORT", short)
+        ids, starts = codec.merge(parts)
+        assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == expected
     with pytest.raises(ValueError, match="differ"):
-        codec.check(["river"], [np.array([1], np.int32)])
+        codec.check(["▁river"], np.array([1]), np.array([0, 1]))
 
 
 def ranked(texts, items, k=10):
