@@ -18,6 +18,22 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
+def lookup_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, max_rows: int = BROADCAST_MAX_ROWS,
+                parts: int = 32) -> DataFrame:
+    """Left join to a table with one row per ``key``, where a single key may
+    hold a large share of ``rows``.
+
+    A table of at most ``max_rows`` rows is broadcast, so no row moves. Beyond
+    that, the rows of each key are dealt into ``parts`` groups by a hash of
+    ``spread_by``, and every group gets its own copy of the table's row.
+    """
+    if table.limit(max_rows + 1).count() <= max_rows:
+        return rows.join(F.broadcast(table), key, "left")
+    copies = table.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int"))
+    return dealt.join(copies, [key, "_part"], "left").drop("_part")
+
+
 def longest_prefix(values: DataFrame, value_col: str, prefixes: DataFrame, prefix_col: str,
                    payload: list[str]) -> DataFrame:
     """For each distinct value, the longest prefix from ``prefixes`` that it

@@ -6,6 +6,7 @@ rules, and a column form built with one ``F.expr`` call.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 from pyspark.sql import Column
@@ -40,20 +41,15 @@ def fold_case_space_sql(c: str) -> Expr:
 
 
 def _accent_table() -> tuple[str, str]:
-    """Pairs (accented letter, base letter) for the Latin blocks.
-
-    Built from Unicode canonical decomposition: every letter in Latin-1,
-    Latin Extended-A/B and Latin Extended Additional whose decomposition is
-    one base letter plus combining marks maps to that base letter.
-    """
+    """Pairs (accented letter, base letter) from all of Unicode: every character
+    whose canonical decomposition is one character plus combining marks."""
     src, dst = [], []
-    for lo, hi in [(0x00C0, 0x0250), (0x1E00, 0x1F00)]:
-        for code in range(lo, hi):
-            ch = chr(code)
-            base = "".join(x for x in unicodedata.normalize("NFD", ch) if not unicodedata.combining(x))
-            if len(base) == 1 and base != ch:
+    for ch in map(chr, range(0x80, sys.maxunicode + 1)):
+        if unicodedata.decomposition(ch):
+            base = [x for x in unicodedata.normalize("NFD", ch) if not unicodedata.category(x).startswith("M")]
+            if len(base) == 1 and base[0] != ch:
                 src.append(ch)
-                dst.append(base)
+                dst.append(base[0])
     return "".join(src), "".join(dst)
 
 
@@ -61,7 +57,7 @@ _ACCENT_SRC, _ACCENT_DST = _accent_table()
 
 
 def strip_accents_sql(c: str) -> Expr:
-    """Drop accents: precomposed Latin letters map to their base letter and
+    """Drop accents: precomposed letters map to their base letter and
     combining marks left in decomposed text are removed."""
     return Expr(rf"regexp_replace(translate({ref(c)}, {lit(_ACCENT_SRC)}, {lit(_ACCENT_DST)}), r'\p{{M}}+', '')")
 

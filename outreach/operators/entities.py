@@ -108,7 +108,7 @@ def assign_ids(batch: IntakeBatch) -> DataFrame:
         F.col("MessageID").alias("new_id"),
     )
     locs = batch.new_locations.where(~F.col("numbered")).select(
-        F.lit("location").alias("entity"), F.col("location_key").alias("natural_key"),
+        F.lit("location").alias("entity"), F.col("LocationName").alias("natural_key"),
         F.col("LocationID").alias("new_id"),
     )
     return msgs.unionByName(locs)

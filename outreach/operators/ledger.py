@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from outreach.functions.contacts import clean_email, email_ok, phone_e164
 from outreach.functions.dates import utc_wall_clock
+from outreach.functions.joins import bounded_broadcast
 from outreach.functions.text import clean
 from outreach.plans.intake import (
     DECISIONS_CTE,
@@ -28,7 +29,7 @@ from outreach.plans.intake import (
     with_line_type,
 )
 from outreach.functions import oracle as o
-from outreach.functions.sql import Expr, lit
+from outreach.functions.sql import Expr
 from outreach.plans.intake import REASON_SENTENCES
 from outreach.schemas import R_ARCHIVE
 
@@ -298,15 +299,14 @@ def delete_rows(patients: DataFrame, visits: DataFrame, optout_events: DataFrame
     return outcome, remaining
 
 
-def reason_comments(messages: DataFrame, practices: DataFrame, practice_code: str) -> DataFrame:
-    """Each ledger row's reason as a sentence; the under-age sentence names
-    the practice's minimum age and the pending one the row's time."""
-    age_min = practices.where(F.col("practice_code") == practice_code).select(F.max("age_min").alias("_age_min"))
-    value = age_min.first()["_age_min"]
-    return messages.select(
-        "MessageID", "ReasonID",
-        reason_comment("ReasonID", Expr(lit(value)), "Updated").alias("Comments"),
-    )
+def reason_comments(messages: DataFrame, visit_practices: DataFrame, practices: DataFrame) -> DataFrame:
+    """Each ledger row's reason as a sentence. The under-age sentence names the
+    minimum age of the visit's practice (0 when that is unknown), the pending
+    one the row's time."""
+    ages = visit_practices.join(bounded_broadcast(practices.select("practice_code", "age_min")), "practice_code")
+    rows = messages.join(ages.select("VisitID", "age_min"), "VisitID", "left")
+    return rows.select(
+        "MessageID", "ReasonID", reason_comment("ReasonID", Expr("coalesce(age_min, 0)"), "Updated").alias("Comments"))
 
 
 # Reference SQL (DuckDB).

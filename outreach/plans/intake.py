@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from outreach.functions.contacts import clean_email, email_ok, phone_digits_sql, phone_e164
 from outreach.functions.dates import utc_midnight, utc_wall_clock, utc_wall_clock_sql
 from outreach.functions.ids import dense_ids, max_or_zero
-from outreach.functions.joins import bounded_broadcast
+from outreach.functions.joins import bounded_broadcast, lookup_join
 from outreach.functions.sql import Expr, case, ref
 from outreach.functions.text import clean, fold_case_space, fold_case_space_sql, split_person_name
 from outreach.operators.normalize import location_parts, location_parts_sql, phone_line_types
@@ -506,20 +506,21 @@ class IntakeBatch:
 
     @cached_property
     def new_visits(self) -> DataFrame:
-        """Visits for kept request ids not stored yet."""
-        stored = self.t.visits.select(F.col("VisitID").alias("SurveyRequestID"))
-        rows = self.kept.join(stored, "SurveyRequestID", "left_anti")
+        """Visits for kept request ids not stored yet. Only rows whose location
+        has no number look it up by name."""
         parts = location_parts_sql("LocationName")
-        rows = rows.withColumn("_lid", F.expr(parts["location_id"])).withColumn(
-            "fold", F.expr(fold_case_space_sql(parts["location_name"]))
-        )
-        rows = rows.join(self.location_of_fold.withColumnRenamed("LocationID", "_bare_id"), "fold", "left")
+        named = self.kept.withColumn("_lid", F.expr(parts["location_id"]))
+        bare = named.where(F.col("_lid").isNull()).withColumn("fold", F.expr(fold_case_space_sql(parts["location_name"])))
+        found = lookup_join(bare, self.location_of_fold, "fold", "SurveyRequestID")
+        rows = named.where(F.col("_lid").isNotNull()).withColumn("LocationID", F.col("_lid")).unionByName(found.drop("fold"))
+        stored = self.t.visits.select(F.col("VisitID").alias("SurveyRequestID"))
+        rows = rows.join(stored, "SurveyRequestID", "left_anti")
         return rows.select(
             F.col("SurveyRequestID").alias("VisitID"),
             utc_wall_clock("as_of").alias("Updated"),
             F.col("PatientID_n").alias("PatientID"),
             "ProviderID",
-            F.coalesce("_lid", "_bare_id").alias("LocationID"),
+            "LocationID",
             F.col("DateOfService_d").alias("DateOfService"),
             F.col("PostDate_d").alias("DatePosted"),
             clean("VisitNumber").alias("VisitNumber"),

@@ -31,7 +31,6 @@ REPORT_DAY = date(2024, 7, 1)
 REPORT_TIME = datetime(2024, 7, 1, 0, 0, 0)
 STATE_TIME = datetime(2024, 4, 1, 0, 0, 0)
 MODEL_SPLIT = datetime(2024, 5, 1, 0, 0, 0)
-DEFAULT_PRACTICE = "LAKESIDE"
 REMINDER_DELAY = timedelta(days=3)
 
 
@@ -157,9 +156,9 @@ def survey_links(spark: SparkSession, folder: str) -> DataFrame:
     return eligibility.survey_links(_batch(spark, folder))
 
 
-def reason_comments(spark: SparkSession, folder: str, practice_code: str = DEFAULT_PRACTICE) -> DataFrame:
+def reason_comments(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return ledger.reason_comments(t.messages, t.practices, practice_code)
+    return ledger.reason_comments(t.messages, t.visit_practices, t.practices)
 
 
 def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,13 +270,14 @@ def dedup_by_type(spark: SparkSession, folder: str) -> DataFrame:
 
 def error_export(spark: SparkSession, folder: str) -> DataFrame:
     """Refused duplicates per intake file, also written as one headed CSV
-    folder per file under error/, named <stem>-errors.csv."""
+    folder per file under error/<bucket>/, named <stem>-errors.csv."""
     b = _batch(spark, folder)
     refused = ledger.error_export(b)
     out = work_dir(spark, "errors")
     rows = _written(spark, refused, os.path.join(out, "rows"))
-    named = rows.withColumn("errors_name", F.concat(notice_ops.stem_of(F.col("source_file")), F.lit("-errors.csv")))
-    write_csv(named, os.path.join(out, "error"), partition_by=["errors_name"])
+    named = rows.withColumn("errors_name", F.concat(notice_ops.stem_of(F.col("source_file")), F.lit("-errors.csv"))).withColumn(
+        "bucket", F.substring_index("source_file", "/", 1))
+    write_csv(named, os.path.join(out, "error"), partition_by=["bucket", "errors_name"])
     return rows
 
 
@@ -399,29 +399,29 @@ def view_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.view_report(t.messages, t.visits)
 
 
-def build_segment(spark: SparkSession, folder: str, practice_code: str = DEFAULT_PRACTICE) -> DataFrame:
-    """Recipient rows for the delivery service from the pending view, in the
-    service's 15-column import layout (dotted attribute names)."""
-    t = _tables(spark, folder)
-    return reports.build_segment(reports.view_pending(*_view_tables(t)), practice_code)
+def _recipients(t: Tables) -> DataFrame:
+    return reports.recipients(reports.view_pending(*_view_tables(t)), t.visit_practices, t.practices)
 
 
-# Reference SQL (DuckDB) for the segment and campaign hand-off with the
-# default parameters.
-BUILD_SEGMENT_SQL = reports.build_segment_sql(DEFAULT_PRACTICE)
-CAMPAIGN_MANIFEST_SQL = reports.campaign_manifest_sql(DEFAULT_PRACTICE, REPORT_TIME)
+def build_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Recipient rows for the delivery service from the pending view, in the
+    service's 15-column import layout (dotted attribute names). Each row names
+    the practice of its visit, null when unknown."""
+    return reports.build_segment(_recipients(_tables(spark, folder)), F.col("practice_code"))
 
 
-def campaign_manifest(spark: SparkSession, folder: str, practice_code: str = DEFAULT_PRACTICE,
-                      as_of: datetime = REPORT_TIME) -> DataFrame:
-    """Segment from the pending view, written first, then its campaign hand-off."""
+def campaign_manifest(spark: SparkSession, folder: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+    """Hand over the pending messages: a segment per practice, a list of
+    recipients without a known practice, and then a campaign per segment."""
     t = _tables(spark, folder)
     out = work_dir(spark, "campaign")
-    segment = reports.build_segment(reports.view_pending(*_view_tables(t)), practice_code)
-    write_csv(segment, os.path.join(out, "segment"))
-    written = spark.read.option("header", True).csv(os.path.join(out, "segment"))
-    manifest = reports.campaign_manifest(written, t.practices, practice_code, as_of)
-    return _written(spark, manifest, os.path.join(out, "manifest"))
+    segment = materialize(reports.build_segment(_recipients(t), F.col("practice_code"), keep=("practice_code",)), "recipients")
+    write_csv(segment.where("practice_code IS NOT NULL"), os.path.join(out, "segment"), partition_by=["practice_code"])
+    write_csv(segment.where("practice_code IS NULL").drop("practice_code"), os.path.join(out, "without_practice"))
+    return _written(spark, reports.campaign_manifest(segment, t.practices, as_of), os.path.join(out, "manifest"))
+
+
+CAMPAIGN_MANIFEST_SQL = reports.campaign_manifest_sql(REPORT_TIME)
 
 
 def client_report(spark: SparkSession, folder: str, report_day: date = REPORT_DAY) -> DataFrame:

@@ -100,6 +100,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
 # Ledger codes used throughout the jobs.
 TYPE_NONE, TYPE_PENDING, TYPE_SMS, TYPE_EMAIL = 0, 1, 2, 3
 TYPE_FOLLOWUP_SMS, TYPE_FOLLOWUP_EMAIL, TYPE_RESEND_SMS, TYPE_RESEND_EMAIL = 4, 5, 6, 7
+SMS_TYPES = (2, 4, 6)
 EMAIL_TYPES = (3, 5, 7)
 REAL_TYPES = (2, 3, 4, 5, 6, 7)
 

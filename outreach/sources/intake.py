@@ -23,14 +23,23 @@ OPTIONAL_COLUMNS = ("UUID", "VisitNumber")
 
 
 def csv_layouts(spark: SparkSession, path: str) -> DataFrame:
-    """The header of every non-empty CSV file under ``path``: its column
-    ``names`` in order and the required columns it is ``missing``."""
-    lines = spark.read.option("recursiveFileLookup", True).text(path).where("_metadata.file_block_start = 0")
-    first = lines.select(F.col("_metadata.file_path").alias("path"), "value", F.monotonically_increasing_id().alias("line"))
-    first = first.groupBy("path").agg(F.min(F.struct("line", "value"))["value"].alias("header"))
+    """The layout of every CSV file under ``path``: its column ``names`` in
+    order, the required columns it is ``missing`` (all of them if the file is
+    empty), and whether some value has a ``line_break`` in it, which shows in a
+    line with an odd number of quotes."""
+    text = spark.read.option("recursiveFileLookup", True).text(path)
+    files = spark.createDataFrame([(x.replace("file:///", "file:/", 1),) for x in text.inputFiles()], "path string")  # scans skip empty files
+    lines = text.select(
+        F.col("_metadata.file_path").alias("path"), "value", (F.col("_metadata.file_block_start") == 0).alias("top"), F.monotonically_increasing_id().alias("line"))
+    found = lines.groupBy("path").agg(
+        F.min_by("value", F.when(F.col("top"), F.col("line"))).alias("header"),
+        F.max(F.expr("""(length(value) - length(replace(value, '"'))) % 2 = 1""")).alias("line_break"))
     required = F.array(*(F.lit(c) for c in INTAKE_COLUMNS if c not in OPTIONAL_COLUMNS))
-    names = F.expr(r"""transform(split(header, ','), x -> regexp_replace(x, '^[\\uFEFF\\s"]+|[\\s"]+$', ''))""")
-    return first.select("path", names.alias("names")).withColumn("missing", F.array_except(required, "names"))
+    names = F.expr(r"""if(header IS NULL, cast(array() AS array<string>),
+        transform(split(header, ','), x -> regexp_replace(x, '^[\\uFEFF\\s"]+|[\\s"]+$', '')))""")
+    return files.join(found, "path", "left").select(
+        "path", names.alias("names"), F.coalesce("line_break", F.lit(False)).alias("line_break")
+    ).withColumn("missing", F.array_except(required, "names"))
 
 
 def read_intake_csv(spark: SparkSession, path: str, layouts: DataFrame, source_file: Column) -> DataFrame:
@@ -41,15 +50,21 @@ def read_intake_csv(spark: SparkSession, path: str, layouts: DataFrame, source_f
     :func:`csv_layouts`). Missing columns and empty fields are null. A file
     without required columns is read like any other; the row checks then
     refuse it. ``source_file`` names a row's file from column ``path``.
+
+    Files are split into many tasks, but for those with line breaks inside
+    values, which must be read from their start.
     """
     width = layouts.agg(F.max(F.size("names"))).first()[0] or 1
     cells = [f"_c{i}" for i in range(width)]
-    rows = (
-        spark.read.schema(", ".join(f"{c} string" for c in cells))
-        .options(header=True, multiLine=True, escape='"', recursiveFileLookup=True)
-        .csv(path)
-        .select(F.col("_metadata.file_path").alias("path"), F.array(*cells).alias("cells"))
-    )
+    whole = [r["path"] for r in layouts.where("line_break").select("path").collect()]
+    name = F.col("_metadata.file_path")
+
+    def read(line_breaks: bool, own: Column) -> DataFrame:
+        options = {"header": True, "multiLine": line_breaks, "escape": '"', "recursiveFileLookup": True}
+        rows = spark.read.schema(", ".join(f"{c} string" for c in cells)).options(**options).csv(path)
+        return rows.where(own).select(name.alias("path"), F.array(*cells).alias("cells"))
+
+    rows = read(False, ~name.isin(whole)).unionByName(read(True, name.isin(whole))) if whole else read(False, F.lit(True))
     rows = rows.join(bounded_broadcast(layouts.select("path", "names")), "path")
     values = [F.expr(f"nullif(get(cells, int(array_position(names, '{c}')) - 1), '')").alias(c) for c in INTAKE_COLUMNS]
     return rows.select(source_file.alias("source_file"), *values)

@@ -7,9 +7,9 @@ event must still win when it is newer by event time, so no key may be
 forgotten. The folds are "latest wins" (``max`` over an ordering struct) and
 counts of distinct events, so arrival order never changes the result.
 
-Updated keys leave each micro-batch through :class:`BatchDeltaSink`, which
-writes them to a folder named by the batch id, overwriting it if the batch is
-replayed after a failure. The current table is the newest row per key.
+Updated keys leave each micro-batch through :class:`BatchDeltaSink`. The current
+table is the newest row per key, read from the last snapshot and the batches
+after it.
 """
 
 from __future__ import annotations
@@ -17,36 +17,62 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from outreach.operators.events import DELIVERY_STATES, OPT_ACTIONS, ANSWER_ORDER, _lookup
+from outreach.sources.runs import RunLog
+
+
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass
 class BatchDeltaSink:
-    """Per-batch upsert target: ``<root>/batch_id=<n>`` holds the rows a
-    micro-batch changed. Replaying a batch rewrites its own folder only."""
+    """Keeps the rows that each micro-batch changed, and after every
+    ``snapshot_every`` batches a snapshot: the newest row per key up to there.
+
+    A batch that is replayed after a failure is skipped if it was complete and
+    written anew otherwise.
+    """
 
     root: str
     keys: tuple[str, ...]
+    snapshot_every: int = 20
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(self.root, f"batch_id={batch_id}"))
+    def _logs(self, spark: SparkSession) -> tuple[RunLog, RunLog]:
+        return RunLog(spark, os.path.join(self.root, "batches")), RunLog(spark, os.path.join(self.root, "snapshots"))
 
-    def current(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
-        """The newest row per key over all committed batches."""
-        reader = spark.read
-        if schema:
-            reader = reader.schema(schema + ", batch_id bigint")
-        rows = reader.parquet(self.root)
-        value_cols = [c for c in rows.columns if c not in self.keys and c != "batch_id"]
-        latest = rows.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("_v")
-        )
-        return latest.select(*self.keys, "_v.*")
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        batches, snapshots = self._logs(df.sparkSession)
+        done = batches.finished()
+        if batch_id not in done:
+            df.write.mode("overwrite").parquet(batches.path("rows", batch_id))
+            batches.finish(batch_id)
+            done.append(batch_id)
+        last = max(snapshots.finished(), default=-1)
+        if sum(run > last for run in done) >= self.snapshot_every:
+            schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+            self.current(df.sparkSession, schema).write.mode("overwrite").parquet(snapshots.path("rows", batch_id))
+            snapshots.finish(batch_id)
+
+    def current(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The newest row per key over all complete batches."""
+        batches, snapshots = self._logs(spark)
+        last = max(snapshots.finished(), default=-1)
+        later = [run for run in batches.finished() if run > last]
+        parts = [log.read("rows", runs, schema) for log, runs in ((snapshots, [last] if last >= 0 else []), (batches, later)) if runs]
+        if not parts:
+            return spark.createDataFrame([], schema)
+        rows = reduce(DataFrame.unionByName, parts)
+        values = [c for c in rows.columns if c not in self.keys and c != "run"]
+        return rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("run")).alias("_v")).select(*self.keys, "_v.*")
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema, max_files: int | None = None) -> DataFrame:
@@ -66,7 +92,8 @@ def table_stream(spark: SparkSession, folder: str, name: str, schema, max_files:
 
 def start(updates: DataFrame, sink: BatchDeltaSink, checkpoint: str, available_now: bool = True,
           transform: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
-    """Run ``updates`` in update mode into ``sink`` with its progress in ``checkpoint``."""
+    """Run ``updates`` in update mode into ``sink`` with its progress in
+    ``checkpoint``. The state lies in RocksDB, so it may outgrow the memory."""
 
     def each_batch(df: DataFrame, batch_id: int) -> None:
         sink.write(transform(df) if transform else df, batch_id)
@@ -75,7 +102,15 @@ def start(updates: DataFrame, sink: BatchDeltaSink, checkpoint: str, available_n
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    conf = updates.sparkSession.conf
+    before = {key: conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        conf.set(key, value)
+    try:
+        return writer.start()  # the query keeps these settings
+    finally:
+        for key, value in before.items():
+            conf.unset(key) if value is None else conf.set(key, value)
 
 
 # ---- opt-outs --------------------------------------------------------------

@@ -7,85 +7,41 @@ took. Within a micro-batch files are taken in order of arrival time, then
 name, exactly as the batch run orders them, so the stream ends with the same
 ledger rows and entities as one batch run over the same files.
 
-Every output of micro-batch ``n`` is written to ``<out_root>/<output>/batch_id=n``
-with overwrite, and later batches read only ``batch_id < n``. A micro-batch
-replayed after a failure therefore rewrites its own outputs and nothing is
-written twice; Spark's checkpoint under ``<out_root>/progress`` records which
-notices were taken, so a restart resumes where the last run stopped. Within a
-run the campaign hand-off is written after the ledger rows and segments.
+A micro-batch is one run of a :class:`~outreach.sources.runs.RunLog`: it counts
+once all its outputs are complete. After a stop, Spark's checkpoint under
+``<out_root>/progress`` hands out the same notices again, and the batch is
+written anew, or skipped if it was complete. The campaign hand-off is written
+after the ledger rows and segments.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from outreach.plans.intake import LEDGER_COLUMNS, PATIENT_COLUMNS, VISIT_COLUMNS, IntakeOptions
-from outreach.plans.intake_run import run_intake
-from outreach.schemas import FILE_NOTICES
+from outreach.plans.intake import LEDGER_COLUMNS, IntakeOptions
+from outreach.plans.intake_run import append_run
+from outreach.schemas import FILE_NOTICES, MESSAGES
 from outreach.session import work_dir
+from outreach.sources.runs import RunLog
 from outreach.sources.tables import Tables
 from outreach.streaming.feeds import table_stream
 
 
-def _earlier(spark: SparkSession, out_root: str, name: str, batch_id: int | None) -> DataFrame | None:
-    """Union of output ``name`` from micro-batches before ``batch_id`` (all when None)."""
-    try:
-        df = spark.read.parquet(os.path.join(out_root, name))
-    except AnalysisException:
-        return None
-    if batch_id is not None:
-        df = df.where(F.col("batch_id") < batch_id)
-    return df.drop("batch_id")
-
-
-def process_notice_batch(base: Tables, notices: DataFrame, batch_id: int, out_root: str,
-                         options: IntakeOptions | None = None) -> None:
-    """Run the intake for one micro-batch of notices."""
-    spark = base.spark
-    earlier = {n: _earlier(spark, out_root, n, batch_id) for n in
-               ("patients", "locations", "visits", "messages", "kept", "files")}
-    tables = base
-    replaced = {"file_notices": notices}
-    # A stop may fall between two outputs of a batch, so each is looked at by itself.
-    if earlier["patients"] is not None:
-        replaced["patients"] = base.patients.unionByName(earlier["patients"].select(*PATIENT_COLUMNS))
-    if earlier["visits"] is not None:
-        replaced["visits"] = base.visits.unionByName(earlier["visits"].select(*VISIT_COLUMNS))
-    if earlier["messages"] is not None:
-        replaced["messages"] = base.messages.unionByName(
-            earlier["messages"].select(*LEDGER_COLUMNS).select(*base.messages.columns)
-        )
-    if earlier["locations"] is not None:
-        new_locations = earlier["locations"].select("LocationID", "LocationName")
-        stored = base.locations
-        for c in stored.columns:
-            if c not in new_locations.columns:
-                new_locations = new_locations.withColumn(c, F.lit(None).cast(stored.schema[c].dataType))
-        replaced["locations"] = stored.unionByName(new_locations.select(*stored.columns))
-    tables = tables.replace(**replaced)
-
-    def layout(name: str) -> str:
-        return os.path.join(out_root, name, f"batch_id={batch_id}")
-
-    run_intake(tables, out_root, options, layout=layout, mode="overwrite",
-               kept_before=earlier["kept"], files_before=earlier["files"])
-
-
-def stream_intake(spark: SparkSession, folder: str, out_root: str | None = None, max_files: int | None = None,
+def stream_intake(spark: SparkSession, folder: str | Tables, out_root: str | None = None, max_files: int | None = None,
                   options: IntakeOptions | None = None, feed_folder: str | None = None) -> DataFrame:
     """Process intake files as their notices arrive; returns every ledger row
     the stream has written so far (a restart with the same ``out_root``
-    resumes). ``feed_folder``, when given, holds the notices instead of ``folder``."""
+    resumes). ``feed_folder``, when given, holds the notices instead of ``folder``,
+    which may then also be a set of tables."""
     out_root = out_root or work_dir(spark, "stream_intake")
-    base = Tables(spark, folder)
+    base = folder if isinstance(folder, Tables) else Tables(spark, folder)
+    log = RunLog(spark, os.path.join(out_root, "runs"))
     notices = table_stream(spark, feed_folder or folder, "file_notices", FILE_NOTICES, max_files)
 
     def each_batch(df: DataFrame, batch_id: int) -> None:
-        process_notice_batch(base, df, batch_id, out_root, options)
+        append_run(base, log, batch_id, df, options)
 
     query = (
         notices.writeStream.foreachBatch(each_batch)
@@ -94,9 +50,6 @@ def stream_intake(spark: SparkSession, folder: str, out_root: str | None = None,
         .start()
     )
     query.awaitTermination()
-    ledger = _earlier(spark, out_root, "messages", None)
-    if ledger is None:
-        return spark.createDataFrame([], "MessageID bigint, VisitID string, TypeID int, ReasonID int, Sent int, "
-                                         "Updated timestamp_ntz, DTGSent timestamp_ntz, Address string, "
-                                         "SurveyLink string, Comments string")
+    done = log.finished()
+    ledger = log.read("messages", done) if done else spark.createDataFrame([], MESSAGES)
     return ledger.select(*LEDGER_COLUMNS)

@@ -1,14 +1,17 @@
 """Intake from CSV files. All rows are made up for the test."""
 
+import datetime as dt
 import os
+import re
 import tempfile
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from outreach.operators import ledger
+from outreach.operators import ledger, reports
 from outreach.plans.intake import PATIENT_COLUMNS
 from outreach.plans.intake_run import run_intake, tables_after
-from outreach.schemas import TABLE_SCHEMAS
+from outreach.schemas import INTAKE_COLUMNS, TABLE_SCHEMAS
 from outreach.sources.intake import csv_layouts, read_intake_csv
 from tests.golden import golden_tables
 
@@ -27,7 +30,7 @@ def test_each_file_is_read_by_its_own_header(spark):
             f.write(text)
     layouts = csv_layouts(spark, folder)
     missing = {os.path.basename(r.path): r.missing for r in layouts.collect()}
-    assert set(missing) == {"full.csv", "short.csv", "unknown.csv"}
+    assert set(missing) == set(FILES) and len(missing["empty.csv"]) == len(INTAKE_COLUMNS) - 2
     assert "SurveyRequestID" in missing["unknown.csv"] and "SurveyRequestID" not in missing["short.csv"]
     rows = read_intake_csv(spark, folder, layouts, F.substring_index("path", "/", -1))
     got = {(r.source_file, r.SurveyRequestID, r.UUID, r.PatientName, r.Age) for r in rows.collect()}
@@ -37,6 +40,27 @@ def test_each_file_is_read_by_its_own_header(spark):
     }
 
 
+def test_only_files_with_line_breaks_in_values_are_read_whole(spark):
+    """A large file without line breaks in values spreads over many tasks."""
+    folder = tempfile.mkdtemp(prefix="csv-split-")
+    with open(os.path.join(folder, "plain.csv"), "w", encoding="utf-8") as f:
+        f.write("SurveyRequestID,PatientName\n" + "".join(f'{i},"TESTER, {i}"\n' for i in range(20_000)))
+    with open(os.path.join(folder, "broken.csv"), "w", encoding="utf-8") as f:
+        f.write("PatientName,SurveyRequestID\n" + "".join(f'"TESTER,\n{i}",b{i}\n' for i in range(5_000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        layouts = csv_layouts(spark, folder)
+        assert {os.path.basename(r.path): r.line_break for r in layouts.collect()} == {"plain.csv": False, "broken.csv": True}
+        rows = read_intake_csv(spark, folder, layouts, F.substring_index("path", "/", -1))
+        found = rows.withColumn("task", F.spark_partition_id()).groupBy("source_file").agg(
+            F.countDistinct("task"), F.countDistinct("SurveyRequestID", "PatientName"), F.count("*")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert {r[0]: r[2:] for r in found} == {"plain.csv": (20_000, 20_000), "broken.csv": (5_000, 5_000)}
+    tasks = {r[0]: r[1] for r in found}
+    assert tasks["broken.csv"] == 1 and tasks["plain.csv"] > 4
+
+
 def test_a_second_run_on_the_resulting_tables_changes_none(spark):
     out = tempfile.mkdtemp(prefix="csv-runs-")
     practices = spark.createDataFrame([], "VisitID string, practice_code string")
@@ -66,8 +90,30 @@ def test_withdrawing_patches_each_message_once(spark):
     assert [(r.MessageID, r.ReasonID, r.Address) for r in got] == [(1, 8, None)]
 
 
-def test_reason_comments_name_the_minimum_age(spark):
-    tables = golden_tables(spark)
-    messages = spark.createDataFrame([(1, 3), (2, 4)], "MessageID long, ReasonID int").withColumn("Updated", F.lit(None).cast("timestamp_ntz"))
-    comments = {r.MessageID: r.Comments for r in ledger.reason_comments(messages, tables.practices, "DEMO").collect()}
-    assert "18" in comments[1] and comments[2] and comments[1] != comments[2]
+def practice_tables(spark):
+    """Three practices, one visit without a practice and one whose practice isn't configured."""
+    config = [(f"P{i}", f"PRACTICE {i}", f"b{i}", 3, 10 + i, dt.date(2021, 1, 1), f"sms{i}", f"email{i}") for i in (1, 2, 3)]
+    links = [("v1", "P1"), ("v2", "P2"), ("v3", "P2"), ("v5", "P9")]
+    return spark.createDataFrame(links, "VisitID string, practice_code string"), spark.createDataFrame(config, TABLE_SCHEMAS["practices"])
+
+
+def test_reason_comments_name_the_minimum_age_of_the_visits_practice(spark):
+    rows = [(i, f"v{i}", 3, None) for i in range(1, 6)] + [(6, "v1", 1, dt.datetime(2024, 5, 6, 7, 8, 9, 123456)), (7, "v1", 99, None)]
+    messages = spark.createDataFrame(rows, "MessageID long, VisitID string, ReasonID int, Updated timestamp_ntz")
+    comments = {r.MessageID: r.Comments for r in ledger.reason_comments(messages, *practice_tables(spark)).collect()}
+    assert {i: re.findall("[0-9]+", comments[i]) for i in range(1, 6)} == {1: ["11"], 2: ["12"], 3: ["12"], 4: ["0"], 5: ["0"]}
+    assert "2024-05-06 07:08:09" in comments[6] and comments[7] is None
+
+
+def test_each_practice_gets_its_own_segment_and_campaign(spark):
+    pending = [(1, "v1", 2), (2, "v1", 3), (3, "v2", 2), (4, "v3", 4), (5, "v4", 2), (6, "v5", 3), (7, "v1", 1), (3, "v2", 2)]
+    view = spark.createDataFrame(pending, "MessageID long, VisitID string, TypeID int")
+    for c in ("Address", "Patient", "Age", "ServiceDate", "Provider", "Location", "DatePosted", "Death", "Survey"):
+        view = view.withColumn(c, F.lit("x"))
+    visit_practices, practices = practice_tables(spark)
+    chosen = reports.recipients(view, visit_practices, practices)
+    segment = reports.build_segment(chosen, F.col("practice_code"))
+    codes = Counter((r[13], r[3]) for r in segment.collect())
+    assert codes == {(1, "P1"): 1, (2, "P1"): 1, (3, "P2"): 2, (4, "P2"): 1, (5, None): 1, (6, None): 1}
+    manifest = reports.campaign_manifest(segment, practices, dt.datetime(2024, 7, 1)).collect()
+    assert {tuple(r)[:6] for r in manifest} == {("P1-2024-07-01_0000", 2, 1, 1, "sms1", "email1"), ("P2-2024-07-01_0000", 3, 3, 0, "sms2", "email2")}

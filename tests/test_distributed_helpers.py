@@ -2,7 +2,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from outreach.functions.ids import dense_ids
-from outreach.functions.joins import longest_prefix
+from outreach.functions.joins import lookup_join, longest_prefix
 from outreach.operators.analytics import exact_percentiles
 
 
@@ -34,3 +34,21 @@ def test_longest_prefix_prefers_the_most_specific(spark):
     got = {r.e: (r.prefix, r.line_type) for r in longest_prefix(values, "e", prefixes, "prefix", ["line_type"]).collect()}
     assert got == {"+12145551234": ("+12145551", 2), "+12149990000": ("+1214", 1), "+19990000000": (None, None)}
     assert F is not None
+
+
+def test_a_heavy_key_is_looked_up_by_many_tasks(spark):
+    """Half of all rows share one name; beyond the broadcast limit they spread."""
+    rows = spark.range(20_000).selectExpr("id", "if(id % 2 = 0, 'main', if(id % 3 = 0, null, concat('n', id))) AS name")
+    table = spark.createDataFrame([("main", 1), ("n1", 2), ("n5", 3)], "name string, place int")
+    expected = {(1, 10_000), (2, 1), (3, 1), (None, 9_998)}
+    for limit in (10, 2):
+        found = lookup_join(rows, table, "name", "id", max_rows=limit)
+        assert set(map(tuple, found.groupBy("place").count().collect())) == expected
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sizes = [r["count"] for r in lookup_join(rows, table, "name", "id", max_rows=2).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert len(sizes) == 4 and max(sizes) < 8_000

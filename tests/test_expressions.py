@@ -1,6 +1,7 @@
 """Row-level rules on small, made-up values, including odd ones."""
 
 import datetime as dt
+import unicodedata
 
 from pyspark.sql import functions as F
 
@@ -30,6 +31,14 @@ def test_person_names(spark):
     assert got["LAST,\tFIRST  MID  DLE"] == ("LAST", "FIRST", "MID DLE", True)
 
 
+def test_names_match_without_accents_in_any_script(spark):
+    """Made-up names with accents, the same decomposed, and without accents."""
+    pairs = [("Παπαδόπουλος", "παπαδοπουλος"), ("Ёлкин Андрей", "елкин андреи"), ("Nguyễn Thị Ưu", "nguyen thi uu"), ("Šťastný", "stastny")]
+    names = [(unicodedata.normalize(form, name), plain) for name, plain in pairs for form in ("NFC", "NFD")]
+    rows = spark.createDataFrame(names, "v string, plain string").select(fold_name("v").alias("k"), "plain").collect()
+    assert [r.k for r in rows] == [r.plain for r in rows]
+
+
 def test_name_keys_ignore_case_accents_and_spacing(spark):
     df = spark.createDataFrame([("NÚÑEZA", "JOSÉ"), ("nunezA", " Jose "), ("", "X")], "l string, f string")
     keys = [r.k for r in df.select(name_match_key("l", "f").alias("k")).collect()]

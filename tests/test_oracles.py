@@ -14,7 +14,7 @@ CASES = {
     "apply_opt_outs": (jobs.apply_opt_outs, events.APPLY_OPT_OUTS_SQL),
     "bare_location_matches": (jobs.bare_location_matches, entities.BARE_LOCATION_MATCHES_SQL),
     "before_go_live": (jobs.before_go_live, eligibility.BEFORE_GO_LIVE_SQL),
-    "build_segment": (jobs.build_segment, jobs.BUILD_SEGMENT_SQL),
+    "build_segment": (jobs.build_segment, reports.BUILD_SEGMENT_SQL),
     "campaign_manifest": (jobs.campaign_manifest, jobs.CAMPAIGN_MANIFEST_SQL),
     "classify_phone_lines": (jobs.classify_phone_lines, normalize.CLASSIFY_PHONE_LINES_SQL),
     "client_report": (jobs.client_report, reports.CLIENT_REPORT_SQL),
