@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outreach.functions.joins import bounded_broadcast
-from outreach.llm.words import NOT_ALPHANUMERIC, Words, covered, pieces
+from outreach.llm.words import NOT_ALPHANUMERIC, Words, covered, free_name, pieces
 
 GRAM = 5
 
@@ -92,8 +92,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, key:
     named = found.join(bounded_broadcast(items.withColumnRenamed("id", "item")), "item")
     near = named.groupBy("id").agg(F.collect_list(F.struct(F.col("item").cast("string").alias("item"), "text")).alias("near"))
 
-    near = near.select(F.col("id").alias("_near_id"), F.col("near").alias("_near"))
-    joined = docs.join(near, own_key == near["_near_id"], "left").drop("_near_id")
+    near_id, near_items = free_name("_near_id", docs.columns), free_name("_near", docs.columns)
+    near = near.select(F.col("id").alias(near_id), F.col("near").alias(near_items))
+    joined = docs.join(near, own_key == near[near_id], "left").drop(near_id)
     names = docs.columns
 
     def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +102,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, key:
             texts = batch.column(text)
             words, hashes = _words(texts)
             hits, found, clean = np.zeros(words.count, np.int64), [[] for _ in range(words.count)], texts.to_pylist()
-            for i, near in enumerate(batch.column("_near").to_pylist()):
+            for i, near in enumerate(batch.column(near_items).to_pylist()):
                 if not near:
                     continue
                 a, b = int(words.first[i]), int(words.first[i + 1])

@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outreach.llm.words import free_name
 from outreach.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
@@ -158,10 +159,11 @@ def redact(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
     """Replace every span found by its kind in brackets, such as ``[email]``.
     All columns and rows stay; texts without personal data are unchanged.
     Overlapping spans become one, named after the first."""
-    found = find(docs, key, text).where("size(spans) > 0").distinct().select(F.col(key).alias("_id"), F.col("text_key").alias("_key"), F.col("spans").alias("_spans"))
-    joined = docs.join(found, F.col(key).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_key")), "left")
-    cut = f"""aggregate(_spans, struct(0 AS at, cast(array() AS array<string>) AS parts), (s, x) -> if(x.start < s.at,
+    own, text_key, spans = (free_name(name, docs.columns) for name in ("_id", "_key", "_spans"))
+    found = find(docs, key, text).where("size(spans) > 0").distinct().select(F.col(key).alias(own), F.col("text_key").alias(text_key), F.col("spans").alias(spans))
+    joined = docs.join(found, docs[key].eqNullSafe(found[own]) & (F.xxhash64(text) == F.col(text_key)), "left")
+    cut = f"""aggregate(`{spans}`, struct(0 AS at, cast(array() AS array<string>) AS parts), (s, x) -> if(x.start < s.at,
         named_struct('at', greatest(s.at, x.end), 'parts', s.parts),
         named_struct('at', x.end, 'parts', array_append(s.parts, concat(substr(`{text}`, s.at + 1, x.start - s.at), '[', x.kind, ']')))),
         s -> concat(array_join(s.parts, ''), substr(`{text}`, s.at + 1)))"""
-    return joined.withColumn(text, F.expr(f"if(_spans IS NULL, `{text}`, {cut})")).select(*docs.columns)
+    return joined.withColumn(text, F.expr(f"if(`{spans}` IS NULL, `{text}`, {cut})")).select(*docs.columns)

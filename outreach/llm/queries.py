@@ -15,6 +15,7 @@ from outreach.llm import (
     byte_pairs, decontaminate, fill_in_middle, language_model, lexical_search, order_minhash, personal_data, quality, sentence_pieces, simhash,
     substrings, token_counts, token_files,
 )
+from outreach.llm.words import free_name
 from outreach.session import work_dir
 
 GOOD = 0.3  # quality score from which a document is kept
@@ -128,27 +129,34 @@ def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents of poor quality."""
-    return _scored(docs, spark, folder, "_quality").where(F.col("_quality") >= GOOD).select(*docs.columns)
+    """Drop documents of poor quality. Null and empty texts are scored like
+    any other, as texts without words."""
+    name = free_name("_quality", docs.columns)
+    return _scored(docs, spark, folder, name).where(F.col(name) >= GOOD).select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each near-duplicate group."""
+    """Keep one document of each near-duplicate group. All null and empty
+    texts form one group."""
     return simhash.drop_near_duplicates(docs)
 
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut benchmark passages out of the texts."""
-    hits = decontaminate.benchmark_hits(docs, _table(spark, folder, "benchmark"), prefix="_hit_")
-    return hits.withColumn("text", F.col("_hit_clean_text")).select(*docs.columns)
+    """Cut benchmark passages out of the texts; null texts stay null."""
+    prefix = "_hit_"
+    while any(c.lower().startswith(prefix) for c in docs.columns):
+        prefix += "_"
+    hits = decontaminate.benchmark_hits(docs, _table(spark, folder, "benchmark"), prefix=prefix)
+    return hits.withColumn("text", F.col(f"{prefix}clean_text")).select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace personal data by its kind."""
+    """Replace personal data by its kind; null and empty texts stay as they are."""
     return personal_data.redact(docs)
 
 
 def encode_kept(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of the documents that remain, checked by decoding."""
+    """Token ids of the documents that remain, checked by decoding. Null and
+    empty texts have none."""
     ids = byte_pairs.encode(docs, byte_pairs.read_ranks(), decoded=True)
     return ids.select("doc_id", "ids", F.expr("cast(octet_length(ids) div 4 AS long)").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256"))

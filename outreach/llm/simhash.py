@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outreach.llm.words import pieces
+from outreach.llm.words import free_name, pieces
 from outreach.session import materialize
 
 SEED = 42
@@ -129,8 +129,9 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, k
 
     Rows are numbered in a written table, as ids may be missing or repeated.
     """
-    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "simhash-rows")
-    rank = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("id"), F.xxhash64(text).alias("text_key"), F.col("_row").alias("row"))
-    own = materialize(fingerprints(numbered.withColumn("_rank", rank), shingle, "_rank", text), "simhash")
+    row, ranked = free_name("_row", docs.columns), free_name("_rank", docs.columns)
+    numbered = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "simhash-rows")
+    rank = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("id"), F.xxhash64(text).alias("text_key"), F.col(row).alias("row"))
+    own = materialize(fingerprints(numbered.withColumn(ranked, rank), shingle, ranked, text), "simhash")
     _, groups = _groups(own, max_bits)
-    return numbered.join(groups.select(F.col("component_id.row").alias("_row")), "_row", "left_semi").select(*docs.columns)
+    return numbered.join(groups.select(F.col("component_id.row").alias(row)), row, "left_semi").select(*docs.columns)

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from outreach.functions.sql import lit
 from outreach.session import materialize
 
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
@@ -25,6 +26,14 @@ MULTIPLIER = 0x9E3779B97F4A7C15
 PIECE_BYTES = 2_000_000
 
 
+def free_name(name: str, columns: list[str]) -> str:
+    """``name``, with underscores added until no column is called so."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -145,8 +154,8 @@ def _id_ranges(docs: DataFrame, key: str, text: str, block_bytes: int) -> list[t
 
 
 def id_blocks(docs: DataFrame, key: str, text: str, block_bytes: int = 3_000_000) -> tuple[Column, int]:
-    """A column that deals documents into consecutive ranges of ids with at
-    most about ``block_bytes`` of text each, and how many ranges there are.
+    """A column that deals documents into consecutive ranges of ids, which are
+    whole numbers or texts, with at most about ``block_bytes`` of text each, and how many ranges there are.
 
     The edges come from the bytes of text that each id has, so gaps between
     ids and long texts don't matter. A lower id never lies in a later block,
@@ -159,7 +168,7 @@ def id_blocks(docs: DataFrame, key: str, text: str, block_bytes: int = 3_000_000
     # Place 0 is for ids before the first edge: nulls, or else the lowest ids.
     edges, parts = [i for i, _ in starts[1:]], [n for _, n in starts]
     last = np.cumsum(parts) - 1
-    listed = lambda values: f"cast(split('{','.join(map(str, values))}', ',') AS array<bigint>)"
+    listed = lambda values: f"array({','.join(map(lit, values))})" if isinstance(values[0], str) else f"cast(split('{','.join(map(str, values))}', ',') AS array<bigint>)"
     steps = [1 << i for i in reversed(range(len(edges).bit_length()))]
     place = (f"aggregate({listed(steps)}, 0L, (at, step) -> if(get({listed(edges)}, int(at + step - 1)) <= `{key}`, at + step, at)"
              if edges else "aggregate(array(0L), 0L, (at, step) -> at")
