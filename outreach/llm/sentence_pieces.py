@@ -25,7 +25,7 @@ from outreach.llm.words import pieces
 SPACE = "▁"  # stands for a space in the vocabulary
 SHORT = 48  # characters up to which parts are joined together, one pair each at a time
 NONE = 1 << 40  # the place of neighbours that can't be joined
-BATCH_BYTES = 12_000_000
+BATCH_BYTES = 8_000_000
 LETTERS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 
 
