@@ -17,9 +17,11 @@ is read by expanding its own symbols alone.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
+from codecs import charmap_decode
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,71 +29,111 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import Split
 
-from outreach.llm.words import id_blocks
+from outreach.llm.words import id_blocks, text_parts
 
 MAGIC = b"IDS1"
 FIRST_RULE = 50_257
 MOST_SYMBOLS = 1 << 16
-ROUNDS = 6
+LEAST = 5  # a rule takes as many bytes as four replacements save
 CELLS = 1 << 20
-REMEMBERED = 800_000  # words that a worker keeps with their ids
+LINES = 256  # parts that the library gets at once
+REMEMBERED = 800_000  # parts of texts that a worker keeps with their ids
+# How byte-level vocabularies write bytes: visible Latin-1 characters stand for
+# themselves, all others for characters from U+0100 on.
+_VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_OTHERS = [b for b in range(256) if b not in _VISIBLE]
+BYTE_LETTERS = "".join(chr(b if b in _VISIBLE else 0x100 + _OTHERS.index(b)) for b in range(256))
+LINE_END = BYTE_LETTERS[0x0A]
 
 
-class WordEncoder:
-    """Encodes whole texts with the tokenizers library, each word once.
+class PartEncoder:
+    """Encodes whole texts with the tokenizers library, each distinct part once.
 
-    The tokenizer never joins across a space that ends a word, so words with
-    the space before them can be encoded apart. Texts where longer runs of
-    white space meet a space are encoded in one piece.
+    Byte-level tokenizers with the usual split pattern never join across the
+    cuts of :func:`text_parts`. Other tokenizers get each text in one piece.
     """
 
-    APART = re.compile(r"\s\s ")
-    FIRST = "  "  # marks the first word, which has no space before it
+    SINGLE = re.compile(rb" ?(?:(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF]|[\xC4-\xC8\xD0\xD1][\x80-\xBF])+|[0-9]+|[!-&(-/:-@\[-`{-~]+)")  # parts that the split pattern leaves whole
 
     def __init__(self, tokenizer: str):
         self.tokenizer = tokenizer
+        about = json.loads(tokenizer)
+        split = about.get("pre_tokenizer") or {}
+        self.apart = (
+            split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
+            and not about.get("normalizer") and all(t["special"] for t in about.get("added_tokens", ())))
         self.codec = None
 
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        found = self.codec.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in found]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as unsigned 32-bit integers."""
+    def _prepare(self) -> None:
+        """What each worker builds for itself."""
         if self.codec is None:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
             self.codec = Tokenizer.from_str(self.tokenizer)
             self.codec.encode_special_tokens = True
-            self.known: dict[str, bytes] = {}
-        whole, words = {}, []
-        for i, text in enumerate(texts):
-            if self.APART.search(text):
-                whole[i] = self._encoded([text])[0]
-                words.append([])
-            else:
-                words.append(text.split(" "))
-                words[-1][0] = self.FIRST + words[-1][0]
-        every = set().union(*words)
-        fresh = [x for x in every if x not in self.known]
+            self.codec.no_truncation()
+            self.codec.no_padding()
+            self.known: dict[bytes, bytes] = {}
+            self.by_line = Tokenizer.from_str(self.tokenizer)
+            self.by_line.no_truncation()
+            self.by_line.no_padding()
+            self.by_line.pre_tokenizer = Split(LINE_END, "isolated")
+            self.line_end = self.by_line.encode(LINE_END, add_special_tokens=False).ids
+
+    @staticmethod
+    def _whole(codec: Tokenizer, texts: list[str]) -> list[bytes]:
+        found = codec.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", x.ids).tobytes() for x in found]
+
+    def _learn(self, fresh: list[bytes]) -> None:
+        """Encode parts not met before. Those that the split pattern leaves
+        whole go to the library many at a time, a line to each; a line end comes
+        back as an id of its own, which no such part contains."""
+        single = self.SINGLE.fullmatch if len(self.line_end) == 1 else lambda x: None
+        lines = [x for x in fresh if single(x)]
+        others = [x for x in fresh if not single(x)]
+        self.known.update(zip(others, self._whole(self.codec, [x.decode() for x in others])))
+        groups = [lines[a : a + LINES] for a in range(0, len(lines), LINES)]
+        joined = [charmap_decode(b"\n".join([*some, b""]), "strict", BYTE_LETTERS)[0] for some in groups]
+        for some, ids in zip(groups, self._whole(self.by_line, joined)):
+            stops = (np.flatnonzero(np.frombuffer(ids, np.uint32) == self.line_end[0]) * 4).tolist()
+            self.known.update((x, ids[a:b]) for x, a, b in zip(some, [0, *(i + 4 for i in stops)], stops))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text ends in them."""
+        self._prepare()
+        if not self.apart:
+            found = self._whole(self.codec, [x or "" for x in texts.to_pylist()])
+            return np.frombuffer(b"".join(found), np.uint32), np.cumsum([len(x) // 4 for x in found], dtype=np.int64)
+        parts, first = text_parts(texts)
+        if not len(parts):
+            return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
+        coded = parts.dictionary_encode()
+        edges = np.frombuffer(coded.dictionary.buffers()[1], np.int64, len(coded.dictionary) + 1).tolist()
+        letters = coded.dictionary.buffers()[2].to_pybytes()
+        distinct = [letters[a:b] for a, b in zip(edges, edges[1:])]
+        fresh = [x for x in distinct if x not in self.known]
         if len(self.known) + len(fresh) > REMEMBERED:
-            self.known, fresh = {}, list(every)
-        for i in range(0, len(fresh), 4096):
-            part = fresh[i : i + 4096]
-            ids = self._encoded([x[2:] if x.startswith(self.FIRST) else " " + x for x in part])
-            self.known.update(zip(part, ids))
-        return [whole[i] if i in whole else b"".join(map(self.known.__getitem__, x)) for i, x in enumerate(words)]
+            self.known = {x: self.known[x] for x in distinct if x in self.known}
+        self._learn(fresh)
+        found = [self.known[x] for x in distinct]
+        edges = np.cumsum([0, *map(len, found)], dtype=np.int64)
+        ids = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(found), [None, pa.py_buffer(edges), pa.py_buffer(b"".join(found))]).take(coded.indices)
+        places = np.frombuffer(ids.buffers()[1], np.int64, len(ids) + 1) // 4
+        return np.frombuffer(ids.buffers()[2], np.uint32, int(places[-1])), places[first[1:]]
 
 
 def compress(ids: np.ndarray, ends: np.ndarray) -> bytes:
-    """Replace frequent neighbours by new symbols, round by round.
+    """Replace frequent neighbours by new symbols, until no pair pays for its
+    rule or no symbol is left.
 
     Each round takes the pairs that occur at least a quarter as often as its
     most frequent one. ``ends`` says where documents end in ``ids``.
     """
     symbols, stops, rules, sizes, rounds = ids.astype(np.uint32), ends.astype(np.int64), [], [], []
     lengths = np.ones(MOST_SYMBOLS, np.int64)
-    for _ in range(ROUNDS):
+    while True:
         room = MOST_SYMBOLS - FIRST_RULE - sum(rounds)
         if len(symbols) < 2 or not room:
             break
@@ -100,7 +142,7 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> bytes:
         cell[stops[:-1][(stops[:-1] > 0) & (stops[:-1] < len(symbols))] - 1] = CELLS
         often = np.bincount(cell, minlength=CELLS + 1)
         often[CELLS] = 0
-        least = max(4, int(often.max()) // 4)
+        least = max(LEAST, int(often.max()) // 4)
         at = np.flatnonzero(often[cell] >= least)
         found, which, times = np.unique(pair[at], return_inverse=True, return_counts=True)
         chosen = np.flatnonzero(times >= least)
@@ -178,18 +220,17 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(tokenizer, encoding="utf-8") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(WordEncoder(file.read()))
+        shared = docs.sparkSession.sparkContext.broadcast(PartEncoder(file.read()))
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     block, _ = id_blocks(docs, "id", "text")
 
     def shard(table: pa.Table) -> pa.Table:
         table = table.sort_by([("id", "ascending"), ("text", "ascending")], null_placement="at_start")
-        texts, stop = [x or "" for x in table["text"].to_pylist()], np.array([end], np.uint32).tobytes()
-        ids = [np.frombuffer(x + stop, np.uint32) for i in range(0, len(texts), 256) for x in shared.value.encode(texts[i : i + 256])]
-        ends = np.cumsum([len(x) for x in ids])
+        ids, ends = shared.value.encode(pa.concat_arrays(table["text"].cast(pa.large_string()).chunks))
+        ids, ends = np.insert(ids, ends, end), ends + np.arange(1, len(ends) + 1)
         return pa.table({
             "shard": table["block"][:1], "keys": pa.array([table["id"].to_pylist()], pa.list_(table["id"].type)),
-            "n_ids": pa.array([int(ends[-1])], pa.int64()), "data": pa.array([compress(np.concatenate(ids), ends)], pa.binary()),
+            "n_ids": pa.array([int(ends[-1])], pa.int64()), "data": pa.array([compress(ids, ends)], pa.binary()),
         })
 
     kind = docs.schema["id"].dataType.simpleString()

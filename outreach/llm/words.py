@@ -99,6 +99,54 @@ class Words:
         return at, window_hashes(hashes, at, at + size, multiplier)
 
 
+# What a byte is to the split pattern of byte-level tokenizers: 1 letter, 2 digit,
+# 3 apostrophe, 4 other mark, 5 space, 6 other white space; 0 is anything else.
+_KINDS = np.array([1 if chr(b).isalpha() else 2 if chr(b).isdigit() else 3 if b == 0x27 else 5 if b == 0x20 else 4 if 0x20 < b < 0x7F
+                   else 6 if b in WHITE_SPACE else 0 for b in range(0x80)] + [0] * 0x80, np.uint8)
+_LETTER_PAIRS = np.isin(np.arange(256), [*range(0xC3, 0xC9), 0xD0, 0xD1])  # first bytes of Latin and Cyrillic letters
+_CUTS = np.zeros(64, bool)  # by the kinds of the two bytes around a place
+_CUTS[[8 * a + b for a in range(1, 5) for b in (5, 6)] + [8 * 6 + b for b in range(1, 5)]] = True
+_CUTS[[8 * a + b for a, b in ((1, 2), (1, 3), (1, 4), (2, 1), (2, 3), (2, 4), (4, 1), (4, 2))]] = True
+
+
+def text_parts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts into parts that byte-level tokenizers encode independently.
+
+    Cuts lie between letters, digits and marks, but not after an apostrophe,
+    which may start an ending such as "'s"; where white space begins; and around
+    its last character, which stays with the next word if it is a space.
+    Returns the parts as bytes and the first part of each text, followed by the
+    number of parts. Null texts have no parts.
+    """
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    places = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
+    size = int(places[-1] - places[0])
+    if not size:
+        return pa.array([], pa.large_binary()), np.zeros(len(texts) + 1, np.int64)
+    buffer = np.frombuffer(texts.buffers()[2], np.uint8)[places[0] : places[-1]]
+    places = places - places[0]
+    kinds = _KINDS[buffer]
+    at = np.flatnonzero(_LETTER_PAIRS[buffer])
+    at = at[(buffer[at] != 0xC3) | ((buffer[at + 1] != 0x97) & (buffer[at + 1] != 0xB7))]  # the signs for times and divided by
+    kinds[at] = kinds[at + 1] = 1
+    cut = np.ones(size + 1, bool)
+    cut[1:-1] = _CUTS[8 * kinds[:-1] + kinds[1:]]
+    solid = (kinds >= 1) & (kinds <= 4)
+    solid[places[places < size]] = False  # a text's last white space stays whole
+    cut[:-2] |= (kinds[:-1] >= 5) & solid[1:]
+    # After any other character, a space starts a part unless the character
+    # may be white space itself.
+    at = np.flatnonzero((buffer[:-1] >= 0x80) & (kinds[1:] == 5)) + 1
+    third, second, last = buffer[at - 3], buffer[at - 2], buffer[at - 1]
+    blank = ((second == 0xC2) & ((last == 0x85) | (last == 0xA0)) | (third == 0xE1) & (second == 0x9A)
+             | (third == 0xE2) & (second <= 0x81) | (third == 0xE3) & (second == 0x80))
+    cut[at[~blank]] = True
+    cut[places] = True
+    edges = np.flatnonzero(cut)
+    parts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(buffer)])
+    return parts, np.searchsorted(edges, places)
+
+
 def covered(starts: np.ndarray, size: int, total: int) -> np.ndarray:
     """Which of ``total`` words lie in a run of ``size`` words from ``starts``."""
     steps = np.zeros(total + 1, np.int64)
