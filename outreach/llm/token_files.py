@@ -91,8 +91,9 @@ class PartEncoder:
         whole go to the library many at a time, a line to each; a line end comes
         back as an id of its own, which no such part contains."""
         single = self.SINGLE.fullmatch if len(self.line_end) == 1 else lambda x: None
-        lines = [x for x in fresh if single(x)]
-        others = [x for x in fresh if not single(x)]
+        lines, others = [], []
+        for x in fresh:
+            (lines if single(x) else others).append(x)
         self.known.update(zip(others, self._whole(self.codec, [x.decode() for x in others])))
         groups = [lines[a : a + LINES] for a in range(0, len(lines), LINES)]
         joined = [charmap_decode(b"\n".join([*some, b""]), "strict", BYTE_LETTERS)[0] for some in groups]
@@ -117,13 +118,18 @@ class PartEncoder:
         if len(self.known) + len(fresh) > REMEMBERED:
             self.known = {x: self.known[x] for x in distinct if x in self.known}
         self._learn(fresh)
-        found = [self.known[x] for x in distinct]
+        found = list(map(self.known.__getitem__, distinct))
         edges = np.cumsum([0, *map(len, found)], dtype=np.int64)
         ids = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(found), [None, pa.py_buffer(edges), pa.py_buffer(b"".join(found))]).take(coded.indices)
         places = np.frombuffer(ids.buffers()[1], np.int64, len(ids) + 1) // 4
         return np.frombuffer(ids.buffers()[2], np.uint32, int(places[-1])), places[first[1:]]
 
 
+def _cells(pairs: np.ndarray) -> np.ndarray:
+    """Where pairs of symbols are counted; rare pairs may share a cell."""
+    return ((pairs * np.uint32(0x9E3779B1)) >> np.uint32(12)).astype(np.int64)
+
+
 def compress(ids: np.ndarray, ends: np.ndarray) -> bytes:
     """Replace frequent neighbours by new symbols, until no pair pays for its
     rule or no symbol is left.
@@ -133,34 +139,42 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> bytes:
     """
     symbols, stops, rules, sizes, rounds = ids.astype(np.uint32), ends.astype(np.int64), [], [], []
     lengths = np.ones(MOST_SYMBOLS, np.int64)
+    most = len(symbols)
     while True:
         room = MOST_SYMBOLS - FIRST_RULE - sum(rounds)
         if len(symbols) < 2 or not room:
             break
-        pair = (symbols[:-1].astype(np.uint64) << np.uint64(16)) | symbols[1:]
-        cell = ((pair * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
+        pair = (symbols[:-1] << np.uint32(16)) | symbols[1:]
+        cell = _cells(pair)
         cell[stops[:-1][(stops[:-1] > 0) & (stops[:-1] < len(symbols))] - 1] = CELLS
         often = np.bincount(cell, minlength=CELLS + 1)
         often[CELLS] = 0
-        least = max(LEAST, int(often.max()) // 4)
-        at = np.flatnonzero(often[cell] >= least)
-        found, which, times = np.unique(pair[at], return_inverse=True, return_counts=True)
-        chosen = np.flatnonzero(times >= least)
-        chosen = chosen[np.argsort(-times[chosen], kind="stable")][:room]
-        if not len(chosen):
-            break
-        name = np.full(len(found), -1, np.int64)
-        name[chosen] = FIRST_RULE + sum(rounds) + np.arange(len(chosen))
-        at, new = at[name[which] >= 0], name[which][name[which] >= 0]
+        least = max(LEAST, min(most, int(often.max())) // 4)
+        at = np.flatnonzero((often >= least)[cell])
+        pair, cell = pair[at], cell[at]
+        found, times = np.unique(pair, return_counts=True)
+        found = found[np.argsort(-times, kind="stable")][: min(room, np.count_nonzero(times >= least))]
+        if not len(found):
+            if least == LEAST:
+                break
+            most = least  # only cells that several pairs share were as full
+            continue
+        # Of pairs that share a cell the most frequent goes first, the others in a later round.
+        found = found[np.sort(np.unique(_cells(found), return_index=True)[1])]
+        place = np.full(CELLS + 1, -1, np.int64)
+        place[_cells(found)] = np.arange(len(found))
+        which = place[cell]
+        hit = (which >= 0) & (found[which] == pair)
+        at, new = at[hit], FIRST_RULE + sum(rounds) + which[hit]
         run = np.ones(len(at), bool)
         run[1:] = np.diff(at) > 1
         begin = np.maximum.accumulate(np.where(run, np.arange(len(at)), 0))
         take = (np.arange(len(at)) - begin) % 2 == 0  # of overlapping pairs every other one
-        left, right = (found[chosen] >> np.uint64(16)).astype(np.int64), (found[chosen] & np.uint64(0xFFFF)).astype(np.int64)
-        lengths[name[chosen]] = lengths[left] + lengths[right]
+        left, right = (found >> np.uint32(16)).astype(np.int64), (found & np.uint32(0xFFFF)).astype(np.int64)
+        sizes.append(lengths[left] + lengths[right])
+        lengths[FIRST_RULE + sum(rounds) :][: len(found)] = sizes[-1]
         rules.append(np.stack([left, right], 1).astype("<u2"))
-        sizes.append(lengths[name[chosen]])
-        rounds.append(len(chosen))
+        rounds.append(len(found))
         symbols[at[take]] = new[take]
         keep = np.ones(len(symbols), bool)
         keep[at[take] + 1] = False

@@ -1,6 +1,7 @@
 """Corpus operators against plain Python on small rows made up for the tests."""
 
 import hashlib
+import json
 import math
 import os
 import random
@@ -8,6 +9,8 @@ import re
 from array import array
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -231,14 +234,31 @@ def test_token_files(spark, docs, none):
     assert token_files.read_token_files(spark, empty).count() == 0
 
 
-def test_words_encode_like_whole_texts():
+@pytest.mark.parametrize("wide", [False, True])
+def test_parts_encode_like_whole_texts(wide):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        data = file.read()
-    words, codec, pick = token_files.WordEncoder(data), Tokenizer.from_str(data), random.Random(1)
+        data = json.load(file)
+    if wide:  # made up for the test: a vocabulary with a token of two spaces
+        data["model"]["vocab"]["\u0120\u0120"] = len(data["model"]["vocab"])
+        data["model"]["merges"].insert(0, ["\u0120", "\u0120"] if isinstance(data["model"]["merges"][0], list) else "\u0120 \u0120")
+    encoder, codec, pick = token_files.PartEncoder(json.dumps(data)), Tokenizer.from_str(json.dumps(data)), random.Random(1)
     codec.encode_special_tokens = True
-    for _ in range(3000):
-        text = "".join(pick.choices([" ", " ", "\n", "\t", "a", "the", "'s", "1", "!", " ", "é", "<|endoftext|>"], k=8))
-        assert words.encode([text])[0] == array("I", codec.encode(text, add_special_tokens=False).ids).tobytes()
+    marks = [" ", " ", "  ", "\n", "\t", "a", "the", "'s", "'", "1", "!", "\xa0", "\u3000", "\x85", "\x1c", "é", "×", "д", "\u0301", "<|endoftext|>"]
+    texts = ["".join(pick.choices(marks, k=pick.randint(0, 10))) for _ in range(20_000)] + [None]
+    ids, ends = encoder.encode(pa.array(texts)[5:])
+    expected = [x.ids for x in codec.encode_batch([t or "" for t in texts[5:]], add_special_tokens=False)]
+    assert [x.tolist() for x in np.split(ids, ends[:-1])] == expected
+
+
+def test_pairs_are_replaced_until_none_is_frequent():
+    pick = np.random.default_rng(1)
+    documents = [np.minimum(pick.geometric(0.05, size), 50_000) for size in (0, 1, 5000, 0, 20_000)] + [np.full(1000, 7)]
+    ids, ends = np.concatenate(documents).astype(np.uint32), np.cumsum([len(d) for d in documents])
+    shard = token_files.Shard(token_files.compress(ids, ends))
+    assert [d.tolist() for d in shard.documents()] == [d.tolist() for d in documents]
+    assert all(shard.document(i).tolist() == d.tolist() for i, d in enumerate(documents))
+    left = Counter(pair for part in np.split(shard.symbols, shard.stops[:-1]) for pair in zip(part.tolist(), part[1:].tolist()))
+    assert len(shard.pairs) < token_files.MOST_SYMBOLS - token_files.FIRST_RULE and max(left.values()) < token_files.LEAST
 
 
 def test_quality_on_held_out_texts(spark, none):
