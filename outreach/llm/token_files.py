@@ -4,7 +4,7 @@ A shard holds the ids of consecutive documents. Its bytes are, little-endian:
 
     4 bytes    "IDS1"
     3 x u32    documents, rules, symbols
-    u8 + u16   rules of each round (first how many rounds)
+    u16s       how many rounds, and the rules of each
     u16 pairs  the two symbols that each rule stands for
     u32        expansion length of each rule
     u32        where each document ends, in symbols
@@ -180,7 +180,7 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> bytes:
         keep[at[take] + 1] = False
         stops = np.concatenate([[0], np.cumsum(keep)])[stops]
         symbols = symbols[keep]
-    parts = [MAGIC, np.array([len(ends), sum(rounds), len(symbols)], "<u4"), bytes([len(rounds)]), np.array(rounds, "<u2")]
+    parts = [MAGIC, np.array([len(ends), sum(rounds), len(symbols)], "<u4"), np.array([len(rounds), *rounds], "<u2")]
     parts += [*rules, *(s.astype("<u4") for s in sizes), stops.astype("<u4"), ends.astype("<u4"), symbols.astype("<u2")]
     return b"".join(x if isinstance(x, bytes) else x.tobytes() for x in parts)
 
@@ -200,7 +200,7 @@ class Shard:
             return out
 
         documents, rules, symbols = take("<u4", 3).tolist()
-        self.rounds = take("<u2", int(take("u1", 1)[0])).astype(np.int64)
+        self.rounds = take("<u2", int(take("<u2", 1)[0])).astype(np.int64)
         self.pairs = take("<u2", 2 * rules).reshape(-1, 2)
         self.lengths = take("<u4", rules)
         self.stops, self.ends = take("<u4", documents), take("<u4", documents)
