@@ -341,7 +341,9 @@ def shared_contact_clusters(patients: DataFrame) -> DataFrame:
         F.when(F.length(digits) > 0, F.concat(F.lit("p:"), digits)),
         F.when(F.length(email) > 0, F.concat(F.lit("e:"), email)),
     ))
-    edges = materialize(patients.select("PatientID", F.explode(keys).alias("ckey")).distinct(), "contact-edges")
+    links = patients.select("PatientID", F.explode(keys).alias("ckey")).distinct()
+    shared = links.groupBy("ckey").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("ckey")
+    edges = materialize(links.join(shared, "ckey", "left_semi"), "contact-edges")  # other contacts link nobody
     labels = edges.select("PatientID").distinct().withColumn("label", F.col("PatientID"))
     while True:
         by_contact = edges.join(labels, "PatientID").groupBy("ckey").agg(F.min("label").alias("_cl"))
