@@ -121,7 +121,7 @@ def with_contact_blocks(rows: DataFrame, line_prefixes: DataFrame) -> DataFrame:
     Phone, PhoneType, Email): sms_reason 5 blank or 7 impossible or landline,
     email_reason 6 blank or malformed. Apply it after joining down to the
     patients that matter, so the prefix lookup covers only their phones."""
-    p = with_line_type(rows, "Phone", "_class", line_prefixes)
+    p = with_line_type(rows, "Phone", "_class", line_prefixes, "VisitID")
     lt = F.when(clean("Phone").isNotNull(), F.coalesce("PhoneType", "_class"))
     p = p.withColumn("_lt", lt)
     sms_reason = F.when(clean("Phone").isNull(), F.lit(5)).when(

@@ -1,9 +1,13 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from outreach.functions.ids import dense_ids
-from outreach.functions.joins import lookup_join, longest_prefix
+from outreach.functions.ids import dense_ids, with_dense_ids
+from outreach.functions.joins import lookup_join, longest_prefix, with_longest_prefix
+from outreach.operators import analytics
 from outreach.operators.analytics import exact_percentiles
+from outreach.operators.validate import with_quarantine_reasons
+from outreach.plans.intake import with_line_type
+from outreach.schemas import INTAKE_COLUMNS
 
 
 def test_exact_percentiles_match_numpy_on_small_and_large_groups(spark):
@@ -52,3 +56,59 @@ def test_a_heavy_key_is_looked_up_by_many_tasks(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert len(sizes) == 4 and max(sizes) < 8_000
+
+
+def _plan(df, spark):
+    """The plan when no table is small enough to be broadcast by itself."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_rows_without_a_phone_are_not_brought_together(spark):
+    """Most rows here have no phone; a join by phone would put them in one task."""
+    rows = spark.range(1000).selectExpr("cast(id AS string) AS SurveyRequestID", "if(id < 2, '(214) 555-1234', if(id = 2, '12', null)) AS Phone")
+    prefixes = spark.createDataFrame([("+1214", 0), ("+1214555", 2)], "prefix string, line_type int")
+    typed = with_line_type(rows, "Phone", "type", prefixes)
+    assert set(map(tuple, typed.groupBy("type").count().collect())) == {(2, 2), (0, 1), (None, 997)}
+    assert "hashpartitioning" not in _plan(typed, spark)
+
+
+def test_longest_prefix_is_the_same_for_short_and_long_lists(spark):
+    rows = spark.createDataFrame([(1, "+12145551234"), (2, "+12149990000"), (3, "+19990000000"), (4, None)], "id int, e string")
+    prefixes = spark.createDataFrame([("+1214", 1), ("+12145551", 2), (None, 3)], "prefix string, line_type int")
+    for limit in (10, 1):
+        found = with_longest_prefix(rows, "e", prefixes, "prefix", "line_type", "t", "id", max_prefixes=limit)
+        assert {r.id: r.t for r in found.collect()} == {1: 2, 2: 1, 3: None, 4: None}
+
+
+def test_rows_get_the_ids_of_their_keys(spark):
+    rows = spark.range(300).selectExpr("concat('k', id) AS k", "id AS other")
+    expected = {r.k: r.n for r in dense_ids(rows, "k", 5, "n", buckets=7).collect()}
+    assert {r.k: r.n for r in with_dense_ids(rows, "k", 5, "n", buckets=7).collect()} == expected
+    assert sorted(expected.values()) == list(range(6, 306))
+
+
+def test_row_checks_leave_the_rows_where_they_are(spark):
+    """Only the distinct provider names move, not the whole intake rows."""
+    row = {c: None for c in INTAKE_COLUMNS} | {"SurveyRequestID": "1", "ServicingProvider": "STONE, ANN"}  # made up for the test
+    rows = spark.createDataFrame([tuple(row.values())], ", ".join(f"{c} string" for c in row))
+    providers = spark.createDataFrame([(7, "Stone", "Ann")], "ProviderID long, ProviderLast string, ProviderFirst string")
+    checked = with_quarantine_reasons(rows, providers)
+    assert checked.first()["ProviderID"] == 7
+    joins = [line for line in _plan(checked, spark).splitlines() if "Join" in line]
+    assert "BroadcastHashJoin" in joins[0]
+
+
+def test_contacts_of_one_patient_take_no_part_in_clustering(spark, monkeypatch):
+    from outreach import session
+
+    written = {}
+    keep = session.materialize
+    monkeypatch.setattr(session, "materialize", lambda df, name: written.setdefault(name, keep(df, name)) if name == "contact-edges" else keep(df, name))
+    patients = spark.createDataFrame([(1, "555-1", "a@x.example"), (2, "5551", "b@x.example"), (3, "5553", None)], "PatientID long, Phone string, Email string")
+    got = set(map(tuple, analytics.shared_contact_clusters(patients).collect()))
+    assert got == {(1, 1, 2), (2, 1, 2)}
+    assert written["contact-edges"].count() == 2
