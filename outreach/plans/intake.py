@@ -202,8 +202,7 @@ class IntakeBatch:
     def checked(self) -> DataFrame:
         accepted = bounded_broadcast(self.accepted_files.select("source_file"))
         rows = self.t.intake_rows.join(accepted, "source_file", "left_semi")
-        typed = read_intake(rows, self.t.file_notices, self.t.practices)
-        return with_quarantine_reasons(typed, self.t.providers, names=rows)
+        return with_quarantine_reasons(read_intake(rows, self.t.file_notices, self.t.practices), self.t.providers)
 
     def write_shared_stages(self) -> None:
         """Write the checked rows once. A run with all its outputs reads them

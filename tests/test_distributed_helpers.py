@@ -92,7 +92,7 @@ def test_rows_get_the_ids_of_their_keys(spark):
 
 
 def test_row_checks_leave_the_rows_where_they_are(spark):
-    """Only the distinct provider names move, not the whole intake rows."""
+    """The providers go to the rows, not the other way round."""
     row = {c: None for c in INTAKE_COLUMNS} | {"SurveyRequestID": "1", "ServicingProvider": "STONE, ANN"}  # made up for the test
     rows = spark.createDataFrame([tuple(row.values())], ", ".join(f"{c} string" for c in row))
     providers = spark.createDataFrame([(7, "Stone", "Ann")], "ProviderID long, ProviderLast string, ProviderFirst string")
