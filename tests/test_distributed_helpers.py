@@ -112,3 +112,16 @@ def test_contacts_of_one_patient_take_no_part_in_clustering(spark, monkeypatch):
     got = set(map(tuple, analytics.shared_contact_clusters(patients).collect()))
     assert got == {(1, 1, 2), (2, 1, 2)}
     assert written["contact-edges"].count() == 2
+
+
+def test_row_checks_are_compiled(spark):
+    """A step without generated code evaluates every rule again for each use."""
+    rows = spark.createDataFrame([], ", ".join(f"{c} string" for c in INTAKE_COLUMNS))
+    providers = spark.createDataFrame([], "ProviderID long, ProviderLast string, ProviderFirst string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = with_quarantine_reasons(rows, providers)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    steps = [line for line in plan.splitlines() if "Project [" in line and "array_except" in line]
+    assert steps and all("*(" in line.split("Project")[0] for line in steps)

@@ -82,6 +82,22 @@ def test_a_repeated_run_adds_nothing_and_leaves_old_files_alone(spark, two_files
     assert intake_run.tables_with(two_files, log, [0, 1]).visits.count() == log.read("visits", [0]).count()
 
 
+def test_refusals_of_many_files_are_written_by_several_tasks(spark, two_files):
+    """Opening a file takes longer than writing the few rows in it."""
+    first = intake_run.run_intake(two_files, tempfile.mkdtemp(prefix="first-"))
+    loaded = two_files.replace(**intake_run.tables_after(two_files, first, intake_run.LOADED))
+    out = tempfile.mkdtemp(prefix="again-")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "31")
+    try:
+        assert intake_run.run_intake(loaded, out).ledger.count() == 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    parts = {re.search("part-[0-9]+", f)[0] for _, _, names in os.walk(f"{out}/error") for f in names if f.startswith("part-")}
+    refused = spark.read.option("header", True).csv(f"{out}/error")
+    assert refused.count() == first.ledger.count() and len(parts) == 2
+
+
 def test_the_newest_rows_come_from_one_snapshot_and_later_batches(spark):
     sink = feeds.BatchDeltaSink(tempfile.mkdtemp(prefix="sink-"), ("k",), snapshot_every=3)
     schema, newest = "k int, v string", {}
