@@ -19,23 +19,21 @@ def dense_ids(keys: DataFrame, key_col: str, base: int, id_col: str = "new_id",
     return with_dense_ids(distinct, key_col, base, id_col, buckets)
 
 
-def with_dense_ids(rows: DataFrame, key_col: str, base: int, id_col: str, buckets: int = 64) -> DataFrame:
-    """Add the ids of :func:`dense_ids` to rows whose ``key_col`` is unique and
-    never null, moving each row once. ``rows`` is read twice."""
-    bucket = F.pmod(F.xxhash64(key_col), F.lit(buckets))
-    sizes = rows.select(bucket.alias("_bucket")).groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    return _numbered(rows.withColumn("_bucket", bucket), sizes, key_col, base, id_col)
-
-
-def _numbered(rows: DataFrame, sizes: DataFrame, key_col: str, base: int, id_col: str) -> DataFrame:
+def with_dense_ids(rows: DataFrame, key: str | Column, base: int, id_col: str, buckets: int = 64) -> DataFrame:
+    """Add the ids of :func:`dense_ids` to rows whose ``key`` is unique and
+    never null, moving each row once. A key built from other columns stays
+    behind and is built anew. ``rows`` is read twice."""
+    key = F.col(key) if isinstance(key, str) else key
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).alias("_bucket")
+    sizes = rows.select(bucket).groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(key_col))
+    dealt = rows.select("*", bucket).repartition("_bucket").withColumn("_key", key)
     return (
-        rows.withColumn("_rn", place)
+        dealt.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy("_key")))
         .join(F.broadcast(offsets), "_bucket")
         .withColumn(id_col, (F.lit(base) + F.col("_offset") + F.col("_rn")).cast("bigint"))
-        .drop("_bucket", "_offset", "_rn")
+        .drop("_bucket", "_offset", "_rn", "_key")
     )
 
 

@@ -227,9 +227,7 @@ class IntakeBatch:
         valid = self.checked.where(F.size("reasons") == 0)
         if self.kept_before is not None:
             valid = valid.join(self.kept_before.select("SurveyRequestID"), "SurveyRequestID", "left_anti")
-        best = valid.groupBy("SurveyRequestID").agg(
-            F.min_by(F.struct("as_of", "source_file", *KEPT_COLUMNS), F.struct("as_of", "source_file")).alias("k")
-        )
+        best = valid.groupBy("SurveyRequestID").agg(F.min(F.struct("as_of", "source_file", *KEPT_COLUMNS)).alias("k"))
         return self._materialize(best.select("SurveyRequestID", "k.*").join(self.known_visits, "SurveyRequestID", "left"))
 
     @cached_property
@@ -248,10 +246,10 @@ class IntakeBatch:
         (``rows``) per file and request id. With the kept and the quarantined
         rows they add up to all rows of these files."""
         taken = self.kept.select("source_file", "SurveyRequestID", F.lit(1).alias("taken"))
-        rows = self.checked.select("source_file", "SurveyRequestID", "raw_rows", "reasons").join(
-            taken, ["source_file", "SurveyRequestID"], "left")
-        rest = F.expr("raw_rows - if(size(reasons) > 0, 1, coalesce(taken, 0))")
-        return rows.select("source_file", "SurveyRequestID", rest.alias("rows")).where("rows > 0")
+        names = ["source_file", "SurveyRequestID"]
+        refused = self.checked.where("size(reasons) > 0 AND raw_rows > 1").select(*names, F.expr("raw_rows - 1 AS rows"))
+        valid = self.checked.where("size(reasons) = 0").select(*names, "raw_rows").join(taken, names, "left")
+        return refused.union(valid.select(*names, F.expr("raw_rows - coalesce(taken, 0) AS rows")).where("rows > 0"))
 
     # ---- patients and contacts -----------------------------------------
     @cached_property
@@ -260,11 +258,9 @@ class IntakeBatch:
         patient's first kept row (earliest as_of, source_file, request id)."""
         stored = self.t.patients.select(F.col("PatientID").alias("PatientID_n"))
         rows = self.kept.where(F.col("PatientID_n").isNotNull()).join(stored, "PatientID_n", "left_anti")
-        first = rows.groupBy("PatientID_n").agg(F.min_by(
-            F.struct("as_of", "source_file", "SurveyRequestID", "PatientName", "Age_n", "DateOfDeath_d", "Phone",
-                     "Email"),
-            F.struct("as_of", "source_file", "SurveyRequestID"),
-        ).alias("f"))
+        first = rows.groupBy("PatientID_n").agg(F.min(F.struct(
+            "as_of", "source_file", "SurveyRequestID", "PatientName", "Age_n", "DateOfDeath_d", "Phone", "Email",
+        )).alias("f"))
         first = first.select(F.col("PatientID_n").alias("PatientID"), "f.*")
         names = split_person_name("PatientName")
         first = first.withColumn("_digits", F.expr(phone_digits_sql("Phone"))).withColumn(
@@ -432,8 +428,7 @@ class IntakeBatch:
     def new_ledger(self) -> DataFrame:
         """New ledger rows with ids above the stored maximum."""
         base = max(max_or_zero(self.t.messages, "MessageID"), self.o.id_floor)
-        fresh = self.fresh_ledger.withColumn("natural_key", natural_message_key())
-        out = with_dense_ids(fresh, "natural_key", base, "MessageID", self.o.buckets)
+        out = with_dense_ids(self.fresh_ledger, natural_message_key(), base, "MessageID", self.o.buckets)
         at = utc_wall_clock("as_of")
         return out.select(
             "MessageID", "VisitID", "TypeID", "ReasonID", "Sent",

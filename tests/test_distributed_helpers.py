@@ -125,3 +125,13 @@ def test_row_checks_are_compiled(spark):
         spark.conf.unset("spark.sql.adaptive.enabled")
     steps = [line for line in plan.splitlines() if "Project [" in line and "array_except" in line]
     assert steps and all("*(" in line.split("Project")[0] for line in steps)
+
+
+def test_a_built_key_is_numbered_without_being_moved(spark):
+    rows = spark.range(300).selectExpr("concat('k', id) AS k", "id % 3 AS t")
+    key = F.concat_ws("|", "k", "t")
+    expected = {r.key: r.n for r in dense_ids(rows.select(key.alias("key")), "key", 5, "n", buckets=7).collect()}
+    numbered = with_dense_ids(rows, key, 5, "n", buckets=7)
+    assert {f"{r.k}|{r.t}": r.n for r in numbered.collect()} == expected
+    moved = next(line for line in _plan(numbered, spark).split("Exchange hashpartitioning(_bucket")[1].splitlines() if "Project" in line)
+    assert numbered.columns == ["k", "t", "n"] and "_key" not in moved
