@@ -16,6 +16,7 @@ from outreach.session import materialize
 
 SEED = 42
 CHUNK = 1 << 16
+MAX_SETS = 1_000_000  # sets of 64 row numbers, 16 bytes each, that go to every task
 
 
 def fingerprint(text: str | None, shingle: int = 3) -> int:
@@ -122,6 +123,21 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, key: s
     return own.join(named, own["fingerprint"] == named["value"]).select(F.col("id").alias(key), "fingerprint", "component_id")
 
 
+def _with_numbers(rows: DataFrame, number: str, chosen: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``number`` is among those of ``chosen``.
+
+    The numbers of 64 neighbours are the bits of one value, so those of many
+    millions of rows are small enough to go to every task, and the rows with
+    their texts stay where they are. Beyond ``MAX_SETS`` values they are moved.
+    """
+    block, bits = free_name("_block", rows.columns), free_name("_bits", rows.columns)
+    sets = materialize(chosen.groupBy(F.expr(f"`{number}` div 64").alias(block)).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, int(`{number}` % 64))")).alias(bits)), "simhash-kept")
+    sets = F.broadcast(sets) if sets.count() <= MAX_SETS else sets
+    found = rows.withColumn(block, F.expr(f"`{number}` div 64")).join(sets, block)
+    return found.where(f"getbit({bits}, int(`{number}` % 64)) = 1").drop(block, bits)
+
+
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Keep exactly one row of each group: the one with the smallest id, and
     among rows that share it the one with the smallest hash of its text. A row
@@ -134,4 +150,4 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, k
     rank = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("id"), F.xxhash64(text).alias("text_key"), F.col(row).alias("row"))
     own = materialize(fingerprints(numbered.withColumn(ranked, rank), shingle, ranked, text), "simhash")
     _, groups = _groups(own, max_bits)
-    return numbered.join(groups.select(F.col("component_id.row").alias(row)), row, "left_semi").select(*docs.columns)
+    return _with_numbers(numbered, row, groups.select(F.col("component_id.row").alias(row))).select(*docs.columns)

@@ -303,6 +303,20 @@ def test_one_row_of_each_group_stays(spark):
     assert rows(kept, "doc_id", "text") == Counter([(4, sentence(1)), (1, sentence(2)), (2, sentence(3)), (3, sentence(4))])
 
 
+@pytest.mark.parametrize("sets", [simhash.MAX_SETS, 0])
+def test_texts_stay_in_place_when_near_copies_are_dropped(spark, monkeypatch, sets):
+    """However large the table is; only a huge one has its texts moved."""
+    monkeypatch.setattr(simhash, "MAX_SETS", sets)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        texts = [(i, sentence(i % 150)) for i in range(300)]
+        kept = simhash.drop_near_duplicates(spark.createDataFrame(texts, "doc_id long, text string").repartition(3))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert rows(kept, "doc_id", "text") == Counter(texts[:150]) and ("hashpartitioning" in plan) == (sets == 0)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_benchmark_passages_in_documents_without_an_id(spark):
     found = decontaminate.benchmark_hits(
         spark.createDataFrame([(None, sentence(1)), (None, sentence(2)), (1, sentence(2))], "doc_id long, text string"),
