@@ -27,7 +27,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outreach.functions.contacts import clean_email, email_ok, phone_digits_sql, phone_e164
@@ -202,12 +202,26 @@ class IntakeBatch:
     def checked(self) -> DataFrame:
         accepted = bounded_broadcast(self.accepted_files.select("source_file"))
         rows = self.t.intake_rows.join(accepted, "source_file", "left_semi")
-        return with_quarantine_reasons(read_intake(rows, self.t.file_notices, self.t.practices), self.t.providers)
+        return with_quarantine_reasons(read_intake(rows, self.t.file_notices, self.t.practices, by_id=True), self.t.providers)
+
+    @cached_property
+    def settled(self) -> DataFrame:
+        """Checked rows with ``taken``, true for the one valid row per request id
+        that is kept (earliest arrival, then smallest file), and with what is
+        stored of the id. The rows of an id are together already, so that only
+        ids and ledger keys move."""
+        order = Window.partitionBy("SurveyRequestID").orderBy(F.size("reasons") > 0, "as_of", "source_file")
+        rows = self.checked.withColumn("taken", (F.row_number().over(order) == 1) & (F.size("reasons") == 0))
+        if self.kept_before is not None:
+            before = self.kept_before.select("SurveyRequestID").distinct().withColumn("_before", F.lit(True))
+            rows = rows.join(before, "SurveyRequestID", "left").withColumn("taken", F.expr("taken AND _before IS NULL")).drop("_before")
+        return rows.join(self.known_visits, "SurveyRequestID", "left")
 
     def write_shared_stages(self) -> None:
-        """Write the checked rows once. A run with all its outputs reads them
-        many times; a single report needn't pay for that."""
-        self.checked = self._materialize(self.checked)
+        """Write the checked rows once, the kept ones among them. A run with all
+        its outputs reads them many times; a single report needn't pay for that."""
+        self.settled = self.checked = self._materialize(self.settled)
+        self.kept = self._taken
 
     @cached_property
     def quarantined(self) -> DataFrame:
@@ -221,14 +235,14 @@ class IntakeBatch:
         rows = rows.join(self.accepted_files.select("source_file"), "source_file", "left_semi")
         return with_quarantine_reasons(self._materialize(rows), self.t.providers)
 
+    @property
+    def _taken(self) -> DataFrame:
+        return self.settled.where("taken").select("SurveyRequestID", "as_of", "source_file", *KEPT_COLUMNS, "held", "visit_stored")
+
     @cached_property
     def kept(self) -> DataFrame:
         """One valid row per request id: earliest arrival, then smallest file."""
-        valid = self.checked.where(F.size("reasons") == 0)
-        if self.kept_before is not None:
-            valid = valid.join(self.kept_before.select("SurveyRequestID"), "SurveyRequestID", "left_anti")
-        best = valid.groupBy("SurveyRequestID").agg(F.min(F.struct("as_of", "source_file", *KEPT_COLUMNS)).alias("k"))
-        return self._materialize(best.select("SurveyRequestID", "k.*").join(self.known_visits, "SurveyRequestID", "left"))
+        return self._materialize(self._taken)
 
     @cached_property
     def known_visits(self) -> DataFrame:
@@ -245,11 +259,8 @@ class IntakeBatch:
         """Raw rows of accepted files that another version stands for: how many
         (``rows``) per file and request id. With the kept and the quarantined
         rows they add up to all rows of these files."""
-        taken = self.kept.select("source_file", "SurveyRequestID", F.lit(1).alias("taken"))
-        names = ["source_file", "SurveyRequestID"]
-        refused = self.checked.where("size(reasons) > 0 AND raw_rows > 1").select(*names, F.expr("raw_rows - 1 AS rows"))
-        valid = self.checked.where("size(reasons) = 0").select(*names, "raw_rows").join(taken, names, "left")
-        return refused.union(valid.select(*names, F.expr("raw_rows - coalesce(taken, 0) AS rows")).where("rows > 0"))
+        rows = self.settled.select("source_file", "SurveyRequestID", F.expr("raw_rows - if(taken OR size(reasons) > 0, 1, 0) AS rows"))
+        return rows.where("rows > 0")
 
     # ---- patients and contacts -----------------------------------------
     @cached_property

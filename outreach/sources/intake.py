@@ -91,7 +91,7 @@ def parse_age(c: str) -> F.Column:
     return F.expr(f"CASE WHEN {v} RLIKE '^-?[0-9]+$' THEN try_cast({v} AS INT) END")
 
 
-def read_intake(intake_rows: DataFrame, notices: DataFrame, practices: DataFrame) -> DataFrame:
+def read_intake(intake_rows: DataFrame, notices: DataFrame, practices: DataFrame, by_id: bool = False) -> DataFrame:
     """Type the raw intake: one row per (source_file, SurveyRequestID).
 
     Only rows of notified files count. The request id is trimmed and rows
@@ -101,12 +101,17 @@ def read_intake(intake_rows: DataFrame, notices: DataFrame, practices: DataFrame
     the shuffle. The result keeps the raw columns and adds the parsed ids,
     age and dates, the file's route, arrival time and practice settings, and how
     many raw rows of the file carry the id (``raw_rows``).
+
+    ``by_id`` brings the rows of a request id together from all files, so that
+    later steps per request id needn't move them again.
     """
     files = bounded_broadcast(notified_files(notices).select("source_file", "bucket", "object_key", "route", "as_of"))
     rows = intake_rows.withColumn("SurveyRequestID", strip_ws("SurveyRequestID")).where(
         F.col("SurveyRequestID").isNotNull() & (F.col("SurveyRequestID") != "")
     )
     rows = rows.join(files.select("source_file"), "source_file", "left_semi")
+    if by_id:
+        rows = rows.repartition("SurveyRequestID")
     picked = rows.groupBy("source_file", "SurveyRequestID").agg(
         F.min(F.struct(*VERSION_COLUMNS)).alias("v"), F.count(F.lit(1)).alias("raw_rows")
     )

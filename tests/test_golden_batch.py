@@ -1,4 +1,5 @@
 import os
+import re
 import tempfile
 
 from pyspark.sql import functions as F
@@ -43,6 +44,12 @@ def test_golden_links_contacts_and_entities(spark):
     assert reasons == {request_id(10): ["blank_PatientName"], request_id(11): ["unknown_provider"]}
 
 
+def test_rows_move_once_until_one_per_request_id_is_kept(spark):
+    kept = IntakeBatch(golden_tables(spark), IntakeOptions(materialize=False)).kept
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*SurveyRequestID", plan)) == 1
+
+
 def test_every_row_is_kept_quarantined_or_a_copy(spark):
     out = tempfile.mkdtemp(prefix="golden-rows-")
     run_intake(golden_tables(spark), out)
