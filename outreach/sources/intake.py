@@ -103,7 +103,8 @@ def read_intake(intake_rows: DataFrame, notices: DataFrame, practices: DataFrame
     many raw rows of the file carry the id (``raw_rows``).
 
     ``by_id`` brings the rows of a request id together from all files, so that
-    later steps per request id needn't move them again.
+    later steps per request id needn't move them again. Repeats then shrink
+    after the move only.
     """
     files = bounded_broadcast(notified_files(notices).select("source_file", "bucket", "object_key", "route", "as_of"))
     rows = intake_rows.withColumn("SurveyRequestID", strip_ws("SurveyRequestID")).where(
